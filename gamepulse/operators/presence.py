@@ -77,10 +77,13 @@ def enrich(presence: DataFrame, profiles: DataFrame, isolate_unknown: bool = Fal
 
 
 def enriched_presence(decoded: DataFrame, profiles: DataFrame, isolate_unknown: bool = False,
-                      chunk_us: int | None = DEFAULT_CHUNK_US) -> DataFrame:
-    """Valid presence -> stale test -> incomplete filter -> profile join, in that order."""
+                      chunk_us: int | None = DEFAULT_CHUNK_US, keep_userid: bool = False) -> DataFrame:
+    """Valid presence -> stale test -> incomplete filter -> profile join, in that order.
+
+    The published rows drop ``userid``; ``keep_userid`` keeps it for reports about the unknown key.
+    """
     kept = drop_incomplete(in_sequence(decoded, chunk_us))
-    return enrich(kept, profiles, isolate_unknown).select(*ENRICHED_COLUMNS)
+    return enrich(kept, profiles, isolate_unknown).select(*ENRICHED_COLUMNS, *(["userid"] if keep_userid else []))
 
 
 def split_activity(enriched: DataFrame, offline_states=OFFLINE_STATES, app_ids=APP_TITLE_IDS,

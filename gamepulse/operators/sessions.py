@@ -33,19 +33,21 @@ def mark_changes(enriched: DataFrame, offline_states=OFFLINE_STATES,
 
 
 def pair_sessions(enriched: DataFrame, offline_states=OFFLINE_STATES,
-                  chunk_us: int | None = DEFAULT_CHUNK_US) -> DataFrame:
+                  chunk_us: int | None = DEFAULT_CHUNK_US, with_close_activity: bool = False) -> DataFrame:
     """Every closed session of every title type and length, one per closing message.
 
     A session opens at a row whose activity is non-null and differs from the key's
     previous row; it closes at the key's next row whose activity differs.  Opening
     fields come from the opening row, the key and closing position from the closing
-    row; sessions never closed are not returned.  Adds ``title_type``.
+    row; sessions never closed are not returned.  Adds ``title_type``, and with
+    ``with_close_activity`` the closing row's activity (non-null when it switched title).
     """
     chunk = "_chunk" if chunk_us else None
     df = mark_changes(enriched, offline_states, chunk_us)
     closer = F.when(F.col("is_change"), F.struct(
         F.col("event_ts").alias("end_ts"), F.col("kafka_partition").alias("close_partition"),
-        F.col("kafka_offset").alias("close_offset"), F.col("record_ts").alias("close_record_ts")))
+        F.col("kafka_offset").alias("close_offset"), F.col("record_ts").alias("close_record_ts"),
+        F.col("activity").alias("close_activity")))
     df = next_marked_row(df, ["key"], ARRIVAL_ORDER, closer, "_close", chunk=chunk)
     opened = df.where(F.col("is_change") & F.col("activity").isNotNull() & F.col("_close").isNotNull())
     return opened.select(
@@ -60,6 +62,7 @@ def pair_sessions(enriched: DataFrame, offline_states=OFFLINE_STATES,
         F.col("_close.close_offset").alias("close_offset"),
         F.col("_close.close_record_ts").alias("close_record_ts"),
         title_type(F.coalesce(F.col("titleid"), F.lit(""))).alias("title_type"),
+        *([F.col("_close.close_activity").alias("close_activity")] if with_close_activity else []),
     )
 
 

@@ -96,20 +96,23 @@ changes AS (
   WHERE (rn = 1 AND activity IS NOT NULL) OR (rn > 1 AND activity IS DISTINCT FROM prev_activity)),
 paired AS (
   SELECT *, lead(event_ts) OVER w AS end_ts, lead(kafka_partition) OVER w AS close_partition,
-    lead(kafka_offset) OVER w AS close_offset, lead(record_ts) OVER w AS close_record_ts
+    lead(kafka_offset) OVER w AS close_offset, lead(record_ts) OVER w AS close_record_ts,
+    lead(activity) OVER w AS close_activity
   FROM changes WINDOW w AS (PARTITION BY key ORDER BY record_ts, kafka_partition, kafka_offset)),
 all_sessions AS (
   SELECT key, event_ts AS start_ts, end_ts,
     CAST(floor((epoch_us(end_ts) - epoch_us(event_ts)) / 1000000.0) AS BIGINT) AS duration_s,
     gamertag, real_name, profile_pic_url, state, coalesce(titleid, '') AS titleid, titlename,
     close_partition, close_offset, close_record_ts,
+    close_activity,
     CASE WHEN titleid IN ('328178078', '1864271209', '750323071') THEN 'APP'
          WHEN titleid IN ('1509068581', '1749265960', '1824269336', '1715639942', '1826276761', '1943777318',
                           '122001257', '327370029') THEN 'MEDIA'
          ELSE 'GAME' END AS title_type
   FROM paired WHERE activity IS NOT NULL AND close_offset IS NOT NULL),
 sessions AS (
-  SELECT * EXCLUDE (title_type) FROM all_sessions WHERE title_type = 'GAME' AND duration_s < 32400)"""
+  SELECT * EXCLUDE (title_type, close_activity) FROM all_sessions
+  WHERE title_type = 'GAME' AND duration_s < 32400)"""
 
 _ACHIEVEMENT_CTES = """
 alog AS (
@@ -194,9 +197,9 @@ STALE_PRESENCE_SQL = BASE_CTES + (
     "SELECT kafka_partition, kafka_offset, record_ts, userid, event_ts, state, titleid, titlename, high_water_ts, "
     "CAST(floor((epoch_us(high_water_ts) - epoch_us(event_ts)) / 1000000.0) AS BIGINT) AS lag_s "
     "FROM marked WHERE event_ts < high_water_ts")
-ALL_CLOSED_SESSIONS_SQL = BASE_CTES + "SELECT * FROM all_sessions"
+ALL_CLOSED_SESSIONS_SQL = BASE_CTES + "SELECT * EXCLUDE (close_activity) FROM all_sessions"
 PLAY_SESSIONS_SQL = BASE_CTES + "SELECT * FROM sessions"
-IMPLAUSIBLE_SESSIONS_SQL = BASE_CTES + "SELECT * FROM all_sessions WHERE duration_s >= 32400"
+IMPLAUSIBLE_SESSIONS_SQL = BASE_CTES + "SELECT * EXCLUDE (close_activity) FROM all_sessions WHERE duration_s >= 32400"
 LONGEST_SESSIONS_SQL = BASE_CTES + f"""
 SELECT {_SESSION_COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY duration_s DESC, close_record_ts, close_partition,
