@@ -1,0 +1,196 @@
+"""Stateful processors for the two order-dependent jobs: the stale test and session pairing.
+
+Both run under ``transformWithStateInPandas``: Spark shuffles rows by key, keeps
+each key's state in the checkpointed (RocksDB) state store, and hands the
+processor all of a key's rows of one micro-batch as pandas frames.  The
+processor sorts them into arrival order and works on whole columns; only the
+few rows where a key changes activity are walked one by one.
+
+Instants travel as epoch microseconds (``*_us`` columns) so no time zone is involved.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+
+from gamepulse.functions.titles import OFFLINE_STATES
+
+ARRIVAL = ["record_us", "kafka_partition", "kafka_offset"]
+
+
+def _gather(rows: Iterator[pd.DataFrame], key, names) -> pd.DataFrame:
+    """All of a key's rows in this micro-batch as one frame, grouping columns filled in from the key."""
+    df = pd.concat(list(rows), ignore_index=True)
+    for name, value in zip(names, key):
+        if name not in df.columns:
+            df[name] = value
+    return df
+
+SEQUENCE_INPUT = ["kafka_partition", "kafka_offset", "record_us", "record_key", "event_us", "userid", "state",
+                  "titleid", "titlename"]
+SEQUENCE_OUTPUT = StructType([
+    StructField("kafka_partition", IntegerType()), StructField("kafka_offset", LongType()),
+    StructField("record_us", LongType()), StructField("record_key", StringType()),
+    StructField("event_us", LongType()), StructField("userid", StringType()), StructField("state", StringType()),
+    StructField("titleid", StringType()), StructField("titlename", StringType()),
+    StructField("high_water_us", LongType()), StructField("is_stale", BooleanType()),
+])
+
+
+class SequenceFilter(StatefulProcessor):
+    """Per user id: drops redelivered messages and flags events older than the high-water mark.
+
+    State: the largest event time accepted so far, and the last offset processed
+    in each log partition (a message at or below it is a redelivery).
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.mark = handle.getValueState("mark", StructType([StructField("high_water_us", LongType())]))
+        self.seen = handle.getMapState("seen", StructType([StructField("partition", IntegerType())]),
+                                       StructType([StructField("offset", LongType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        df = _gather(rows, key, ["userid"]).sort_values(ARRIVAL, kind="mergesort")
+        df = df.drop_duplicates(["kafka_partition", "kafka_offset"])
+        last = {}
+        for p in df["kafka_partition"].unique():
+            if self.seen.containsKey((int(p),)):
+                last[int(p)] = self.seen.getValue((int(p),))[0]
+        if last:
+            floor = df["kafka_partition"].map(lambda p: last.get(int(p), -1))
+            df = df[df["kafka_offset"] > floor]
+        if df.empty:
+            return
+        hw0 = self.mark.get()[0] if self.mark.exists() else None
+        ev = df["event_us"].to_numpy(dtype="int64")
+        start = np.iinfo("int64").min if hw0 is None else hw0
+        running = np.maximum.accumulate(np.concatenate([[start], ev]))
+        before = running[:-1]
+        out = df[SEQUENCE_INPUT].copy()
+        out["high_water_us"] = pd.array(np.where(before == np.iinfo("int64").min, None, before), dtype="Int64")
+        out["is_stale"] = ev < before
+        self.mark.update((int(running[-1]),))
+        for p, off in df.groupby("kafka_partition")["kafka_offset"].max().items():
+            self.seen.updateValue((int(p),), (int(off),))
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+PAIRING_INPUT = ["kafka_partition", "kafka_offset", "record_us", "event_us", "key", "gamertag", "real_name",
+                 "profile_pic_url", "state", "titleid", "titlename"]
+_OPEN_FIELDS = [StructField("start_us", LongType()), StructField("gamertag", StringType()),
+                StructField("real_name", StringType()), StructField("profile_pic_url", StringType()),
+                StructField("state", StringType()), StructField("titleid", StringType()),
+                StructField("titlename", StringType()), StructField("open_partition", IntegerType()),
+                StructField("open_offset", LongType())]
+PAIRING_OUTPUT = StructType([
+    StructField("kind", StringType()), StructField("key", StringType()),
+    *_OPEN_FIELDS,
+    StructField("end_us", LongType()), StructField("duration_s", LongType()),
+    StructField("close_partition", IntegerType()), StructField("close_offset", LongType()),
+    StructField("close_record_us", LongType()),
+])
+_OUT_COLUMNS = [f.name for f in PAIRING_OUTPUT.fields]
+
+
+class SessionPairer(StatefulProcessor):
+    """Per key: pairs start, switch and stop events into closed sessions, holding one open session.
+
+    Emits a 'closed' row per session closed in this micro-batch and one 'open' row
+    describing the key's open session afterwards (null fields when none).  State
+    never expires: an open session waits for its closing event however long it takes.
+    """
+
+    def __init__(self, offline_states=OFFLINE_STATES):
+        self.offline_states = tuple(offline_states)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", StructType([
+            StructField("activity", StringType()), StructField("record_us", LongType()),
+            StructField("kafka_partition", IntegerType()), StructField("kafka_offset", LongType())]))
+        self.open = handle.getValueState("open", StructType(_OPEN_FIELDS))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        df = _gather(rows, key, ["key"]).sort_values(ARRIVAL, kind="mergesort")
+        if self.last.exists():
+            l_act, l_rec, l_p, l_o = self.last.get()
+            after = ((df["record_us"] > l_rec) | ((df["record_us"] == l_rec) & (
+                (df["kafka_partition"] > l_p) | ((df["kafka_partition"] == l_p) & (df["kafka_offset"] > l_o)))))
+            df = df[after]
+            prev = l_act
+        else:
+            prev = None
+        if df.empty:
+            return
+        offline = df["state"].isin(self.offline_states).to_numpy()
+        act = np.where(offline, None, df["titleid"].fillna("").to_numpy(dtype=object))
+        prevs = np.empty(len(act), dtype=object)
+        prevs[0] = prev
+        prevs[1:] = act[:-1]
+        change = np.array([a != b for a, b in zip(act, prevs)], dtype=bool)
+        current = self.open.get() if self.open.exists() else None
+        closed = []
+        for i in np.flatnonzero(change):
+            row = df.iloc[i]
+            if current is not None:
+                start_us = int(current[0])
+                end_us = int(row["event_us"])
+                closed.append(["closed", key[0], *current, end_us, (end_us - start_us) // 1_000_000,
+                               int(row["kafka_partition"]), int(row["kafka_offset"]), int(row["record_us"])])
+                current = None
+            if act[i] is not None:
+                current = (int(row["event_us"]), row["gamertag"], row["real_name"], row["profile_pic_url"],
+                           row["state"], act[i], row["titlename"], int(row["kafka_partition"]),
+                           int(row["kafka_offset"]))
+        tail = df.iloc[-1]
+        self.last.update((act[-1], int(tail["record_us"]), int(tail["kafka_partition"]), int(tail["kafka_offset"])))
+        if current is None:
+            self.open.clear()
+            state_row = ["open", key[0]] + [None] * (len(_OUT_COLUMNS) - 2)
+        else:
+            self.open.update(current)
+            state_row = ["open", key[0], *current] + [None] * (len(_OUT_COLUMNS) - 2 - len(current))
+        out = pd.DataFrame(closed + [state_row], columns=_OUT_COLUMNS)
+        for c in ("start_us", "end_us", "duration_s", "open_offset", "close_offset", "close_record_us"):
+            out[c] = pd.array(out[c], dtype="Int64")
+        for c in ("open_partition", "close_partition"):
+            out[c] = pd.array(out[c], dtype="Int32")
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+class OffsetDedupe(StatefulProcessor):
+    """Per (log partition, offset range): passes each offset once, dropping redeliveries.
+
+    State is the highest offset passed in the range - one value per range, so it
+    grows by one entry per range of offsets, not per message.  Rows must arrive in
+    offset order within a partition, as a message log delivers them.
+    """
+
+    def __init__(self, columns):
+        self.columns = list(columns)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.top = handle.getValueState("top", StructType([StructField("offset", LongType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        df = _gather(rows, key, ["kafka_partition", "_range"]).sort_values("kafka_offset", kind="mergesort")
+        df = df.drop_duplicates(["kafka_offset"])
+        if self.top.exists():
+            df = df[df["kafka_offset"] > self.top.get()[0]]
+        if df.empty:
+            return
+        self.top.update((int(df["kafka_offset"].iloc[-1]),))
+        yield df[self.columns]
+
+    def close(self) -> None:
+        pass
