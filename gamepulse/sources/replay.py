@@ -14,19 +14,36 @@ from pyspark.sql import functions as F
 ARRIVAL = ["record_ts", "kafka_partition", "kafka_offset"]
 
 
-def publish_in_order(log: DataFrame, out_dir: str, files: int) -> str:
+def _offset_progress(log: DataFrame) -> DataFrame:
+    """Adds ``_progress``: how far through its partition's offsets a message is (0 to 1)."""
+    bounds = log.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("_lo"), F.max("kafka_offset").alias("_hi"))
+    joined = log.join(bounds, on="kafka_partition")
+    span = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1))
+    return joined.withColumn("_progress", ((F.col("kafka_offset") - F.col("_lo")) / span)).drop("_lo", "_hi")
+
+
+def publish_in_order(log: DataFrame, out_dir: str, files: int, by: str = "record_ts") -> str:
     """Writes ``log`` (redelivered copies included) as ``files`` Parquet files in arrival order.
 
-    Rows are cut into ``files`` arrival-order ranges with a range partitioning
-    (sampled boundaries, no global sort in one task); range i is written as the
-    i-th file.
+    ``by="record_ts"`` orders by (record_ts, partition, offset), for logs whose
+    record time never decreases along a partition.  ``by="offset"`` interleaves the
+    partitions by their progress through their own offsets, for logs whose
+    timestamps are set by producers and can go backwards.  Rows are cut into
+    ``files`` ranges with a range partitioning (sampled boundaries, no global
+    sort in one task); range i is written as the i-th file.
     """
-    ranked = log.repartitionByRange(files, *[F.col(c) for c in ARRIVAL]).withColumn(
+    if by == "offset":
+        keyed = _offset_progress(log)
+        order = ["_progress", "kafka_partition", "kafka_offset"]
+    else:
+        keyed = log
+        order = ARRIVAL
+    ranked = keyed.repartitionByRange(files, *[F.col(c) for c in order]).withColumn(
         "_slice", F.spark_partition_id())
     ranked = ranked.persist()
     slices = sorted(r["_slice"] for r in ranked.select("_slice").distinct().collect())
     for s in slices:
-        (ranked.where(F.col("_slice") == s).drop("_slice").coalesce(1)
-         .sortWithinPartitions(*ARRIVAL).write.mode("append").parquet(out_dir))
+        (ranked.where(F.col("_slice") == s).coalesce(1).sortWithinPartitions(*order)
+         .select(*log.columns).write.mode("append").parquet(out_dir))
     ranked.unpersist()
     return out_dir

@@ -28,7 +28,7 @@ def prepare(spark: SparkSession, base: str, files: int = 4, purpose: str = "stre
     """Publishes the two logs of ``base`` as ordered file streams in a fresh shared folder."""
     root = shared_dir(spark, purpose)
     replay.publish_in_order(logs.read_presence_log(spark, base), f"{root}/in/presence", files)
-    replay.publish_in_order(logs.read_achievement_log(spark, base), f"{root}/in/achievements", files)
+    replay.publish_in_order(logs.read_achievement_log(spark, base), f"{root}/in/achievements", files, by="offset")
     return stages.Layout(root, f"{root}/in/presence", f"{root}/in/achievements")
 
 

@@ -229,12 +229,16 @@ def start_known(spark: SparkSession, layout: Layout, listed_tags: DataFrame, tri
                 max_files: int | None = None) -> list:
     """Achievement log -> known-player achievements against the static friend list, and the quarantine."""
     _use_state_store(spark)
-    raw = _dedupe_offsets(logs.stream_log(spark, layout.achievement_input, max_files))
-    fields = decode.with_achievement_fields(raw)
-    good = fields.where(F.col("reason").isNull()).select(*decode.ACHIEVEMENT_COLUMNS)
+
+    def fields() -> DataFrame:
+        # Each query gets its own plan (and its own processor instance).
+        raw = _dedupe_offsets(logs.stream_log(spark, layout.achievement_input, max_files))
+        return decode.with_achievement_fields(raw)
+
+    good = fields().where(F.col("reason").isNull()).select(*decode.ACHIEVEMENT_COLUMNS)
     known = good.join(listed_tags.select("gamertag"), on="gamertag", how="left_semi").select(
         *decode.ACHIEVEMENT_COLUMNS)
-    bad = fields.where(F.col("reason").isNotNull()).select(*decode.QUARANTINE_COLUMNS)
+    bad = fields().where(F.col("reason").isNotNull()).select(*decode.QUARANTINE_COLUMNS)
     return [_file_sink(known, layout, "known_achievements", trigger),
             _file_sink(bad, layout, "achievement_quarantine", trigger)]
 
