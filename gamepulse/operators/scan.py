@@ -10,8 +10,10 @@ These helpers split each key's rows into *chunks* by a coarse column that grows
 with the order (for example the hour of ``record_ts``).  Each (key, chunk) is a
 separate window partition; a small per-chunk summary is scanned per key in chunk
 order and joined back, carrying the state across chunk boundaries.  The big side
-is shuffled once, by (key, chunk); the summary re-read is a reused exchange; only
-the summaries (keys x chunks rows) are shuffled again.
+is shuffled once, by (key, chunk).  Each chunk's summary is taken from a
+whole-chunk window column, so it is read from that same shuffle (a reused
+exchange) instead of recomputing the input; only the summaries (keys x chunks
+rows) are shuffled again.
 
 With ``chunk=None`` the helpers fall back to a plain per-key window, which is
 cheaper when no key is large.
@@ -61,13 +63,15 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     w = within_chunk(keys, chunk, order).rowsBetween(UNBOUNDED, end)
     if chunk is None:
         return df.withColumn(out, agg(value).over(w))
-    scanned = df.withColumn("_pv", value).withColumn("_within", agg(F.col("_pv")).over(w))
-    summary = scanned.groupBy(*keys, chunk).agg(agg("_pv").alias("_total"))
+    whole = within_chunk(keys, chunk, order).rowsBetween(UNBOUNDED, Window.unboundedFollowing)
+    scanned = (df.withColumn("_pv", value).withColumn("_within", agg(F.col("_pv")).over(w))
+               .withColumn("_chunk_total", agg(F.col("_pv")).over(whole)))
+    summary = scanned.groupBy(*keys, chunk).agg(F.any_value("_chunk_total").alias("_total"))
     by_chunk = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(UNBOUNDED, -1)
     carry = summary.select(*keys, chunk, agg("_total").over(by_chunk).alias("_carry"))
     joined = scanned.join(carry, on=[*keys, chunk], how="left")
     return (joined.withColumn(out, _combine(kind, F.col("_carry"), F.col("_within")))
-            .drop("_pv", "_within", "_carry"))
+            .drop("_pv", "_within", "_chunk_total", "_carry"))
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -81,15 +85,16 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     w = within_chunk(keys, chunk, order)
     if chunk is None:
         return df.withColumn(out, F.lag(boxed).over(w))
+    whole = w.rowsBetween(UNBOUNDED, Window.unboundedFollowing)
     scanned = (df.withColumn("_box", boxed)
                .withColumn("_within", F.lag("_box").over(w))
-               .withColumn("_ord", F.struct(*_cols(order))))
-    summary = scanned.groupBy(*keys, chunk).agg(F.max_by("_box", "_ord").alias("_last"))
+               .withColumn("_chunk_last", F.last("_box").over(whole)))
+    summary = scanned.groupBy(*keys, chunk).agg(F.any_value("_chunk_last").alias("_last"))
     by_chunk = Window.partitionBy(*keys).orderBy(chunk)
     carry = summary.select(*keys, chunk, F.lag("_last").over(by_chunk).alias("_carry"))
     joined = scanned.join(carry, on=[*keys, chunk], how="left")
     return (joined.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry")))
-            .drop("_box", "_within", "_ord", "_carry"))
+            .drop("_box", "_within", "_chunk_last", "_carry"))
 
 
 def _lead_ignore_nulls(column: str, keys: Sequence[str], order_sql: str) -> Column:
@@ -113,11 +118,10 @@ def next_marked_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         "_within", _lead_ignore_nulls("_mark", parts, _order_sql(order)))
     if chunk is None:
         return scanned.withColumnRenamed("_within", out).drop("_mark")
-    first = F.min(F.when(F.col("_mark").isNotNull(),
-                         F.struct(F.struct(*[F.col(c) for c in order]).alias("o"), F.col("_mark").alias("m"))))
-    summary = scanned.groupBy(*keys, chunk).agg(first.alias("_first"))
-    carry = summary.select(*keys, chunk, F.col("_first.m").alias("_fm")).select(
-        *keys, chunk, _lead_ignore_nulls("_fm", keys, f"`{chunk}`").alias("_carry"))
+    whole = within_chunk(keys, chunk, order).rowsBetween(UNBOUNDED, Window.unboundedFollowing)
+    scanned = scanned.withColumn("_chunk_first", F.first("_mark", ignorenulls=True).over(whole))
+    summary = scanned.groupBy(*keys, chunk).agg(F.any_value("_chunk_first").alias("_fm"))
+    carry = summary.select(*keys, chunk, _lead_ignore_nulls("_fm", keys, f"`{chunk}`").alias("_carry"))
     joined = scanned.join(carry, on=[*keys, chunk], how="left")
     return (joined.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry")))
-            .drop("_mark", "_within", "_carry"))
+            .drop("_mark", "_within", "_chunk_first", "_carry"))

@@ -170,6 +170,11 @@ def longest_session_job(spark: SparkSession, base: str) -> DataFrame:
     return sessions.longest_session(play_sessions_job(spark, base))
 
 
+def longest_session_history(spark: SparkSession, base: str) -> DataFrame:
+    """Changelog of the longest-session record: the holder after every plausible game session."""
+    return sessions.longest_session_history(play_sessions_job(spark, base))
+
+
 # ---- derived job outputs ---------------------------------------------------------------------
 
 def stale_presence(spark: SparkSession, base: str) -> DataFrame:

@@ -247,3 +247,13 @@ FROM (
     CASE WHEN row_number() OVER (PARTITION BY key, coalesce(titleid, '')
                                  ORDER BY record_ts, kafka_partition, kafka_offset) = 1 THEN 1 ELSE 0 END AS first_flag
   FROM split WHERE title_type = 'GAME')"""
+LONGEST_SESSION_HISTORY_SQL = BASE_CTES + """
+SELECT close_partition, close_offset, key, h.cp AS holder_close_partition, h.co AS holder_close_offset,
+  h.d AS holder_duration_s, h.t AS holder_titleid, h.s AS holder_start_ts
+FROM (
+  SELECT close_partition, close_offset, key,
+    max({'d': duration_s, 'r': -epoch_us(close_record_ts), 'p': -close_partition, 'o': -close_offset,
+         'cp': close_partition, 'co': close_offset, 't': titleid, 's': start_ts})
+      OVER (PARTITION BY key ORDER BY close_record_ts, close_partition, close_offset
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS h
+  FROM sessions)"""

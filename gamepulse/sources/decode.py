@@ -28,79 +28,96 @@ QUARANTINE_COLUMNS = ["kafka_partition", "kafka_offset", "record_ts", "payload",
 
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# JSON white space, which may surround a payload.
+_LEADING_SPACE = r"^[ \t\r\n]+"
 
-def _field(name: str) -> Column:
-    return F.expr(f"variant_get(_v, '$.{name}')")
 
+def _parsed(log: DataFrame, fields) -> DataFrame:
+    """Parses the payload once and pulls out each top-level field once, with its JSON type.
 
-def _type(name: str) -> Column:
-    """JSON type of a top-level field: NULL when absent, 'VOID' for JSON null, 'STRING', 'BIGINT', ..."""
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{name}'))")
+    Adds ``_obj`` (payload is a JSON object), and per field ``_<f>`` (its VARIANT
+    value) and ``_<f>_t`` (NULL when absent, 'VOID' for JSON null, 'STRING',
+    'BIGINT', ...).  Each step is its own projection, so the later steps read
+    columns instead of re-extracting.
+    """
+    v = log.select("*", F.expr("try_parse_json(payload)").alias("_v"))
+    obj = F.col("_v").isNotNull() & F.regexp_replace(F.col("payload"), _LEADING_SPACE, "").startswith("{")
+    v = v.select("*", obj.alias("_obj"),
+                 *[F.expr(f"variant_get(_v, '$.{f}')").alias(f"_{f}") for f in fields]).drop("_v")
+    return v.select("*", *[F.expr(f"schema_of_variant(_{f})").alias(f"_{f}_t") for f in fields])
 
 
 def _string(name: str) -> Column:
     """The field's text when it is a JSON string, else null."""
-    return F.when(_type(name) == "STRING", F.expr(f"variant_get(_v, '$.{name}', 'string')"))
+    return F.when(F.col(f"_{name}_t") == "STRING", F.expr(f"variant_get(_{name}, '$', 'string')"))
 
 
 def _absent_or_null(name: str) -> Column:
-    t = _type(name)
+    t = F.col(f"_{name}_t")
     return t.isNull() | (t == "VOID")
 
 
 def _non_string(name: str) -> Column:
-    t = _type(name)
+    t = F.col(f"_{name}_t")
     return t.isNotNull() & (t != "VOID") & (t != "STRING")
 
 
 def _int32(name: str) -> Column:
     """A JSON integer, or a string of decimal digits, within 32-bit range; else null."""
-    t = _type(name)
-    as_long = (F.when(t.isin(*_INT_TYPES), F.expr(f"try_variant_get(_v, '$.{name}', 'bigint')"))
-               .when((t == "STRING") & F.expr(f"variant_get(_v, '$.{name}', 'string')").rlike("^[0-9]+$"),
-                     F.expr(f"try_cast(variant_get(_v, '$.{name}', 'string') as bigint)")))
+    t = F.col(f"_{name}_t")
+    text = F.expr(f"variant_get(_{name}, '$', 'string')")
+    as_long = (F.when(t.isin(*_INT_TYPES), F.expr(f"try_variant_get(_{name}, '$', 'bigint')"))
+               .when((t == "STRING") & text.rlike("^[0-9]+$"), F.expr(f"try_cast(variant_get(_{name}, '$', 'string') as bigint)")))
     return F.when(as_long.between(-2_147_483_648, 2_147_483_647), as_long.cast("int"))
 
 
 def _envelope_reason(payload: Column) -> Column:
     return (F.when(payload.isNull(), F.lit("null_payload"))
             .when(payload.rlike(r"^\s*$"), F.lit("empty_payload"))
-            .when(F.col("_v").isNull() | ~F.expr("schema_of_variant(_v)").startswith("OBJECT<"),
-                  F.lit("malformed_json")))
+            .when(~F.col("_obj"), F.lit("malformed_json")))
+
+
+def _drop_work(df: DataFrame) -> DataFrame:
+    """Keeps the output columns, emitted through a one-row generator.
+
+    A filter on ``reason`` would otherwise be pushed below these projections with
+    every column replaced by its defining expression, parsing the payload once
+    per reference.  Filters cannot move below a generator's own output, so the
+    parse stays shared by all columns.
+    """
+    keep = [c for c in df.columns if not c.startswith("_")]
+    return df.select(F.inline(F.array(F.struct(*keep))))
+
+
+PRESENCE_FIELDS = ("date", "userid", "state", "titleid", "titlename")
+ACHIEVEMENT_FIELDS = ("gamertag", "gamerscore", "rarityscore") + tuple(ACHIEVEMENT_TEXT_FIELDS)
 
 
 def with_presence_fields(log: DataFrame) -> DataFrame:
     """Adds event_ts, userid, state, titleid, titlename and reason to a presence log."""
+    df = _parsed(log, PRESENCE_FIELDS)
     date_txt = _string("date")
-    event_ts = F.when(date_txt.rlike(ISO_INSTANT_Z), F.expr("try_cast(_date_txt as timestamp)"))
+    event_ts = F.when(date_txt.rlike(ISO_INSTANT_Z), F.expr("try_cast(variant_get(_date, '$', 'string') as timestamp)"))
+    df = df.select("*", event_ts.alias("event_ts"), _string("userid").alias("userid"), _string("state").alias("state"),
+                   _string("titleid").alias("titleid"), _string("titlename").alias("titlename"))
     reason = (_envelope_reason(F.col("payload"))
               .when(_absent_or_null("date"), F.lit("missing_date"))
               .when(F.col("event_ts").isNull(), F.lit("bad_date"))
-              .when(_absent_or_null("userid") | (_string("userid") == ""), F.lit("missing_userid"))
+              .when(_absent_or_null("userid") | (F.col("userid") == ""), F.lit("missing_userid"))
               .when(_non_string("userid") | _non_string("state") | _non_string("titleid")
                     | _non_string("titlename"), F.lit("bad_field")))
-    return (log
-            .withColumn("_v", F.expr("try_parse_json(payload)"))
-            .withColumn("_date_txt", date_txt)
-            .withColumn("event_ts", event_ts)
-            .withColumn("userid", _string("userid"))
-            .withColumn("state", _string("state"))
-            .withColumn("titleid", _string("titleid"))
-            .withColumn("titlename", _string("titlename"))
-            .withColumn("reason", reason)
-            .drop("_v", "_date_txt"))
+    return _drop_work(df.select("*", reason.alias("reason")))
 
 
 def with_achievement_fields(log: DataFrame) -> DataFrame:
     """Adds the achievement fields and reason to an achievement log."""
+    df = _parsed(log, ACHIEVEMENT_FIELDS)
     reason = (_envelope_reason(F.col("payload"))
-              .when(_type("gamertag").isNull() | (_type("gamertag") != "STRING"), F.lit("missing_gamertag")))
-    out = log.withColumn("_v", F.expr("try_parse_json(payload)"))
-    out = out.withColumn("gamertag", _string("gamertag"))
-    out = out.withColumn("gamerscore", _int32("gamerscore")).withColumn("rarityscore", _int32("rarityscore"))
-    for name in ACHIEVEMENT_TEXT_FIELDS:
-        out = out.withColumn(name, _string(name))
-    return out.withColumn("reason", reason).drop("_v")
+              .when(F.col("_gamertag_t").isNull() | (F.col("_gamertag_t") != "STRING"), F.lit("missing_gamertag")))
+    out = df.select("*", _string("gamertag").alias("gamertag"), _int32("gamerscore").alias("gamerscore"),
+                    _int32("rarityscore").alias("rarityscore"),
+                    *[_string(n).alias(n) for n in ACHIEVEMENT_TEXT_FIELDS], reason.alias("reason"))
+    return _drop_work(out)
 
 
 def decode_presence(log: DataFrame) -> DataFrame:

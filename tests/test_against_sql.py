@@ -32,6 +32,7 @@ CASES = [
     (jobs.weekly_score_all_rows, jobs_sql.WEEKLY_SCORE_ALL_ROWS_SQL),
     (jobs.weekly_score_history, jobs_sql.WEEKLY_SCORE_HISTORY_SQL),
     (jobs.longest_session_job, jobs_sql.LONGEST_SESSIONS_SQL),
+    (jobs.longest_session_history, jobs_sql.LONGEST_SESSION_HISTORY_SQL),
     (reports.playtime_per_title_daily, reports_sql.PLAYTIME_PER_TITLE_DAILY_SQL),
     (reports.weekly_playtime_per_player, reports_sql.WEEKLY_PLAYTIME_PER_PLAYER_SQL),
     (reports.session_length_histogram, reports_sql.SESSION_LENGTH_HISTOGRAM_SQL),
