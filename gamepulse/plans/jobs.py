@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.operators import games, presence, scores, sessions
+from gamepulse.session import stage
 from gamepulse.sources import decode, friends, logs
 
 
@@ -47,7 +48,8 @@ def game_presence(spark: SparkSession, base: str) -> DataFrame:
 
 
 def closed_sessions(spark: SparkSession, base: str, isolate_unknown: bool = False) -> DataFrame:
-    return sessions.pair_sessions(enriched(spark, base, isolate_unknown))
+    """All closed sessions; enriched presence is staged first, as the pairing scan reads it twice."""
+    return sessions.pair_sessions(stage(enriched(spark, base, isolate_unknown), "enriched"))
 
 
 def valid_achievements(spark: SparkSession, base: str) -> DataFrame:

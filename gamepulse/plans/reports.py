@@ -17,6 +17,7 @@ from gamepulse.operators import games, intervals, presence, ranking, scores, ses
 from gamepulse.operators.graph import connected_components, materialize, pagerank
 from gamepulse.operators.scan import prefix_aggregate
 from gamepulse.plans import jobs
+from gamepulse.session import stage
 from gamepulse.sources import friends, logs, wire
 
 UNKNOWN = presence.UNKNOWN_KEY
@@ -255,11 +256,16 @@ def unknown_key_share(spark: SparkSession, base: str) -> DataFrame:
 
 
 def player_summary(spark: SparkSession, base: str) -> DataFrame:
-    """One row per enriched key: events, last seen, distinct games, longest session, all-time score."""
-    e = jobs.enriched(spark, base)
+    """One row per enriched key: events, last seen, distinct games, longest session, all-time score.
+
+    Enriched presence is staged once and feeds the activity, game and session branches.
+    """
+    e = stage(jobs.enriched(spark, base), "enriched")
     base_rows = e.groupBy("key").agg(F.count(F.lit(1)).alias("events"), F.max("event_ts").alias("last_seen_ts"))
-    gp = jobs.games_played_job(spark, base)
-    longest = jobs.longest_session_job(spark, base).select("key", F.col("duration_s").alias("longest_s"))
+    game_rows = presence.split_activity(e).where(F.col("title_type") == "GAME")
+    gp = games.count_distinct_games(game_rows)
+    plausible = sessions.plausible_game_sessions(sessions.pair_sessions(e))
+    longest = sessions.longest_session(plausible).select("key", F.col("duration_s").alias("longest_s"))
     score = all_time_gamerscore(spark, base).select(F.col("gamertag").alias("key"), "score")
     return (base_rows.join(gp, on="key", how="left").join(longest, on="key", how="left")
             .join(score, on="key", how="left")

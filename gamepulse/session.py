@@ -64,3 +64,17 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/gamepulse/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, purpose: str):
+    """Writes ``df`` as a Parquet table in a fresh shared folder and returns it read back.
+
+    Used where one ordered scan feeds another: each scan reads its input twice
+    (rows and per-chunk summaries), so an unstaged chain would recompute every
+    earlier stage once per later read.  The written table also cuts the lineage,
+    so a lost executor never re-runs the stages before it.
+    """
+    spark = df.sparkSession
+    path = shared_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
