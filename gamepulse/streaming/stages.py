@@ -136,6 +136,8 @@ def start_enriched(spark: SparkSession, layout: Layout, profiles: DataFrame, tri
             .select("kafka_partition", "kafka_offset", _to_ts("record_us").alias("record_ts"),
                     _to_ts("event_us").alias("event_ts"), "userid", "state", "titleid", "titlename"))
     enriched = presence.enrich(presence.drop_incomplete(kept), profiles).select(*presence.ENRICHED_COLUMNS)
+    # One file per key and micro-batch: a reader taking whole files then sees each key's rows in order.
+    enriched = enriched.repartition("key")
     return [_file_sink(enriched, layout, "enriched", trigger),
             _file_sink(bad, layout, "presence_quarantine", trigger)]
 
