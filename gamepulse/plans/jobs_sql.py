@@ -173,6 +173,10 @@ weekly AS (
 
 BASE_CTES = "WITH" + _PRESENCE_CTES + "," + _ACHIEVEMENT_CTES + "\n"
 
+# The same chain with each unlisted player keyed 'unknown:<userid>' instead of sharing 'unknown'.
+ISOLATED_CTES = BASE_CTES.replace("coalesce(p.gamertag, 'unknown') AS key",
+                                  "coalesce(p.gamertag, 'unknown:' || k.userid) AS key")
+
 _ENRICHED_COLS = ("kafka_partition, kafka_offset, record_ts, event_ts, key, gamertag, real_name, profile_pic_url, "
                   "state, titleid, titlename")
 _SESSION_COLS = ("key, start_ts, end_ts, duration_s, gamertag, real_name, profile_pic_url, state, titleid, "
@@ -257,3 +261,26 @@ FROM (
       OVER (PARTITION BY key ORDER BY close_record_ts, close_partition, close_offset
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS h
   FROM sessions)"""
+SESSIONS_ISOLATED_SQL = ISOLATED_CTES + "SELECT * FROM sessions"
+GAME_COUNTS_HEX_SQL = BASE_CTES + (
+    "SELECT key AS message_key, printf('%08X', count(DISTINCT coalesce(titleid, ''))) AS value_hex "
+    "FROM split WHERE title_type = 'GAME' GROUP BY key")
+LIVE_PLAYERS_BY_TITLE_SQL = BASE_CTES + """
+SELECT coalesce(titleid, '') AS titleid, count(*) AS live_keys
+FROM paired WHERE activity IS NOT NULL AND close_offset IS NULL GROUP BY 1"""
+QUARANTINE_COUNTS_SQL = BASE_CTES + """
+SELECT 'presence' AS source, reason, count(*) AS messages FROM pdec WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'achievements' AS source, reason, count(*) AS messages FROM adec WHERE reason IS NOT NULL GROUP BY reason"""
+_STREAMED_DATASET_COUNTS = """
+SELECT 'enriched' AS dataset, count(*) AS rows FROM enriched
+UNION ALL SELECT 'game_presence', count(*) FROM split WHERE title_type = 'GAME'
+UNION ALL SELECT 'media_presence', count(*) FROM split WHERE title_type = 'MEDIA'
+UNION ALL SELECT 'app_presence', count(*) FROM split WHERE title_type = 'APP'
+UNION ALL SELECT 'sessions', count(*) FROM sessions
+UNION ALL SELECT 'game_counts', count(DISTINCT key) FROM split WHERE title_type = 'GAME'
+UNION ALL SELECT 'known_achievements', count(*) FROM known
+UNION ALL SELECT 'longest_sessions', count(DISTINCT key) FROM sessions"""
+STREAMED_DATASET_COUNTS_SQL = BASE_CTES + _STREAMED_DATASET_COUNTS
+PUBLISHED_DATASET_COUNTS_SQL = BASE_CTES + _STREAMED_DATASET_COUNTS + """
+UNION ALL SELECT 'weekly_scores', count(*) FROM weekly"""

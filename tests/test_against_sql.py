@@ -2,7 +2,7 @@
 
 import pytest
 
-from gamepulse.plans import jobs, jobs_sql, reports, reports_sql
+from gamepulse.plans import end_to_end, jobs, jobs_sql, reports, reports_sql
 from tests.compare import assert_same
 
 CASES = [
@@ -33,6 +33,8 @@ CASES = [
     (jobs.weekly_score_history, jobs_sql.WEEKLY_SCORE_HISTORY_SQL),
     (jobs.longest_session_job, jobs_sql.LONGEST_SESSIONS_SQL),
     (jobs.longest_session_history, jobs_sql.LONGEST_SESSION_HISTORY_SQL),
+    (jobs.sessions_isolated_unknown, jobs_sql.SESSIONS_ISOLATED_SQL),
+    (reports.encode_game_counts, jobs_sql.GAME_COUNTS_HEX_SQL),
     (reports.playtime_per_title_daily, reports_sql.PLAYTIME_PER_TITLE_DAILY_SQL),
     (reports.weekly_playtime_per_player, reports_sql.WEEKLY_PLAYTIME_PER_PLAYER_SQL),
     (reports.session_length_histogram, reports_sql.SESSION_LENGTH_HISTOGRAM_SQL),
@@ -69,3 +71,9 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, folder, query, sql):
     base = f"{data_dir}/{folder}"
     assert_same(query(spark, base), base, sql, query.__name__)
+
+
+def test_end_to_end_counts_match_reference_sql(spark, data_dir):
+    base = f"{data_dir}/odd"
+    assert_same(end_to_end.activity_end_to_end(spark, base), base, jobs_sql.PUBLISHED_DATASET_COUNTS_SQL,
+                "activity_end_to_end")
