@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.operators import games, presence, scores, sessions
-from gamepulse.session import stage
+from gamepulse.session import scan_chunk_us, stage
 from gamepulse.sources import decode, friends, logs
 
 
@@ -35,8 +35,9 @@ def valid_presence(spark: SparkSession, base: str) -> DataFrame:
     return decode.decode_presence(logs.read_presence_log(spark, base))
 
 
-def enriched(spark: SparkSession, base: str, isolate_unknown: bool = False) -> DataFrame:
-    return presence.enriched_presence(valid_presence(spark, base), profiles(spark, base), isolate_unknown)
+def enriched(spark: SparkSession, base: str, isolate_unknown: bool = False, keep_userid: bool = False) -> DataFrame:
+    return presence.enriched_presence(valid_presence(spark, base), profiles(spark, base), isolate_unknown,
+                                      chunk_us=scan_chunk_us(spark), keep_userid=keep_userid)
 
 
 def split(spark: SparkSession, base: str) -> DataFrame:
@@ -49,7 +50,8 @@ def game_presence(spark: SparkSession, base: str) -> DataFrame:
 
 def closed_sessions(spark: SparkSession, base: str, isolate_unknown: bool = False) -> DataFrame:
     """All closed sessions; enriched presence is staged first, as the pairing scan reads it twice."""
-    return sessions.pair_sessions(stage(enriched(spark, base, isolate_unknown), "enriched"))
+    return sessions.pair_sessions(stage(enriched(spark, base, isolate_unknown), "enriched"),
+                                  chunk_us=scan_chunk_us(spark))
 
 
 def valid_achievements(spark: SparkSession, base: str) -> DataFrame:
@@ -136,7 +138,7 @@ def sessions_isolated_unknown(spark: SparkSession, base: str) -> DataFrame:
 
 def open_sessions_at_end(spark: SparkSession, base: str) -> DataFrame:
     """Per key, the session still open after all input (any title type)."""
-    return sessions.open_sessions(enriched(spark, base))
+    return sessions.open_sessions(enriched(spark, base), chunk_us=scan_chunk_us(spark))
 
 
 def games_played_job(spark: SparkSession, base: str) -> DataFrame:
@@ -153,7 +155,7 @@ def game_library(spark: SparkSession, base: str) -> DataFrame:
 
 
 def games_played_history(spark: SparkSession, base: str) -> DataFrame:
-    return games.games_played_history(game_presence(spark, base))
+    return games.games_played_history(game_presence(spark, base), chunk_us=scan_chunk_us(spark))
 
 
 def known_achievements_job(spark: SparkSession, base: str) -> DataFrame:
@@ -174,13 +176,13 @@ def longest_session_job(spark: SparkSession, base: str) -> DataFrame:
 
 def longest_session_history(spark: SparkSession, base: str) -> DataFrame:
     """Changelog of the longest-session record: the holder after every plausible game session."""
-    return sessions.longest_session_history(play_sessions_job(spark, base))
+    return sessions.longest_session_history(play_sessions_job(spark, base), chunk_us=scan_chunk_us(spark))
 
 
 # ---- derived job outputs ---------------------------------------------------------------------
 
 def stale_presence(spark: SparkSession, base: str) -> DataFrame:
-    return presence.stale_events(valid_presence(spark, base))
+    return presence.stale_events(valid_presence(spark, base), chunk_us=scan_chunk_us(spark))
 
 
 def late_achievements(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,7 @@ from gamepulse.operators import games, intervals, presence, ranking, scores, ses
 from gamepulse.operators.graph import connected_components, materialize, pagerank
 from gamepulse.operators.scan import prefix_aggregate
 from gamepulse.plans import jobs
-from gamepulse.session import stage
+from gamepulse.session import scan_chunk_us, stage
 from gamepulse.sources import friends, logs, wire
 
 UNKNOWN = presence.UNKNOWN_KEY
@@ -77,7 +77,8 @@ def session_length_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _switches(spark: SparkSession, base: str) -> DataFrame:
-    s = sessions.pair_sessions(jobs.enriched(spark, base), with_close_activity=True)
+    s = sessions.pair_sessions(stage(jobs.enriched(spark, base), "enriched"), chunk_us=scan_chunk_us(spark),
+                               with_close_activity=True)
     return s.where(F.col("close_activity").isNotNull()).select(
         "key", F.col("titleid").alias("from_titleid"), F.col("close_activity").alias("to_titleid"))
 
@@ -246,7 +247,7 @@ def weekly_retention(spark: SparkSession, base: str) -> DataFrame:
 
 def unknown_key_share(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day of enriched presence: how much falls under the shared unknown key, and from how many users."""
-    e = presence.enriched_presence(jobs.valid_presence(spark, base), jobs.profiles(spark, base), keep_userid=True)
+    e = jobs.enriched(spark, base, keep_userid=True)
     unknown = F.col("key") == F.lit(UNKNOWN)
     return (e.groupBy(utc_day(F.col("event_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("events"),
@@ -264,7 +265,7 @@ def player_summary(spark: SparkSession, base: str) -> DataFrame:
     base_rows = e.groupBy("key").agg(F.count(F.lit(1)).alias("events"), F.max("event_ts").alias("last_seen_ts"))
     game_rows = presence.split_activity(e).where(F.col("title_type") == "GAME")
     gp = games.count_distinct_games(game_rows)
-    plausible = sessions.plausible_game_sessions(sessions.pair_sessions(e))
+    plausible = sessions.plausible_game_sessions(sessions.pair_sessions(e, chunk_us=scan_chunk_us(spark)))
     longest = sessions.longest_session(plausible).select("key", F.col("duration_s").alias("longest_s"))
     score = all_time_gamerscore(spark, base).select(F.col("gamertag").alias("key"), "score")
     return (base_rows.join(gp, on="key", how="left").join(longest, on="key", how="left")
@@ -313,7 +314,7 @@ def presence_quality_by_partition(spark: SparkSession, base: str) -> DataFrame:
         F.min("kafka_offset").alias("min_offset"), F.max("kafka_offset").alias("max_offset"))
     invalid = jobs.presence_quarantine(spark, base).groupBy("kafka_partition").agg(
         F.count(F.lit(1)).alias("invalid"))
-    marked = presence.mark_sequence(jobs.valid_presence(spark, base)).where(~F.col("is_copy"))
+    marked = presence.mark_sequence(jobs.valid_presence(spark, base), scan_chunk_us(spark)).where(~F.col("is_copy"))
     fates = marked.groupBy("kafka_partition").agg(
         F.sum(F.when(F.col("is_stale"), 1).otherwise(0)).alias("stale"),
         F.sum(F.when(~F.col("is_stale") & F.col("state").eqNullSafe("Online") & F.col("titleid").isNull(), 1)

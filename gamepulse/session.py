@@ -41,6 +41,21 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
+CHUNK_SECONDS_CONF = "gamepulse.orderedScan.chunkSeconds"
+DEFAULT_CHUNK_SECONDS = 3600
+
+
+def scan_chunk_us(spark: SparkSession) -> int | None:
+    """Length of the time chunks that split ordered per-key scans, from the session setting
+    ``gamepulse.orderedScan.chunkSeconds`` (default one hour; 0 scans each key whole).
+
+    Pick it so one chunk of the busiest key fits a task: a key with a third of
+    100 TB over four weeks needs about a minute.
+    """
+    seconds = int(spark.conf.get(CHUNK_SECONDS_CONF, str(DEFAULT_CHUNK_SECONDS)))
+    return seconds * 1_000_000 if seconds > 0 else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

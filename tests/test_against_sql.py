@@ -77,3 +77,24 @@ def test_end_to_end_counts_match_reference_sql(spark, data_dir):
     base = f"{data_dir}/odd"
     assert_same(end_to_end.activity_end_to_end(spark, base), base, jobs_sql.PUBLISHED_DATASET_COUNTS_SQL,
                 "activity_end_to_end")
+
+
+CHUNKED = [
+    (jobs.enrich_presence_job, jobs_sql.ENRICHED_PRESENCE_SQL),
+    (jobs.stale_presence, jobs_sql.STALE_PRESENCE_SQL),
+    (jobs.all_closed_sessions, jobs_sql.ALL_CLOSED_SESSIONS_SQL),
+    (jobs.open_sessions_at_end, jobs_sql.OPEN_SESSIONS_SQL),
+    (jobs.games_played_history, jobs_sql.GAMES_PLAYED_HISTORY_SQL),
+    (jobs.longest_session_history, jobs_sql.LONGEST_SESSION_HISTORY_SQL),
+]
+
+
+@pytest.mark.parametrize("seconds", ["0", "60"])
+@pytest.mark.parametrize("query,sql", CHUNKED, ids=[fn.__name__ for fn, _ in CHUNKED])
+def test_scan_chunk_setting_keeps_results(spark, data_dir, seconds, query, sql):
+    base = f"{data_dir}/odd"
+    spark.conf.set("gamepulse.orderedScan.chunkSeconds", seconds)
+    try:
+        assert_same(query(spark, base), base, sql, query.__name__)
+    finally:
+        spark.conf.unset("gamepulse.orderedScan.chunkSeconds")
