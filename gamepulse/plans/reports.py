@@ -176,10 +176,14 @@ def daily_active_players(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_daily_active_players(spark: SparkSession, base: str) -> DataFrame:
-    """Per day: exact events and an HLL-sketch estimate of distinct keys (sketches merge across partitions)."""
+    """Per day: exact events and an HLL-sketch estimate of distinct keys (sketches merge across partitions).
+
+    2^16 registers per day give a relative standard error of about 0.4%.
+    """
     sp = jobs.split(spark, base)
     return (sp.groupBy(utc_day(F.col("event_ts")).alias("day"))
-            .agg(F.count(F.lit(1)).alias("events"), sketches.distinct_estimate(F.col("key")).alias("active_keys_est")))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 sketches.distinct_estimate(F.col("key"), lg_k=16).alias("active_keys_est")))
 
 
 def top_titles_by_players(spark: SparkSession, base: str) -> DataFrame:

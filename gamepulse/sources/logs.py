@@ -37,9 +37,22 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions ``df`` when its source yields fewer splits than the cluster has cores.
+
+    Payload decoding is CPU-heavy and runs where the rows are read; an input of a
+    few large row groups would otherwise be decoded by a few tasks.  A large input
+    already has more splits than cores and is left as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_log(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Batch read of a message log table from the earliest offset."""
-    return spark.read.schema(LOG_SCHEMA).parquet(table_path(base, name))
+    return spread(spark.read.schema(LOG_SCHEMA).parquet(table_path(base, name)))
 
 
 def read_presence_log(spark: SparkSession, base: str) -> DataFrame:

@@ -187,3 +187,44 @@ def test_core_plans_stay_in_the_jvm(spark, data_dir):
         plan = q(spark, base)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_daily_active_estimates_within_bounds(spark, data_dir):
+    from gamepulse.plans import reports
+    base = f"{data_dir}/sf0.01"
+    exact = {r["day"]: r["active_keys"] for r in reports.daily_active_players(spark, base).collect()}
+    est = {r["day"]: r["active_keys_est"] for r in reports.approx_daily_active_players(spark, base).collect()}
+    assert set(exact) == set(est)
+    close = 0
+    for day, n in exact.items():
+        assert abs(est[day] - n) <= max(2, 0.05 * n)
+        close += abs(est[day] - n) <= max(1, 0.02 * n)
+    assert close >= 0.95 * len(exact)
+
+
+def test_games_played_estimates_within_bounds(spark, data_dir):
+    from gamepulse.plans import jobs, reports
+    base = f"{data_dir}/sf0.01"
+    exact = {r["key"]: r["games_played"] for r in jobs.games_played_job(spark, base).collect()}
+    est = {r["key"]: r["games_played_est"] for r in reports.approx_games_played(spark, base).collect()}
+    assert set(exact) == set(est)
+    for key, n in exact.items():
+        assert abs(est[key] - n) <= max(2, 0.15 * n)
+
+
+def test_session_quantiles_within_rank_error(spark, data_dir):
+    import math
+    from gamepulse.plans import jobs, reports
+    base = f"{data_dir}/sf0.01"
+    durations = {}
+    for r in jobs.play_sessions_job(spark, base).select("titleid", "duration_s").collect():
+        durations.setdefault(r["titleid"], []).append(r["duration_s"])
+    for r in reports.session_duration_quantiles(spark, base).collect():
+        values = sorted(durations[r["titleid"]])
+        n = len(values)
+        assert r["sessions"] == n
+        for q, got in ((0.5, r["p50_s"]), (0.9, r["p90_s"]), (0.99, r["p99_s"])):
+            target = math.ceil(q * n)
+            slack = 0.01 * n + 1
+            ok = [values[i - 1] for i in range(1, n + 1) if abs(i - target) <= slack]
+            assert got in ok
