@@ -228,3 +228,56 @@ def test_session_quantiles_within_rank_error(spark, data_dir):
             slack = 0.01 * n + 1
             ok = [values[i - 1] for i in range(1, n + 1) if abs(i - target) <= slack]
             assert got in ok
+
+
+def test_co_play_groups_match_pairwise_union_find(spark, data_dir):
+    from gamepulse.plans import jobs, reports
+    base = f"{data_dir}/odd"
+    sess = [r for r in jobs.play_sessions_job(spark, base).collect() if r["key"] != "unknown"]
+    keys = sorted({r["key"] for r in sess})
+    parent = {k: k for k in keys}
+
+    def find(k):
+        while parent[k] != k:
+            k = parent[k]
+        return k
+    by_title = {}
+    for r in sess:
+        if r["titleid"] != "":
+            by_title.setdefault(r["titleid"], []).append(r)
+    for rows in by_title.values():
+        for i, a in enumerate(rows):
+            for b in rows[i + 1:]:
+                if a["key"] != b["key"] and max(a["start_ts"], b["start_ts"]) < min(a["end_ts"], b["end_ts"]):
+                    ra, rb = find(a["key"]), find(b["key"])
+                    if ra != rb:
+                        parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for k in keys:
+        groups.setdefault(find(k), []).append(k)
+    want = {k: (min(g), len(g)) for g in groups.values() for k in g}
+    got = {r["key"]: (r["group_id"], r["group_size"]) for r in reports.co_play_groups(spark, base).collect()}
+    assert got == want
+
+
+def test_title_switch_rank_solves_the_rank_equation(spark, data_dir):
+    from gamepulse.plans import reports
+    base = f"{data_dir}/sf0.001"
+    edges = [(r["from_titleid"], r["to_titleid"], r["switches"]) for r in reports.title_switches(spark, base).collect()]
+    got = {r["titleid"]: r["rank"] for r in reports.title_switch_rank(spark, base).collect()}
+    names = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
+    assert sorted(got) == names
+    idx = {v: i for i, v in enumerate(names)}
+    n = len(names)
+    w = np.zeros((n, n))
+    for a, b, c in edges:
+        w[idx[a], idx[b]] += c
+    out = w.sum(1)
+    r = np.array([got[v] for v in names])
+    flow = np.zeros(n)
+    for i in range(n):
+        if out[i] > 0:
+            flow += r[i] * w[i] / out[i]
+    rhs = 0.15 / n + 0.85 * (flow + r[out == 0].sum() / n)
+    assert abs(r.sum() - 1) < 1e-9
+    assert np.max(np.abs(rhs - r)) < 1e-9
