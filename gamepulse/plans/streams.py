@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from gamepulse.streaming import pipeline, stages
 
 
-def _run(spark: SparkSession, base: str, stage_names, purpose: str, stop_after_batches: int | None = None):
+def _run(spark: SparkSession, base: str, stage_names, purpose: str, stop_after_batches: int | None = None,
+         isolate_unknown: bool = False):
     layout = pipeline.prepare(spark, base, purpose=purpose)
     friend_list = pipeline.FriendList(spark, base, layout)
-    pipeline.run(spark, layout, friend_list, stage_names, stop_after_batches=stop_after_batches)
+    pipeline.run(spark, layout, friend_list, stage_names, stop_after_batches=stop_after_batches,
+                 isolate_unknown=isolate_unknown)
     return layout
 
 
@@ -32,6 +34,13 @@ def stream_play_sessions(spark: SparkSession, base: str) -> DataFrame:
     return stages.read_output(spark, layout, "sessions")
 
 
+def stream_sessions_isolated(spark: SparkSession, base: str) -> DataFrame:
+    """Play sessions from the stream with each unlisted player keyed 'unknown:<userid>', so the
+    session state of unlisted players is spread over many keys instead of one."""
+    layout = _run(spark, base, ["enriched", "sessions"], "stream-isolated", isolate_unknown=True)
+    return stages.read_output(spark, layout, "sessions")
+
+
 def stream_games_played(spark: SparkSession, base: str) -> DataFrame:
     layout = _run(spark, base, ["enriched", "split", "games_played"], "stream-games")
     return stages.latest_game_counts(spark, layout)

@@ -44,9 +44,9 @@ class FriendList:
 
 
 def _start(spark: SparkSession, layout: stages.Layout, stage: str, friend_list: FriendList, trigger: dict,
-           max_files: int | None):
+           max_files: int | None, isolate_unknown: bool = False):
     if stage == "enriched":
-        return stages.start_enriched(spark, layout, friend_list.profiles, trigger, max_files)
+        return stages.start_enriched(spark, layout, friend_list.profiles, trigger, max_files, isolate_unknown)
     if stage == "split":
         return stages.start_split(spark, layout, trigger)
     if stage == "sessions":
@@ -65,7 +65,7 @@ def _start(spark: SparkSession, layout: stages.Layout, stage: str, friend_list:
 
 
 def run_stage(spark: SparkSession, layout: stages.Layout, stage: str, friend_list: FriendList,
-              max_files: int | None = 1, stop_after_batches: int | None = None) -> None:
+              max_files: int | None = 1, stop_after_batches: int | None = None, isolate_unknown: bool = False) -> None:
     """Runs one stage until its input is used up.
 
     With ``stop_after_batches`` the stage first runs continuously and is stopped
@@ -73,7 +73,7 @@ def run_stage(spark: SparkSession, layout: stages.Layout, stage: str, friend_lis
     in flight), then restarted from its checkpoints to finish.
     """
     if stop_after_batches:
-        queries = _start(spark, layout, stage, friend_list, CONTINUOUS, max_files)
+        queries = _start(spark, layout, stage, friend_list, CONTINUOUS, max_files, isolate_unknown)
         deadline = time.time() + 600
         while time.time() < deadline:
             done = [q.lastProgress["batchId"] if q.lastProgress else -1 for q in queries]
@@ -82,16 +82,16 @@ def run_stage(spark: SparkSession, layout: stages.Layout, stage: str, friend_lis
             time.sleep(0.2)
         for q in queries:
             q.stop()
-    for q in _start(spark, layout, stage, friend_list, AVAILABLE_NOW, max_files):
+    for q in _start(spark, layout, stage, friend_list, AVAILABLE_NOW, max_files, isolate_unknown):
         q.awaitTermination()
         if q.exception():
             raise q.exception()
 
 
 def run(spark: SparkSession, layout: stages.Layout, friend_list: FriendList, stage_names, max_files: int | None = 1,
-        stop_after_batches: int | None = None) -> None:
+        stop_after_batches: int | None = None, isolate_unknown: bool = False) -> None:
     for stage in stage_names:
-        run_stage(spark, layout, stage, friend_list, max_files, stop_after_batches)
+        run_stage(spark, layout, stage, friend_list, max_files, stop_after_batches, isolate_unknown)
 
 
 def dataset_counts(spark: SparkSession, layout: stages.Layout) -> DataFrame:

@@ -121,8 +121,12 @@ def _write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
 # ---- presence ----------------------------------------------------------------------------------
 
 def start_enriched(spark: SparkSession, layout: Layout, profiles: DataFrame, trigger: dict,
-                   max_files: int | None = None) -> list:
-    """Presence log -> enriched presence (stale test in per-user state) and the quarantine."""
+                   max_files: int | None = None, isolate_unknown: bool = False) -> list:
+    """Presence log -> enriched presence (stale test in per-user state) and the quarantine.
+
+    With ``isolate_unknown`` each player missing from the friend list is keyed
+    'unknown:<userid>', so downstream per-key state is not one shared hot key.
+    """
     _use_state_store(spark)
     raw = logs.stream_log(spark, layout.presence_input, max_files)
     fields = decode.with_presence_fields(raw)
@@ -135,7 +139,8 @@ def start_enriched(spark: SparkSession, layout: Layout, profiles: DataFrame, tri
     kept = (marked.where(~F.col("is_stale"))
             .select("kafka_partition", "kafka_offset", _to_ts("record_us").alias("record_ts"),
                     _to_ts("event_us").alias("event_ts"), "userid", "state", "titleid", "titlename"))
-    enriched = presence.enrich(presence.drop_incomplete(kept), profiles).select(*presence.ENRICHED_COLUMNS)
+    enriched = presence.enrich(presence.drop_incomplete(kept), profiles, isolate_unknown).select(
+        *presence.ENRICHED_COLUMNS)
     # One file per key and micro-batch: a reader taking whole files then sees each key's rows in order.
     enriched = enriched.repartition("key")
     return [_file_sink(enriched, layout, "enriched", trigger),

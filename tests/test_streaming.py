@@ -42,3 +42,12 @@ def test_streams_resume_to_batch_results(spark, data_dir):
     _same(stages.read_output(spark, layout, "quarantine_counts"), batch_counts)
     _same(stages.read_output(spark, layout, "presence_quarantine"), jobs.presence_quarantine(spark, base))
     assert set(decode.QUARANTINE_COLUMNS) == set(stages.read_output(spark, layout, "achievement_quarantine").columns)
+
+
+def test_isolated_stream_sessions_match_batch(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    layout = pipeline.prepare(spark, base, files=3, purpose="test-isolated")
+    friend_list = pipeline.FriendList(spark, base, layout)
+    pipeline.run(spark, layout, friend_list, ["enriched", "sessions"], max_files=1, isolate_unknown=True)
+    _same(stages.read_output(spark, layout, "enriched"), jobs.enrich_presence_isolated(spark, base))
+    _same(stages.read_output(spark, layout, "sessions"), jobs.sessions_isolated_unknown(spark, base))
