@@ -260,6 +260,24 @@ def unknown_key_share(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("unknown_share", F.col("unknown_events") / F.col("events")))
 
 
+def hot_key_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per enriched key: its events, its busiest scan chunk and its share of all rows.
+
+    Sizes the ordered scans: the busiest (key, chunk) is the largest window
+    partition one task sorts, so ``peak_chunk_events`` guides the chunk length
+    setting.  Uses the session's chunk length (one hour when unset).
+    """
+    chunk_us = scan_chunk_us(spark) or 7 * US_PER_DAY * 10_000
+    e = jobs.enriched(spark, base)
+    per_chunk = e.groupBy("key", chunk_of(F.col("record_ts"), chunk_us).alias("chunk")).agg(
+        F.count(F.lit(1)).alias("n"))
+    per_key = per_chunk.groupBy("key").agg(F.sum("n").alias("events"), F.max("n").alias("peak_chunk_events"),
+                                          F.count(F.lit(1)).alias("chunks"))
+    total = per_key.agg(F.sum("events")).scalar()
+    return per_key.select("key", F.col("events").cast("long"), F.col("peak_chunk_events").cast("long"),
+                          F.col("chunks").cast("long"), (F.col("events") / total).alias("share"))
+
+
 def player_summary(spark: SparkSession, base: str) -> DataFrame:
     """One row per enriched key: events, last seen, distinct games, longest session, all-time score.
 

@@ -214,3 +214,11 @@ FROM achievements a
 LEFT JOIN norm ON norm.n = lower(regexp_replace(a.gamertag, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
 WHERE NOT EXISTS (SELECT 1 FROM tags t WHERE t.gamertag = a.gamertag)
 GROUP BY a.gamertag"""
+
+HOT_KEY_PROFILE_SQL = BASE_CTES + """,
+per_chunk AS (SELECT key, CAST(floor(epoch_us(record_ts) / 3600000000.0) AS BIGINT) AS chunk, count(*) AS n
+              FROM enriched GROUP BY 1, 2),
+per_key AS (SELECT key, sum(n) AS events, max(n) AS peak_chunk_events, count(*) AS chunks FROM per_chunk GROUP BY key)
+SELECT key, CAST(events AS BIGINT) AS events, CAST(peak_chunk_events AS BIGINT) AS peak_chunk_events,
+  CAST(chunks AS BIGINT) AS chunks, events / (SELECT sum(events) FROM per_key) AS share
+FROM per_key"""

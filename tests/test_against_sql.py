@@ -50,6 +50,7 @@ CASES = [
     (reports.weekly_retention, reports_sql.WEEKLY_RETENTION_SQL),
     (reports.unknown_key_share, reports_sql.UNKNOWN_KEY_SHARE_SQL),
     (reports.player_summary, reports_sql.PLAYER_SUMMARY_SQL),
+    (reports.hot_key_profile, reports_sql.HOT_KEY_PROFILE_SQL),
     (reports.title_type_catalog, reports_sql.TITLE_TYPE_CATALOG_SQL),
     (reports.title_name_variants, reports_sql.TITLE_NAME_VARIANTS_SQL),
     (reports.unknown_presence_users, reports_sql.UNKNOWN_PRESENCE_USERS_SQL),
