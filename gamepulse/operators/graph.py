@@ -18,9 +18,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder, cutting its lineage.
 
     Persisting first lets the checkpoint write reuse the computed partitions
-    instead of running the plan a second time.
+    instead of running the plan a second time; once written, the result reads
+    from the checkpoint files and the cached copy is released.
     """
-    return df.persist().checkpoint()
+    cached = df.persist()
+    written = cached.checkpoint()
+    cached.unpersist()
+    return written
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
