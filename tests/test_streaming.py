@@ -51,3 +51,28 @@ def test_isolated_stream_sessions_match_batch(spark, data_dir):
     pipeline.run(spark, layout, friend_list, ["enriched", "sessions"], max_files=1, isolate_unknown=True)
     _same(stages.read_output(spark, layout, "enriched"), jobs.enrich_presence_isolated(spark, base))
     _same(stages.read_output(spark, layout, "sessions"), jobs.sessions_isolated_unknown(spark, base))
+
+
+def test_stream_weekly_totals_equal_batch_without_late_rows(spark, tmp_path):
+    # Made-up achievement log in arrival order with no late rows, and a made-up friend list.
+    import datetime as dt
+    import json
+    from gamepulse.sources import logs
+    rows = []
+    start = dt.datetime(2024, 1, 1)
+    for i in range(240):
+        tag = ["ada", "bo", "cy", "Ada"][i % 4]
+        score = None if i % 17 == 0 else (i % 7) * 5
+        payload = json.dumps({"gamertag": tag, "gamerscore": score, "contentname": "g"})
+        rows.append((i % 2, 1000 + i, start + dt.timedelta(hours=3 * i), tag, payload))
+    base = str(tmp_path)
+    spark.createDataFrame(rows, logs.LOG_SCHEMA).write.parquet(f"{base}/achievement_log.parquet")
+    spark.createDataFrame([], logs.LOG_SCHEMA).write.parquet(f"{base}/presence_log.parquet")
+    people = [{"xuid": "1", "gamertag": "ada"}, {"xuid": "2", "gamertag": "bo"}, {"xuid": "3", "gamertag": "cy"}]
+    spark.createDataFrame([(1, dt.datetime(2023, 12, 31), json.dumps({"people": people}))],
+                          logs.FRIEND_PAGES_SCHEMA).write.parquet(f"{base}/friend_pages.parquet")
+    layout = pipeline.prepare(spark, base, files=4, purpose="test-weekly")
+    friend_list = pipeline.FriendList(spark, base, layout)
+    pipeline.run(spark, layout, friend_list, ["known", "weekly"], max_files=1)
+    _same(stages.latest_weekly(spark, layout), jobs.weekly_gamerscore_job(spark, base))
+    assert jobs.late_achievements(spark, base).count() == 0
