@@ -35,8 +35,19 @@ def valid_presence(spark: SparkSession, base: str) -> DataFrame:
     return decode.decode_presence(logs.read_presence_log(spark, base))
 
 
+def scan_input(spark: SparkSession, base: str) -> DataFrame:
+    """Valid presence as the stale test reads it.
+
+    The chunked scan reads its input twice (rows, and per-chunk summaries); staging
+    the decoded rows as a table lets the second read take four narrow columns
+    instead of parsing every payload again.
+    """
+    valid = valid_presence(spark, base)
+    return stage(valid, "valid-presence") if scan_chunk_us(spark) else valid
+
+
 def enriched(spark: SparkSession, base: str, isolate_unknown: bool = False, keep_userid: bool = False) -> DataFrame:
-    return presence.enriched_presence(valid_presence(spark, base), profiles(spark, base), isolate_unknown,
+    return presence.enriched_presence(scan_input(spark, base), profiles(spark, base), isolate_unknown,
                                       chunk_us=scan_chunk_us(spark), keep_userid=keep_userid)
 
 
@@ -182,7 +193,7 @@ def longest_session_history(spark: SparkSession, base: str) -> DataFrame:
 # ---- derived job outputs ---------------------------------------------------------------------
 
 def stale_presence(spark: SparkSession, base: str) -> DataFrame:
-    return presence.stale_events(valid_presence(spark, base), chunk_us=scan_chunk_us(spark))
+    return presence.stale_events(scan_input(spark, base), chunk_us=scan_chunk_us(spark))
 
 
 def late_achievements(spark: SparkSession, base: str) -> DataFrame:

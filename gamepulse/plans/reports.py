@@ -336,7 +336,7 @@ def presence_quality_by_partition(spark: SparkSession, base: str) -> DataFrame:
         F.min("kafka_offset").alias("min_offset"), F.max("kafka_offset").alias("max_offset"))
     invalid = jobs.presence_quarantine(spark, base).groupBy("kafka_partition").agg(
         F.count(F.lit(1)).alias("invalid"))
-    marked = presence.mark_sequence(jobs.valid_presence(spark, base), scan_chunk_us(spark)).where(~F.col("is_copy"))
+    marked = presence.mark_sequence(jobs.scan_input(spark, base), scan_chunk_us(spark)).where(~F.col("is_copy"))
     fates = marked.groupBy("kafka_partition").agg(
         F.sum(F.when(F.col("is_stale"), 1).otherwise(0)).alias("stale"),
         F.sum(F.when(~F.col("is_stale") & F.col("state").eqNullSafe("Online") & F.col("titleid").isNull(), 1)
