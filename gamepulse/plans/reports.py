@@ -98,8 +98,8 @@ def title_switch_rank(spark: SparkSession, base: str) -> DataFrame:
 
 def peak_concurrent_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per title, the most plausible sessions running at once and the first instant it happened."""
-    s = jobs.play_sessions_job(spark, base).where(F.col("duration_s") > 0)
-    return intervals.peak_concurrency(s, "titleid")
+    s = jobs.play_sessions_job(spark, base).where(F.col("duration_s") > 0).select("titleid", "start_ts", "end_ts")
+    return intervals.peak_concurrency(stage(s, "session-intervals"), "titleid")
 
 
 def session_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
