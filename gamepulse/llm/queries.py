@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import chunk_bpe, embedding_links, exact_dedup, packing, personal_data, toxicity, warc
+from gamepulse.llm import chunk_bpe, embedding_links, exact_dedup, jaccard_join, packing, personal_data, suffix_dedup, toxicity, warc
 from gamepulse.llm.tokenizer import vocabulary_path
 from gamepulse.session import shared_dir
 
@@ -74,3 +74,14 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(personal_data.span_list(F.col("strict_spans")), 256).alias("base_sha256"),
                         personal_data.span_list(F.col("spans")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Component of every document among those that share three quarters of their word shingles."""
+    return jaccard_join.join_similar(_table(spark, base, "documents"), 75)
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that stand earlier."""
+    left = suffix_dedup.drop_repeats(_table(spark, base, "documents"), 100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
