@@ -57,18 +57,18 @@ def _fingerprint(edges: DataFrame):
     return row["n"], row["h"]
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component (``component``).
 
     Alternates large-star and small-star rounds (Kiveris et al., 2014), which
-    converge in O(log^2 n) rounds; stops when a pair of rounds leaves the edge set
+    converge in O(log^2 n) rounds, until a pair of rounds leaves the edge set
     unchanged.  ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst``.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     before = _fingerprint(current)
-    for _ in range(max_rounds):
+    while True:
         nxt = materialize(_small_star(_large_star(current)))
         after = _fingerprint(nxt)
         current = nxt
