@@ -27,28 +27,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return written
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Each node u links every larger neighbour to the smallest of u and its neighbours."""
-    und = _undirected(edges)
-    m = und.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = und.where(F.col("dst") > F.col("src")).join(m, on="src").select(
-        F.col("dst").alias("src"), F.col("m").alias("dst"))
-    return out.where(F.col("src") != F.col("dst")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node u links itself and its smaller neighbours to the smallest of them."""
-    und = _undirected(edges)
-    down = und.where(F.col("dst") < F.col("src"))
-    m = down.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = down.join(m, on="src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    both = _both_ways(edges)
+    m = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")).coalesce(tasks)
+    return both.where("dst > src").join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).coalesce(tasks)
+
+
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
+    """Each node u links itself and its neighbours, all smaller, to the smallest of them."""
+    m = edges.groupBy("src").agg(F.min("dst").alias("m")).coalesce(tasks)
+    linked = edges.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).coalesce(tasks)
     own = m.select("src", F.col("m").alias("dst"))
-    return linked.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
+    return linked.unionByName(own).where("src != dst").distinct().coalesce(tasks)
 
 
 def _fingerprint(edges: DataFrame):
@@ -57,27 +52,32 @@ def _fingerprint(edges: DataFrame):
     return row["n"], row["h"]
 
 
+EDGES_PER_TASK = 500_000
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component (``component``).
 
     Alternates large-star and small-star rounds (Kiveris et al., 2014), which
     converge in O(log^2 n) rounds, until a pair of rounds leaves the edge set
     unchanged.  ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst``.
+    Small edge sets use few tasks, whatever the session's number of partitions.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    downward = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    current = materialize(downward.where("src != dst").distinct())
     before = _fingerprint(current)
-    while True:
-        nxt = materialize(_small_star(_large_star(current)))
-        after = _fingerprint(nxt)
-        current = nxt
+    while before[0]:
+        tasks = before[0] // EDGES_PER_TASK + 1
+        current = materialize(_small_star(_large_star(current.coalesce(tasks), tasks), tasks))
+        after = _fingerprint(current)
         if after == before:
             break
         before = after
-    parent = _undirected(current).groupBy("src").agg(F.min("dst").alias("m"))
-    return (nodes.select("id").distinct().join(parent, nodes["id"] == parent["src"], "left")
-            .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("component")))
+    # every node but the smallest of a component now has one edge, to that one
+    return (nodes.select("id").distinct().join(current.select(F.col("src").alias("id"), F.col("dst").alias("m")), "id", "left")
+            .select("id", F.coalesce("m", "id").alias("component")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 2000,
