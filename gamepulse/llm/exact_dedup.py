@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamepulse.llm.bitmap_filter import MAX_FILTER_BITS, bitmap_blocks, cell, filter_bits, with_hit
+
 RESULT = ("keep_id", "group_size", "kept", "text_sha256")
-BLOCK_BITS = 32768
-MAX_FILTER_BITS = 1 << 29
 
 
 def fingerprint(text: Column) -> Column:
@@ -23,25 +23,10 @@ def fingerprint(text: Column) -> Column:
     return F.sha2(folded.cast("binary"), 256)
 
 
-def _cell(which: int, bits: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(which), F.col("text_sha256")), F.lit(bits)) + 1
-
-
-def _repeated_cells(rows: DataFrame, which: int, bits: int) -> DataFrame:
-    """Bitmap blocks of the cells that more than one row falls into."""
-    cells = rows.groupBy(_cell(which, bits).alias("cell")).count().where("count > 1")
-    return cells.groupBy(F.bitmap_bucket_number("cell").alias(f"_block{which}")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias(f"_bits{which}"))
-
-
-def _with_hit(rows: DataFrame, blocks: DataFrame, which: int, bits: int) -> DataFrame:
-    """Adds ``_hit<which>``: whether the row's cell is set.  The blocks hold at most ``bits`` bits."""
-    cell = _cell(which, bits)
-    at = F.bitmap_bit_position(cell)
-    byte = F.conv(F.hex(F.substring(F.col(f"_bits{which}"), (at / 8).cast("int") + 1, F.lit(1))), 16, 10)
-    hit = F.coalesce(F.getbit(byte.cast("long"), (at % 8).cast("int")) == 1, F.lit(False))
-    return (rows.join(F.broadcast(blocks), F.bitmap_bucket_number(cell) == F.col(f"_block{which}"), "left")
-            .withColumn(f"_hit{which}", hit).drop(f"_block{which}", f"_bits{which}"))
+def _repeated_cells(rows: DataFrame, seed: int, bits: int) -> DataFrame:
+    """Bitmap of the cells that more than one row falls into."""
+    cells = rows.groupBy(cell(F.col("text_sha256"), bits, seed).alias("cell")).count().where("count > 1")
+    return bitmap_blocks(cells)
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -55,12 +40,11 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows are shuffled and the result is the same.
     """
     rows = docs.drop(*RESULT).withColumn("text_sha256", fingerprint(F.col(text_col)))
-    n = docs.count()
-    bits = min(max(BLOCK_BITS, 1 << (32 * max(n, 1) - 1).bit_length()), max_filter_bits)
-    prints = rows.select("text_sha256")
+    prints, key = rows.select("text_sha256"), F.col("text_sha256")
+    bits = filter_bits(docs.count(), most=max_filter_bits)
     first = _repeated_cells(prints, 1, bits)
-    second = _repeated_cells(_with_hit(prints, first, 1, bits).where("_hit1"), 2, bits)
-    marked = _with_hit(_with_hit(rows, first, 1, bits), second, 2, bits)
+    second = _repeated_cells(with_hit(prints, key, first, bits, 1, "_hit").where("_hit"), 2, bits)
+    marked = with_hit(with_hit(rows, key, first, bits, 1, "_hit1"), key, second, bits, 2, "_hit2")
     marked = marked.withColumn("_maybe", F.col("_hit1") & F.col("_hit2")).drop("_hit1", "_hit2")
 
     maybe = marked.where("_maybe").drop("_maybe")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamepulse.llm.bitmap_filter import near_ids
 from gamepulse.llm.buffers import mix
 from gamepulse.llm.shingles import shingle_sets
 from gamepulse.operators.graph import connected_components
@@ -169,7 +170,7 @@ def join_similar(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
                                               ["n_shingles", "print"]).selectExpr("id as src", "first as dst").where("src != dst")
 
     members = _families(sets)
-    texts = stage(docs.join(members.drop("bytes"), "id"), "family-texts")
+    texts = stage(near_ids(docs, members, "id").join(members.drop("bytes"), "id"), "family-texts")
     every, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     shared = F.pmod(F.xxhash64(F.lit("shared"), "id"), F.col("n")) < SHARED_TEXTS
     dealt = texts.withColumns({"block": F.explode(F.when(shared, every).otherwise(own)), "query": F.lit(False)})
