@@ -19,6 +19,7 @@ from gamepulse.operators.graph import connected_components
 from gamepulse.session import stage
 
 PIVOTS_MOST = 4096
+PIVOTS_APART = 0.7
 DESCRIBED = 8
 POSTED = 5
 SHARED = 2
@@ -51,6 +52,15 @@ def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         low = new
 
 
+def _spread(unit: np.ndarray) -> np.ndarray:
+    """Leaves out pivots near another, whose order would differ even between vectors that are alike."""
+    chosen: list[int] = []
+    for i, vector in enumerate(unit):
+        if not chosen or (unit[chosen] @ vector).max() < PIVOTS_APART:
+            chosen.append(i)
+    return unit[chosen]
+
+
 def _posted(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Posts each vector to the lists of its ``POSTED`` nearest pivots, with all that describe it."""
     def describe(frames):
@@ -111,8 +121,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec
     numbers; rows without one are left out, and rows that share an id are one vector that has the
     links of all.  Vectors without a label or a direction, or of different lengths, link with nothing.
 
-    The index has 2 * sqrt(vectors) pivots, at most ``PIVOTS_MOST``: a sample of the vectors.  Each
-    vector is indexed.
+    The pivots are a sample of 2 * sqrt(vectors) vectors, at most ``PIVOTS_MOST``, without those near
+    another.  Each vector is indexed.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector")).where("id is not null")
@@ -127,7 +137,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec
     ids = rows.select("id").distinct()
     if not n:
         return ids.selectExpr(f"id as `{id_col}`", "0L as n_links", "id as component_id", "true as kept")
-    pivots = _matrix(chosen, max(map(len, chosen)))
+    pivots = _spread(_matrix(chosen, max(map(len, chosen))))
 
     found = stage(_in_blocks(_posted(classes, pivots)).groupBy("label", "pivot", "low", "high")
                   .applyInPandas(_compare(threshold), "rep long, links long, root long"), "vector-links")

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.llm.bitmap_filter import MAX_FILTER_BITS, bitmap_blocks, cell, filter_bits, with_hit
-
-RESULT = ("keep_id", "group_size", "kept", "text_sha256")
+from gamepulse.session import stage
 
 
 def fingerprint(text: Column) -> Column:
@@ -29,19 +28,9 @@ def _repeated_cells(rows: DataFrame, seed: int, bits: int) -> DataFrame:
     return bitmap_blocks(cells)
 
 
-def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
-    """Every row of ``docs`` with the row of equal text that stays in its place.
-
-    Adds ``keep_id`` (smallest id of the equal texts), ``group_size`` (their number of rows),
-    ``kept`` and ``text_sha256``; columns of these names in the input are replaced.  A null text is
-    empty.  A null id never stands for others; rows that repeat id and text get equal answers.
-    The filter takes 32 bits for each row up to ``max_filter_bits`` (64 MB each); beyond that more
-    rows are shuffled and the result is the same.
-    """
-    rows = docs.drop(*RESULT).withColumn("text_sha256", fingerprint(F.col(text_col)))
-    prints, key = rows.select("text_sha256"), F.col("text_sha256")
-    bits = filter_bits(docs.count(), most=max_filter_bits)
+def _mark(rows: DataFrame, prints: DataFrame, id_col: str, max_filter_bits: int) -> DataFrame:
+    """Adds ``keep_id``, ``group_size`` and ``kept`` to ``rows``, which have ``text_sha256``; ``prints`` has it alone."""
+    key, bits = F.col("text_sha256"), filter_bits(prints.count(), most=max_filter_bits)
     first = _repeated_cells(prints, 1, bits)
     second = _repeated_cells(with_hit(prints, key, first, bits, 1, "_hit").where("_hit"), 2, bits)
     marked = with_hit(with_hit(rows, key, first, bits, 1, "_hit1"), key, second, bits, 2, "_hit2")
@@ -56,13 +45,27 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return alone.unionByName(grouped)
 
 
+def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
+    """For each row of ``docs`` the row of equal text that stays in its place.
+
+    Returns the id, ``keep_id`` (smallest id of the equal texts), ``group_size`` (their number of rows),
+    ``kept`` and ``text_sha256``.  A null text is empty.  A null id never stands for others; rows that
+    repeat id and text get equal answers.  The filter takes 32 bits for each row up to
+    ``max_filter_bits``; beyond that more rows are shuffled and the result is the same.
+    """
+    prints = stage(docs.select(id_col, fingerprint(F.col(text_col)).alias("text_sha256")), "fingerprints")
+    return _mark(prints, prints.select("text_sha256"), id_col, max_filter_bits)
+
+
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each distinct text, with the columns of ``docs``: that with the smallest id.
 
     Of rows that repeat id and text, any one stays.
     """
-    marked = mark_copies(docs.withColumn("_row", F.struct(*[F.col(c) for c in docs.columns])), id_col, text_col)
-    alone = marked.where("kept and group_size = 1").select("_row")
-    firsts = (marked.where("kept and group_size > 1").groupBy("text_sha256")
-              .agg(F.first("_row").alias("_row")).select("_row"))
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"),
+                       fingerprint(F.col(text_col)).alias("text_sha256"))
+    marked = _mark(rows, stage(rows.select("text_sha256"), "fingerprints"), "_id", MAX_FILTER_BITS).where("kept")
+    alone = marked.where("group_size = 1").select("_row")
+    firsts = marked.where("group_size > 1").groupBy("text_sha256").agg(F.first("_row").alias("_row")).select("_row")
     return alone.unionByName(firsts).select("_row.*")

@@ -35,7 +35,7 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """The document that stays for each document of equal text up to white space."""
-    return exact_dedup.mark_copies(_table(spark, base, "documents").select("doc_id", "text")).drop("text")
+    return exact_dedup.mark_copies(_table(spark, base, "documents"))
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -64,7 +64,7 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for first, last in row_slices(offsets):
         bounds = offsets[first:last + 1] - offsets[first]
         piece = data[offsets[first]:offsets[last]]
-        if len(piece) > 2 * SLICE_BYTES:  # one row
+        if last - first == 1 and len(piece) > 2 * SLICE_BYTES:
             words = _long_text_hashes(piece)
             rows = np.zeros(len(words), np.int64)
         elif len(piece):

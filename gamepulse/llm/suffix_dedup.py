@@ -58,7 +58,7 @@ def _parts(column: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarra
     data, offsets = text_bytes(column)
     for first, last in row_slices(offsets):
         piece = data[offsets[first]:offsets[last]]
-        if len(piece) <= 2 * SLICE_BYTES:
+        if last - first > 1 or len(piece) <= 2 * SLICE_BYTES:
             yield piece, offsets[first:last + 1] - offsets[first], first, 0
         else:
             for at in range(0, len(piece) - width + 1, SLICE_BYTES):
