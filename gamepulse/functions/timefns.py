@@ -17,7 +17,7 @@ def micros(ts: Column) -> Column:
 
 def floor_div(a: Column, b: int) -> Column:
     """Integer division rounding toward minus infinity (for instants before 1970)."""
-    return F.floor(a / F.lit(b)).cast("long")
+    return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
 
 
 def utc_day(ts: Column) -> Column:

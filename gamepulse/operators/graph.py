@@ -90,7 +90,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     Every step is then one join and one aggregate with no global sum, and the
     stationary mass of the real nodes, divided by its total, is the PageRank
     vector.  Steps are chained ``steps_per_round`` at a time between checkpoints;
-    iteration stops when a round changes the normalised ranks by less than ``tol`` (L1).
+    iteration stops when a round changes the normalised ranks by less than ``tol`` (L1), and
+    fails if none of ``max_iter`` steps gets there.  Without edges there are no ranks.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -100,6 +101,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     nodes = (ids.join(out.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), on="id", how="left")
              .select("id", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling"))).transform(materialize)
     n = nodes.count()
+    if not n:
+        return nodes.select("id", F.lit(0.0).alias("rank"))
     hub = F.struct(F.lit(True).alias("t"), F.lit("").alias("id"))
 
     def real(c):
@@ -133,5 +136,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         previous = current
         rounds += 1
         if delta < tol:
-            break
-    return previous
+            return previous
+    raise RuntimeError(f"PageRank still changes by {delta} after {rounds * steps_per_round} steps")

@@ -424,7 +424,7 @@ def weekly_league_table(spark: SparkSession, base: str) -> DataFrame:
 def league_position_changes(spark: SparkSession, base: str) -> DataFrame:
     """Each player's league position against the week before (positive change = moved up)."""
     t = weekly_league_table(spark, base)
-    prev = t.select(F.col("gamertag"), (F.col("week_start") + F.expr("INTERVAL 7 DAYS")).alias("week_start"),
+    prev = t.select(F.col("gamertag"), F.timestamp_micros(micros(F.col("week_start")) + US_PER_WEEK).alias("week_start"),
                     F.col("position").alias("previous_position"))
     return (t.join(prev, on=["gamertag", "week_start"], how="left")
             .select("week_start", "gamertag", "position", "previous_position",

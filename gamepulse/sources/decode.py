@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted instant form: date, 'T', time, optional 1-9 digit fraction, final 'Z'.
-ISO_INSTANT_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+ISO_INSTANT_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 PRESENCE_COLUMNS = ["kafka_partition", "kafka_offset", "record_ts", "record_key",
                     "event_ts", "userid", "state", "titleid", "titlename"]
@@ -32,6 +32,22 @@ _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _LEADING_SPACE = r"^[ \t\r\n]+"
 
 
+def with_json_object(df: DataFrame, text: str) -> DataFrame:
+    """Adds ``_v`` (VARIANT): an array whose first element is the JSON object that column ``text`` holds,
+    or null for any other text.
+
+    The parser ignores what follows the first value, so the text is wrapped in an array
+    with an end mark, which only parses to the mark when nothing else follows.  Of a
+    repeated field name the last value counts; the parser takes that from the session.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"~end~"]')))
+    starts = F.regexp_replace(F.col(text), _LEADING_SPACE, "").startswith("{")
+    whole = (F.expr("try_variant_get(_v, '$[1]', 'string') = '~end~'")
+             & F.expr("variant_get(_v, '$[2]') is null") & starts)
+    return df.withColumn("_v", wrapped).withColumn("_v", F.when(whole, F.col("_v")))
+
+
 def _parsed(log: DataFrame, fields) -> DataFrame:
     """Parses the payload once and pulls out each top-level field once, with its JSON type.
 
@@ -40,10 +56,9 @@ def _parsed(log: DataFrame, fields) -> DataFrame:
     'BIGINT', ...).  Each step is its own projection, so the later steps read
     columns instead of re-extracting.
     """
-    v = log.select("*", F.expr("try_parse_json(payload)").alias("_v"))
-    obj = F.col("_v").isNotNull() & F.regexp_replace(F.col("payload"), _LEADING_SPACE, "").startswith("{")
-    v = v.select("*", obj.alias("_obj"),
-                 *[F.expr(f"variant_get(_v, '$.{f}')").alias(f"_{f}") for f in fields]).drop("_v")
+    v = with_json_object(log, "payload")
+    v = v.select("*", F.col("_v").isNotNull().alias("_obj"),
+                 *[F.expr(f"variant_get(_v, '$[0].{f}')").alias(f"_{f}") for f in fields]).drop("_v")
     return v.select("*", *[F.expr(f"schema_of_variant(_{f})").alias(f"_{f}_t") for f in fields])
 
 
@@ -67,7 +82,7 @@ def _int32(name: str) -> Column:
     t = F.col(f"_{name}_t")
     text = F.expr(f"variant_get(_{name}, '$', 'string')")
     as_long = (F.when(t.isin(*_INT_TYPES), F.expr(f"try_variant_get(_{name}, '$', 'bigint')"))
-               .when((t == "STRING") & text.rlike("^[0-9]+$"), F.expr(f"try_cast(variant_get(_{name}, '$', 'string') as bigint)")))
+               .when((t == "STRING") & text.rlike(r"^[0-9]+\z"), F.expr(f"try_cast(variant_get(_{name}, '$', 'string') as bigint)")))
     return F.when(as_long.between(-2_147_483_648, 2_147_483_647), as_long.cast("int"))
 
 

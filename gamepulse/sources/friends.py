@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Person fields read from each page; everything else on a page is ignored.
-PAGE_SCHEMA = ("struct<people: array<struct<xuid: string, displayName: string, realName: string, "
-               "displayPicRaw: string, gamertag: string>>>")
+from gamepulse.sources.decode import with_json_object
+
+# Person fields read from each page, by output column; everything else on a page is ignored.
+PERSON_FIELDS = {"userid": "xuid", "display_name": "displayName", "real_name": "realName",
+                 "profile_pic_url": "displayPicRaw", "gamertag": "gamertag"}
 
 FRIEND_COLUMNS = ["page_id", "position", "fetched_at", "userid", "display_name", "real_name",
                   "profile_pic_url", "gamertag"]
@@ -18,18 +20,16 @@ def load_friend_list(pages: DataFrame) -> DataFrame:
     """One row per element of each page's ``people`` array, keeping page and 0-based position.
 
     Null or unparseable bodies, bodies without a people array and null elements
-    give no rows; a person listed twice on a page stays twice.
+    give no rows; a person listed twice on a page stays twice.  An element that is no
+    object gives a row without person fields and leaves the others as they are.
     """
-    parsed = pages.select("page_id", "fetched_at", F.from_json("body", PAGE_SCHEMA).alias("_b"))
-    return (parsed
-            .select("page_id", "fetched_at", F.posexplode("_b.people").alias("position", "_p"))
-            .where(F.col("_p").isNotNull())
+    people = F.expr("try_variant_get(_v, '$[0].people', 'array<variant>')")
+    return (with_json_object(pages.select("page_id", "fetched_at", "body"), "body")
+            .select("page_id", "fetched_at", F.posexplode(people).alias("position", "_p"))
+            .where("_p is not null and not is_variant_null(_p)")
             .select("page_id", F.col("position").cast("int").alias("position"), "fetched_at",
-                    F.col("_p.xuid").alias("userid"),
-                    F.col("_p.displayName").alias("display_name"),
-                    F.col("_p.realName").alias("real_name"),
-                    F.col("_p.displayPicRaw").alias("profile_pic_url"),
-                    F.col("_p.gamertag").alias("gamertag")))
+                    *[F.expr(f"try_variant_get(_p, '$.{field}', 'string')").alias(name)
+                      for name, field in PERSON_FIELDS.items()]))
 
 
 def latest_user_profiles(friends: DataFrame) -> DataFrame:

@@ -120,11 +120,8 @@ class SessionPairer(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         df = _gather(rows, key, ["key"]).sort_values(ARRIVAL, kind="mergesort")
         if self.last.exists():
-            l_act, l_rec, l_p, l_o = self.last.get()
-            after = ((df["record_us"] > l_rec) | ((df["record_us"] == l_rec) & (
-                (df["kafka_partition"] > l_p) | ((df["kafka_partition"] == l_p) & (df["kafka_offset"] > l_o)))))
-            df = df[after]
-            prev = l_act
+            # every event counts: a key's messages may come from several log partitions, whose clocks differ
+            prev = self.last.get()[0]
         else:
             prev = None
         if df.empty:
