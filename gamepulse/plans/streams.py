@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from gamepulse.streaming import pipeline, stages
 
 
-def _run(spark: SparkSession, base: str, stage_names, purpose: str, stop_after_batches: int | None = None,
+def _run(spark: SparkSession, base: str, stage_names, purpose: str, interrupt_at: int | None = None,
          isolate_unknown: bool = False):
-    layout = pipeline.prepare(spark, base, purpose=purpose)
+    layout = pipeline.prepare(spark, purpose)
     friend_list = pipeline.FriendList(spark, base, layout)
-    pipeline.run(spark, layout, friend_list, stage_names, stop_after_batches=stop_after_batches,
+    pipeline.run(spark, base, layout, friend_list, stage_names, interrupt_at=interrupt_at,
                  isolate_unknown=isolate_unknown)
     return layout
 
@@ -75,7 +75,7 @@ def live_players_by_title(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, base: str) -> DataFrame:
-    """Every stage stopped after its second micro-batch and resumed from its checkpoints."""
+    """Every stage stopped in its second micro-batch, with more input to come, and resumed from its checkpoints."""
     layout = _run(spark, base, list(pipeline.PRESENCE_STAGES) + list(pipeline.ACHIEVEMENT_STAGES),
-                  "stream-resume", stop_after_batches=2)
+                  "stream-resume", interrupt_at=1)
     return pipeline.dataset_counts(spark, layout)

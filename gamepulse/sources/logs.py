@@ -54,16 +54,13 @@ def read_friend_pages(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(FRIEND_PAGES_SCHEMA).parquet(table_path(base, FRIEND_PAGES))
 
 
-def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same log as a stream over a folder of Parquet files, starting from the earliest file.
+def stream_log(spark: SparkSession, path: str) -> DataFrame:
+    """The same log as a stream over a folder of Parquet files; a micro-batch takes all files that are new.
 
-    Files are taken in modification-time order, so a producer that appends files
-    in offset order delivers each partition in offset order.
+    A producer that adds each partition's messages in offset order, any number of files at a time between
+    micro-batches, therefore has them delivered in that order.
     """
-    reader = spark.readStream.schema(LOG_SCHEMA).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return spark.readStream.schema(LOG_SCHEMA).parquet(path)
 
 
 def stream_kafka_log(spark: SparkSession, bootstrap_servers: str, topic: str,

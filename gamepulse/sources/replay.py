@@ -1,9 +1,8 @@
-"""Publishing a log table as an ordered stream of files, the way a message log delivers it.
+"""Delivering a log table in slices of arrival order, the way a message log hands it to a stream.
 
-A file-stream source takes files in modification-time order, so each file is
-written by its own job, in arrival order: the first file holds the earliest
-messages.  Each log partition therefore arrives in offset order, and a
-micro-batch never sees a message before an earlier one of the same partition.
+A slice holds all messages up to some point that no earlier slice held, so a
+stream that takes whole slices never sees a message before an earlier one of the
+same log partition.  Rows within a slice lie in any number of files, in any order.
 """
 
 from __future__ import annotations
@@ -11,39 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ARRIVAL = ["record_ts", "kafka_partition", "kafka_offset"]
-
-
-def _offset_progress(log: DataFrame) -> DataFrame:
-    """Adds ``_progress``: how far through its partition's offsets a message is (0 to 1)."""
-    bounds = log.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("_lo"), F.max("kafka_offset").alias("_hi"))
-    joined = log.join(bounds, on="kafka_partition")
-    span = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1))
-    return joined.withColumn("_progress", ((F.col("kafka_offset") - F.col("_lo")) / span)).drop("_lo", "_hi")
-
-
-def publish_in_order(log: DataFrame, out_dir: str, files: int, by: str = "record_ts") -> str:
-    """Writes ``log`` (redelivered copies included) as ``files`` Parquet files in arrival order.
-
-    ``by="record_ts"`` orders by (record_ts, partition, offset), for logs whose
-    record time never decreases along a partition.  ``by="offset"`` interleaves the
-    partitions by their progress through their own offsets, for logs whose
-    timestamps are set by producers and can go backwards.  Rows are cut into
-    ``files`` ranges with a range partitioning (sampled boundaries, no global
-    sort in one task); range i is written as the i-th file.
-    """
-    if by == "offset":
-        keyed = _offset_progress(log)
-        order = ["_progress", "kafka_partition", "kafka_offset"]
-    else:
-        keyed = log
-        order = ARRIVAL
-    ranked = keyed.repartitionByRange(files, *[F.col(c) for c in order]).withColumn(
-        "_slice", F.spark_partition_id())
-    ranked = ranked.persist()
-    slices = sorted(r["_slice"] for r in ranked.select("_slice").distinct().collect())
-    for s in slices:
-        (ranked.where(F.col("_slice") == s).coalesce(1).sortWithinPartitions(*order)
-         .select(*log.columns).write.mode("append").parquet(out_dir))
-    ranked.unpersist()
-    return out_dir
+from gamepulse.functions.timefns import micros
+
+
+def slices_by_time(log: DataFrame, count: int) -> list[DataFrame]:
+    """``log`` cut into ``count`` slices of about equal size by record time, for logs whose record time
+    never decreases along a partition.  The cuts are plain comparisons, so a scan skips other slices' row groups."""
+    shares = [i / count for i in range(1, count)]
+    cuts = log.agg(F.percentile_approx(micros(F.col("record_ts")), shares).alias("cuts")).first()["cuts"] if shares else []
+    bounds = [F.timestamp_micros(F.lit(c)) for c in cuts or [0] * len(shares)]
+    ts = F.col("record_ts")
+    first = ts.isNull() | (ts <= bounds[0]) if bounds else F.lit(True)
+    return [log.where(first), *(log.where((ts > low) & (ts <= high)) for low, high in zip(bounds, bounds[1:])),
+            *(log.where(ts > low) for low in bounds[-1:])]
+
+
+def slices_by_offset(log: DataFrame, count: int) -> list[DataFrame]:
+    """``log`` cut into ``count`` slices by how far a message lies through its partition's offsets, for logs
+    whose timestamps are set by producers and can go backwards."""
+    ends = log.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("_lo"), F.max("kafka_offset").alias("_hi"))
+    share = (F.col("kafka_offset") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + 1)
+    placed = log.join(ends, "kafka_partition", "left").withColumn(
+        "_slice", F.coalesce(F.floor(share * count), F.lit(0)))
+    return [placed.where(F.col("_slice") == i).select(*log.columns) for i in range(count)]
+
+
+def deliver(messages: DataFrame, folder: str) -> None:
+    """Adds one slice to the folder that a stream reads."""
+    messages.write.mode("append").parquet(folder)

@@ -1,6 +1,8 @@
-"""Running the streaming stages: in turn to completion, or stopped midway and resumed.
+"""Running the streaming stages over a log that arrives in slices.
 
-Stages run one after another with ``availableNow``, so a stage reads only
+After each slice every stage runs once with ``availableNow``, which takes all
+that its input gained in one micro-batch and stops; the next slice resumes it
+from its checkpoints.  Stages run one after another, so a stage reads only
 committed output of the stage before it and never half a micro-batch.  The
 friend list is loaded once per run and shared by the enrichment and the
 known-player filter.
@@ -24,11 +26,9 @@ PRESENCE_STAGES = ("enriched", "split", "sessions", "games_played", "longest")
 ACHIEVEMENT_STAGES = ("known", "weekly")
 
 
-def prepare(spark: SparkSession, base: str, files: int = 4, purpose: str = "stream") -> stages.Layout:
-    """Publishes the two logs of ``base`` as ordered file streams in a fresh shared folder."""
+def prepare(spark: SparkSession, purpose: str = "stream") -> stages.Layout:
+    """A fresh shared folder for the inputs, outputs and checkpoints of one run."""
     root = shared_dir(spark, purpose)
-    replay.publish_in_order(logs.read_presence_log(spark, base), f"{root}/in/presence", files)
-    replay.publish_in_order(logs.read_achievement_log(spark, base), f"{root}/in/achievements", files, by="offset")
     return stages.Layout(root, f"{root}/in/presence", f"{root}/in/achievements")
 
 
@@ -44,19 +44,19 @@ class FriendList:
 
 
 def _start(spark: SparkSession, layout: stages.Layout, stage: str, friend_list: FriendList, trigger: dict,
-           max_files: int | None, isolate_unknown: bool = False):
+           isolate_unknown: bool = False):
     if stage == "enriched":
-        return stages.start_enriched(spark, layout, friend_list.profiles, trigger, max_files, isolate_unknown)
+        return stages.start_enriched(spark, layout, friend_list.profiles, trigger, isolate_unknown)
     if stage == "split":
         return stages.start_split(spark, layout, trigger)
     if stage == "sessions":
-        return stages.start_sessions(spark, layout, trigger, max_files)
+        return stages.start_sessions(spark, layout, trigger)
     if stage == "games_played":
         return stages.start_games_played(spark, layout, trigger)
     if stage == "longest":
         return stages.start_longest(spark, layout, trigger)
     if stage == "known":
-        return stages.start_known(spark, layout, friend_list.tags, trigger, max_files)
+        return stages.start_known(spark, layout, friend_list.tags, trigger)
     if stage == "weekly":
         return stages.start_weekly(spark, layout, trigger)
     if stage == "quarantine_counts":
@@ -64,34 +64,40 @@ def _start(spark: SparkSession, layout: stages.Layout, stage: str, friend_list:
     raise ValueError(stage)
 
 
-def run_stage(spark: SparkSession, layout: stages.Layout, stage: str, friend_list: FriendList,
-              max_files: int | None = 1, stop_after_batches: int | None = None, isolate_unknown: bool = False) -> None:
-    """Runs one stage until its input is used up.
+def _interrupt(queries) -> None:
+    """Stops each query while it works on a micro-batch, or just after."""
+    for q in queries:
+        while q.isActive and not q.status["isTriggerActive"] and not q.lastProgress:
+            time.sleep(0.05)
+        q.stop()
 
-    With ``stop_after_batches`` the stage first runs continuously and is stopped
-    as soon as that many micro-batches have completed (possibly while the next is
-    in flight), then restarted from its checkpoints to finish.
-    """
-    if stop_after_batches:
-        queries = _start(spark, layout, stage, friend_list, CONTINUOUS, max_files, isolate_unknown)
-        deadline = time.time() + 600
-        while time.time() < deadline:
-            done = [q.lastProgress["batchId"] if q.lastProgress else -1 for q in queries]
-            if min(done) + 1 >= stop_after_batches or any(not q.isActive for q in queries):
-                break
-            time.sleep(0.2)
-        for q in queries:
-            q.stop()
-    for q in _start(spark, layout, stage, friend_list, AVAILABLE_NOW, max_files, isolate_unknown):
+
+def run_stage(spark: SparkSession, layout: stages.Layout, stage: str, friend_list: FriendList,
+              interrupt: bool = False, isolate_unknown: bool = False) -> None:
+    """Runs one stage on all input it has not seen yet; with ``interrupt`` it is first stopped midway."""
+    if interrupt:
+        _interrupt(_start(spark, layout, stage, friend_list, CONTINUOUS, isolate_unknown))
+    for q in _start(spark, layout, stage, friend_list, AVAILABLE_NOW, isolate_unknown):
         q.awaitTermination()
         if q.exception():
             raise q.exception()
 
 
-def run(spark: SparkSession, layout: stages.Layout, friend_list: FriendList, stage_names, max_files: int | None = 1,
-        stop_after_batches: int | None = None, isolate_unknown: bool = False) -> None:
-    for stage in stage_names:
-        run_stage(spark, layout, stage, friend_list, max_files, stop_after_batches, isolate_unknown)
+def run(spark: SparkSession, base: str, layout: stages.Layout, friend_list: FriendList, stage_names, slices: int = 3,
+        interrupt_at: int | None = None, isolate_unknown: bool = False) -> None:
+    """Delivers the logs of ``base`` in ``slices`` slices and runs the stages after each.
+
+    At slice ``interrupt_at`` (from 0) every stage is stopped midway and resumed.
+    """
+    presence = replay.slices_by_time(logs.read_presence_log(spark, base), slices) if "enriched" in stage_names else None
+    scores = replay.slices_by_offset(logs.read_achievement_log(spark, base), slices) if "known" in stage_names else None
+    for i in range(slices):
+        if presence:
+            replay.deliver(presence[i], layout.presence_input)
+        if scores:
+            replay.deliver(scores[i], layout.achievement_input)
+        for stage in stage_names:
+            run_stage(spark, layout, stage, friend_list, i == interrupt_at, isolate_unknown)
 
 
 def dataset_counts(spark: SparkSession, layout: stages.Layout) -> DataFrame:

@@ -121,14 +121,14 @@ def _write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
 # ---- presence ----------------------------------------------------------------------------------
 
 def start_enriched(spark: SparkSession, layout: Layout, profiles: DataFrame, trigger: dict,
-                   max_files: int | None = None, isolate_unknown: bool = False) -> list:
+                   isolate_unknown: bool = False) -> list:
     """Presence log -> enriched presence (stale test in per-user state) and the quarantine.
 
     With ``isolate_unknown`` each player missing from the friend list is keyed
     'unknown:<userid>', so downstream per-key state is not one shared hot key.
     """
     _use_state_store(spark)
-    raw = logs.stream_log(spark, layout.presence_input, max_files)
+    raw = logs.stream_log(spark, layout.presence_input)
     fields = decode.with_presence_fields(raw)
     bad = _dedupe_offsets(fields.where(F.col("reason").isNotNull()).select(*decode.QUARANTINE_COLUMNS))
     valid = fields.where(F.col("reason").isNull()).select(
@@ -141,17 +141,13 @@ def start_enriched(spark: SparkSession, layout: Layout, profiles: DataFrame, tri
                     _to_ts("event_us").alias("event_ts"), "userid", "state", "titleid", "titlename"))
     enriched = presence.enrich(presence.drop_incomplete(kept), profiles, isolate_unknown).select(
         *presence.ENRICHED_COLUMNS)
-    # One file per key and micro-batch: a reader taking whole files then sees each key's rows in order.
-    enriched = enriched.repartition("key")
     return [_file_sink(enriched, layout, "enriched", trigger),
             _file_sink(bad, layout, "presence_quarantine", trigger)]
 
 
-def read_enriched_stream(spark: SparkSession, layout: Layout, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(ENRICHED_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(layout.out("enriched"))
+def read_enriched_stream(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Whole micro-batches of enriched presence: a limit on files could split one and lose the order of a key."""
+    return spark.readStream.schema(ENRICHED_SCHEMA).parquet(layout.out("enriched"))
 
 
 def start_split(spark: SparkSession, layout: Layout, trigger: dict) -> list:
@@ -163,14 +159,14 @@ def start_split(spark: SparkSession, layout: Layout, trigger: dict) -> list:
     return queries
 
 
-def start_sessions(spark: SparkSession, layout: Layout, trigger: dict, max_files: int | None = None) -> list:
+def start_sessions(spark: SparkSession, layout: Layout, trigger: dict) -> list:
     """Enriched presence -> closed sessions (one open session per key held in state).
 
     Each micro-batch writes plausible game sessions, the implausible side output
     and the keys' open-session state.
     """
     _use_state_store(spark)
-    rows = read_enriched_stream(spark, layout, max_files).select(
+    rows = read_enriched_stream(spark, layout).select(
         "kafka_partition", "kafka_offset", micros(F.col("record_ts")).alias("record_us"),
         micros(F.col("event_ts")).alias("event_us"), "key", "gamertag", "real_name", "profile_pic_url", "state",
         "titleid", "titlename")
@@ -232,14 +228,13 @@ def start_longest(spark: SparkSession, layout: Layout, trigger: dict) -> list:
 
 # ---- achievements ------------------------------------------------------------------------------
 
-def start_known(spark: SparkSession, layout: Layout, listed_tags: DataFrame, trigger: dict,
-                max_files: int | None = None) -> list:
+def start_known(spark: SparkSession, layout: Layout, listed_tags: DataFrame, trigger: dict) -> list:
     """Achievement log -> known-player achievements against the static friend list, and the quarantine."""
     _use_state_store(spark)
 
     def fields() -> DataFrame:
         # Each query gets its own plan (and its own processor instance).
-        raw = _dedupe_offsets(logs.stream_log(spark, layout.achievement_input, max_files))
+        raw = _dedupe_offsets(logs.stream_log(spark, layout.achievement_input))
         return decode.with_achievement_fields(raw)
 
     good = fields().where(F.col("reason").isNull()).select(*decode.ACHIEVEMENT_COLUMNS)

@@ -1,5 +1,7 @@
 """The streaming stages, stopped midway and resumed from checkpoints, publish exactly the batch results."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from gamepulse.plans import jobs
@@ -18,10 +20,13 @@ def _same(a, b):
 
 def test_streams_resume_to_batch_results(spark, data_dir):
     base = f"{data_dir}/odd"
-    layout = pipeline.prepare(spark, base, files=4, purpose="test-stream")
+    layout = pipeline.prepare(spark, "test-stream")
     friend_list = pipeline.FriendList(spark, base, layout)
     stage_names = list(pipeline.PRESENCE_STAGES) + list(pipeline.ACHIEVEMENT_STAGES) + ["quarantine_counts"]
-    pipeline.run(spark, layout, friend_list, stage_names, max_files=1, stop_after_batches=2)
+    pipeline.run(spark, base, layout, friend_list, stage_names, slices=3, interrupt_at=1)
+    for name in ("enriched", "game_presence", "sessions", "game_counts", "longest_sessions", "weekly_scores"):
+        # three slices, so a third micro-batch was still to come when the stage was stopped in its second
+        assert len(list(Path(layout.checkpoint(name).removeprefix("file:"), "commits").glob("[0-9]*"))) >= 3
 
     _same(stages.read_output(spark, layout, "enriched"), jobs.enrich_presence_job(spark, base))
     split = jobs.split_presence_job(spark, base)
@@ -46,9 +51,9 @@ def test_streams_resume_to_batch_results(spark, data_dir):
 
 def test_isolated_stream_sessions_match_batch(spark, data_dir):
     base = f"{data_dir}/sf0.001"
-    layout = pipeline.prepare(spark, base, files=3, purpose="test-isolated")
+    layout = pipeline.prepare(spark, "test-isolated")
     friend_list = pipeline.FriendList(spark, base, layout)
-    pipeline.run(spark, layout, friend_list, ["enriched", "sessions"], max_files=1, isolate_unknown=True)
+    pipeline.run(spark, base, layout, friend_list, ["enriched", "sessions"], isolate_unknown=True)
     _same(stages.read_output(spark, layout, "enriched"), jobs.enrich_presence_isolated(spark, base))
     _same(stages.read_output(spark, layout, "sessions"), jobs.sessions_isolated_unknown(spark, base))
 
@@ -71,8 +76,8 @@ def test_stream_weekly_totals_equal_batch_without_late_rows(spark, tmp_path):
     people = [{"xuid": "1", "gamertag": "ada"}, {"xuid": "2", "gamertag": "bo"}, {"xuid": "3", "gamertag": "cy"}]
     spark.createDataFrame([(1, dt.datetime(2023, 12, 31), json.dumps({"people": people}))],
                           logs.FRIEND_PAGES_SCHEMA).write.parquet(f"{base}/friend_pages.parquet")
-    layout = pipeline.prepare(spark, base, files=4, purpose="test-weekly")
+    layout = pipeline.prepare(spark, "test-weekly")
     friend_list = pipeline.FriendList(spark, base, layout)
-    pipeline.run(spark, layout, friend_list, ["known", "weekly"], max_files=1)
+    pipeline.run(spark, base, layout, friend_list, ["known", "weekly"], slices=4)
     _same(stages.latest_weekly(spark, layout), jobs.weekly_gamerscore_job(spark, base))
     assert jobs.late_achievements(spark, base).count() == 0
