@@ -74,10 +74,22 @@ def test_matches_reference_sql(spark, data_dir, folder, query, sql):
     assert_same(query(spark, base), base, sql, query.__name__)
 
 
-def test_end_to_end_counts_match_reference_sql(spark, data_dir):
-    base = f"{data_dir}/odd"
-    assert_same(end_to_end.activity_end_to_end(spark, base), base, jobs_sql.PUBLISHED_DATASET_COUNTS_SQL,
+def test_end_to_end_run_resumes_in_its_folder(spark, data_dir, tmp_path, monkeypatch):
+    base, root = f"{data_dir}/odd", str(tmp_path / "run")
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped midway")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(end_to_end.sessions, "pair_sessions", fail)
+        with pytest.raises(RuntimeError, match="stopped midway"):
+            end_to_end.activity_end_to_end(spark, base, root)
+    finished = {f: f.stat().st_mtime_ns for f in (tmp_path / "run" / "enriched").iterdir()}
+    assert_same(end_to_end.activity_end_to_end(spark, base, root), base, jobs_sql.PUBLISHED_DATASET_COUNTS_SQL,
                 "activity_end_to_end")
+    assert finished == {f: f.stat().st_mtime_ns for f in (tmp_path / "run" / "enriched").iterdir()}
+    assert_same(spark.read.parquet(f"{root}/presence_quarantine"), base, jobs_sql.QUARANTINED_PRESENCE_SQL,
+                "presence_quarantine")
 
 
 CHUNKED = [
