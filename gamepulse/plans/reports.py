@@ -99,7 +99,7 @@ def title_switch_rank(spark: SparkSession, base: str) -> DataFrame:
 def peak_concurrent_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per title, the most plausible sessions running at once and the first instant it happened."""
     s = jobs.play_sessions_job(spark, base).where(F.col("duration_s") > 0).select("titleid", "start_ts", "end_ts")
-    return intervals.peak_concurrency(stage(s, "session-intervals"), "titleid")
+    return intervals.peak_concurrency(stage(s, "session-intervals"), "titleid", chunk_us=scan_chunk_us(spark))
 
 
 def session_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -142,8 +142,9 @@ def co_play_groups(spark: SparkSession, base: str) -> DataFrame:
 
     Per title, sessions sorted by start form overlap blocks: a new block starts when
     a session begins at or after every earlier session of the title has ended (a
-    running maximum of end times).  Every block links its players through its
-    smallest key, so no pairs are enumerated.  Components of those links come from
+    running maximum of end times).  Every block links its players to the smallest
+    key of their day, and those to the smallest key of the block, so no pairs are
+    enumerated and a title that is always being played is no single hot key.  Components of those links come from
     the iterative star algorithm.
     """
     s = materialize(_known_key(jobs.play_sessions_job(spark, base)))
@@ -156,8 +157,12 @@ def co_play_groups(spark: SparkSession, base: str) -> DataFrame:
         "_new", (F.col("_prev_end").isNull() | (F.col("start_ts") >= F.col("_prev_end"))).cast("long"))
     numbered = prefix_aggregate(starts, ["titleid"], order, F.col("_new"), "sum", "block", inclusive=True,
                                 chunk="_chunk")
-    hub = numbered.groupBy("titleid", "block").agg(F.min("key").alias("hub"))
-    edges = numbered.join(hub, on=["titleid", "block"]).select(F.col("key").alias("src"), F.col("hub").alias("dst"))
+    players = materialize(numbered.select("titleid", "block", "_chunk", "key").distinct())
+    day_hubs = players.groupBy("titleid", "block", "_chunk").agg(F.min("key").alias("hub"))
+    block_hubs = day_hubs.groupBy("titleid", "block").agg(F.min("hub").alias("top"))
+    edges = (players.join(day_hubs, ["titleid", "block", "_chunk"]).select(F.col("key").alias("src"), F.col("hub").alias("dst"))
+             .unionByName(day_hubs.join(block_hubs, ["titleid", "block"])
+                          .select(F.col("hub").alias("src"), F.col("top").alias("dst"))))
     nodes = s.select(F.col("key").alias("id"))
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
@@ -417,7 +422,7 @@ def weekly_title_achievements(spark: SparkSession, base: str) -> DataFrame:
 
 def weekly_league_table(spark: SparkSession, base: str) -> DataFrame:
     """Known players ranked by weekly score within each week; ties share a position."""
-    w = jobs.weekly_gamerscore_job(spark, base).where(F.col("score").isNotNull())
+    w = stage(jobs.weekly_gamerscore_job(spark, base).where(F.col("score").isNotNull()), "weekly-scores")
     return ranking.competition_rank(w, "week_start", "score").select("week_start", "gamertag", "score", "position")
 
 
