@@ -1,7 +1,7 @@
 """Joins texts whose sets of word shingles are alike, through token-group matrices.
 
 Sketches first partition the texts into families: texts that may be alike, joined by a leader for
-each sketch value.  The members of a family are then compared exactly.  They are dealt to blocks of
+each pair of sketch values.  The members of a family are then compared exactly.  They are dealt to blocks of
 bounded size, and a block is cut into small groups of similar texts.  A group stores the union of its
 shingles; a text can only be alike one of its members if it overlaps that union enough, so only the
 groups that qualify are opened.  Blocks of a large family share a few of its members, which ties
@@ -24,7 +24,7 @@ from gamepulse.operators.graph import connected_components
 from gamepulse.session import stage
 
 BANDS = 24
-BANDS_ALIKE = 4
+BAND_GROUPS = 3
 BLOCK_TEXTS = 128
 BLOCK_BYTES = 1 << 20
 SHARED_TEXTS = 8
@@ -65,13 +65,17 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 
 def _families(sets: DataFrame) -> DataFrame:
-    """``family`` of each set (``id``, ``bands``, ``bytes``) that may be alike another, and its blocks."""
-    values = sets.select("id", F.explode("bands").alias("band"))
-    leaders = values.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    edges = values.join(leaders.drop("last"), "band").where("id != leader").select("id", "leader").distinct()
-    own, other = sets.select("id", "bands"), sets.select(F.col("id").alias("leader"), F.col("bands").alias("theirs"))
-    edges = edges.join(own, "id").join(other, "leader").where(
-        F.size(F.array_intersect("bands", "theirs")) >= BANDS_ALIKE).select(F.col("id").alias("src"), F.col("leader").alias("dst"))
+    """``family`` of each set (``id``, ``bands``, ``bytes``) that may be alike another, and its blocks.
+
+    The sketch values lie in BAND_GROUPS groups, and sets with two equal values in one group are a
+    family.  So any two sets with more than BAND_GROUPS equal values are, whatever else holds these values.
+    """
+    bands = F.col("bands")
+    pairs = [F.xxhash64(bands[i], bands[j]) for i in range(BANDS) for j in range(i + BAND_GROUPS, BANDS, BAND_GROUPS)]
+    values = sets.select("id", F.explode(F.array(*pairs)).alias("pair"))
+    leaders = values.groupBy("pair").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
+    edges = values.join(leaders.drop("last"), "pair").where("id != leader").select(
+        F.col("id").alias("src"), F.col("leader").alias("dst")).distinct()
     edges = stage(edges, "sketch-edges")
     nodes = edges.selectExpr("src as id").unionByName(edges.selectExpr("dst as id")).distinct()
     members = connected_components(nodes, edges).withColumnRenamed("component", "family").join(

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from gamepulse.llm.exact_dedup import drop_copies, mark_copies
-from gamepulse.llm.jaccard_join import join_similar
+from gamepulse.llm.jaccard_join import BANDS, _families, join_similar
 from gamepulse.llm.suffix_dedup import SuffixLevels, drop_repeats
 
 WORDS = [f"w{i}" for i in range(4000)]
@@ -98,6 +98,17 @@ def test_large_families_are_searched_in_blocks(docs, texts, monkeypatch):
     assert {r.doc_id: r.component_id for r in join_similar(docs).collect()} == whole
 
 
+def test_texts_are_a_family_though_others_lead_all_their_common_values(spark):
+    # made-up sketches: 100 and 101 have four values in common, and each is also held by a text with a smaller id
+    fresh = iter(range(1000, 10**6))
+    common = {0: 1, 7: 2, 11: 3, 20: 4}
+    sketch = lambda held: [held.get(k) or next(fresh) for k in range(BANDS)]
+    rows = [(i, sketch({k: v}), 10) for i, (k, v) in enumerate(common.items())]
+    rows += [(100, sketch(common), 10), (101, sketch(common), 10)]
+    found = {r.id: r.family for r in _families(spark.createDataFrame(rows, "id long, bands array<long>, bytes int")).collect()}
+    assert found == {100: 100, 101: 100}
+
+
 def test_repeated_passages_are_those_of_brute_force(docs, texts):
     seen, want = set(), {}
     for i, text in sorted(texts.items()):
