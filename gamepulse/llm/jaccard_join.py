@@ -5,7 +5,8 @@ each pair of sketch values.  The members of a family are then compared exactly.
 bounded size, and a block is cut into small groups of similar texts.  A group stores the union of its
 shingles; a text can only be alike one of its members if it overlaps that union enough, so only the
 groups that qualify are opened.  Blocks of a large family share a few of its members, which ties
-alike texts of all blocks together; whatever is still apart afterwards is searched in every block.
+alike texts of all blocks together; whatever is still apart afterwards is dealt to blocks too, and
+each of these is compared with each block of the family.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.llm.bitmap_filter import near_ids
@@ -27,6 +28,7 @@ BANDS = 24
 BAND_GROUPS = 3
 BLOCK_TEXTS = 128
 BLOCK_BYTES = 1 << 20
+SEARCHED_BLOCKS = 8
 SHARED_TEXTS = 8
 GROUP_TEXTS = 8
 
@@ -64,6 +66,11 @@ def _sketches(docs: DataFrame) -> DataFrame:
         sketch, "id long, n_shingles long, print long, bands array<long>, bytes int")
 
 
+def _blocks(times: int = 1) -> Column:
+    """How many blocks the grouped texts fill, of ``times`` the usual size."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES) / times).cast("int")
+
+
 def _families(sets: DataFrame) -> DataFrame:
     """``family`` of each set (``id``, ``bands``, ``bytes``) that may be alike another, and its blocks.
 
@@ -80,8 +87,7 @@ def _families(sets: DataFrame) -> DataFrame:
     nodes = edges.selectExpr("src as id").unionByName(edges.selectExpr("dst as id")).distinct()
     members = connected_components(nodes, edges).withColumnRenamed("component", "family").join(
         sets.select("id", "bytes"), "id")
-    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES)).cast("int")
-    sizes = members.groupBy("family").agg(blocks.alias("blocks"), F.count(F.lit(1)).alias("n"))
+    sizes = members.groupBy("family").agg(_blocks().alias("blocks"), F.count(F.lit(1)).alias("n"))
     return stage(members.join(sizes, "family"), "families")
 
 
@@ -95,22 +101,23 @@ def alike_pairs(sets: list[np.ndarray], percent: int, queries: int = 0) -> tuple
     starts = np.cumsum(sizes) - sizes
     tokens, codes = np.unique(np.concatenate(sets), return_inverse=True)
     root, pairs = np.arange(len(sets)), []
+    asked = queries or len(sets)
+    reach = codes[:starts[asked - 1] + sizes[asked - 1]]
 
     def overlap(of: np.ndarray) -> np.ndarray:
-        """Shingles that each set has in common with the union of the sets ``of``."""
+        """Shingles that each set asked for has in common with the union of the sets ``of``."""
         union = np.zeros(len(tokens), np.int64)
         for k in of:
             union[codes[starts[k]:starts[k] + sizes[k]]] = 1
-        return np.add.reduceat(union[codes], starts)
+        return np.add.reduceat(union[reach], starts[:asked])
 
     # similar texts have similar smallest hashes, so neighbours in this order make good groups
     members = queries + np.argsort([s[0] for s in sets[queries:]], kind="stable")
     for at in range(0, len(members), GROUP_TEXTS):
         group = members[at:at + GROUP_TEXTS]
-        opened = 100 * overlap(group) >= percent * sizes
-        opened[queries or len(sets):] = False
+        opened = 100 * overlap(group) >= percent * sizes[:asked]
         for j in group:
-            apart = np.flatnonzero(opened & (root != root[j]))
+            apart = np.flatnonzero(opened & (root[:asked] != root[j]))
             if len(apart):
                 both = overlap([j])[apart]
                 for i in apart[100 * both >= percent * (sizes[apart] + sizes[j] - both)]:
@@ -180,15 +187,22 @@ def join_similar(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
     dealt = texts.withColumns({"block": F.explode(F.when(shared, every).otherwise(own)), "query": F.lit(False)})
     links = stage(_links(dealt, percent), "links")
 
-    large = members.where("blocks > 1").select("id", "family")
+    large = members.where("blocks > 1").select("id", "family", "bytes")
     if not large.isEmpty():
         parts = large.join(connected_components(large, links.join(large.select(F.col("id").alias("src")), "src")), "id")
         main = (parts.groupBy("family", "component").count().groupBy("family")
                 .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-        apart = stage(parts.join(main, "family").where("component != main").select("id", "family"), "apart")
-        queries = texts.join(apart.select("id"), "id").withColumns({"block": F.explode(every), "query": F.lit(True)})
-        searched = (texts.join(apart.select("family").distinct(), "family", "left_semi")
-                    .withColumns({"block": F.explode(own), "query": F.lit(False)}))
+        apart = stage(parts.join(main, "family").where("component != main").select("id", "family", "bytes"), "apart")
+        # each block of queries meets each block of members, so no group grows with its family
+        fills = (large.groupBy("family").agg(_blocks(SEARCHED_BLOCKS).alias("rows"))
+                 .join(apart.groupBy("family").agg(_blocks(SEARCHED_BLOCKS).alias("cols")), "family"))
+        rows, cols = F.col("rows").cast("long"), F.col("cols").cast("long")
+        row, col = (F.pmod(F.xxhash64(F.lit("search"), "id"), n) for n in (rows, cols))
+        searched = texts.join(fills, "family")
+        queries = searched.join(apart.select("id"), "id").withColumns(
+            {"block": F.explode(F.sequence(col, col + (rows - 1) * cols, cols)), "query": F.lit(True)})
+        searched = searched.withColumns(
+            {"block": F.explode(F.sequence(row * cols, row * cols + cols - 1)), "query": F.lit(False)})
         links = links.unionByName(stage(_links(queries.unionByName(searched), percent), "links"))
 
     edges = links.unionByName(copies)

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from gamepulse.llm import jaccard_join
 from gamepulse.llm.exact_dedup import drop_copies, mark_copies
 from gamepulse.llm.jaccard_join import BANDS, _families, join_similar
 from gamepulse.llm.suffix_dedup import SuffixLevels, drop_repeats
@@ -98,6 +99,26 @@ def test_large_families_are_searched_in_blocks(docs, texts, monkeypatch):
     assert {r.doc_id: r.component_id for r in join_similar(docs).collect()} == whole
 
 
+def test_no_group_of_texts_grows_with_its_family(spark, monkeypatch):
+    # made-up pages of one template, too different to link, and two that do
+    rng = random.Random(5)
+    text = lambda n: " ".join(rng.choice(WORDS) for _ in range(n))
+    template = text(60)
+    pages = [f"{template} {text(25)}" for _ in range(400)]
+    pages.append(pages[7] + " more")
+    groups, links = [], jaccard_join._links
+
+    def watched(rows, percent):
+        groups.append(max(r["count"] for r in rows.groupBy("family", "block").count().collect()))
+        return links(rows, percent)
+
+    monkeypatch.setattr(jaccard_join, "_links", watched)
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 4)
+    found = join_similar(spark.createDataFrame(enumerate(pages), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(400)} | {400: 7}
+    assert len(groups) == 2 and max(groups) < 150
+
+
 def test_texts_are_a_family_though_others_lead_all_their_common_values(spark):
     # made-up sketches: 100 and 101 have four values in common, and each is also held by a text with a smaller id
     fresh = iter(range(1000, 10**6))
