@@ -11,10 +11,12 @@ from gamepulse.session import shared_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents whose toxicity score stays below the threshold."""
+    """Documents whose toxicity score stays below the threshold; all, where the labels are too few to learn from."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     labels = spark.read.parquet(f"{base}/labels.parquet").where(~held_out)
     model = toxicity.fit_toxicity(docs, labels)
+    if model.trees is None:
+        return docs
     # scored under a name of its own, so that a column "score" of the documents stays
     rows = docs.select("*", F.struct("*").alias("_row"))
     return model.score(rows, keep=["_row"]).where(F.col("score") < toxicity.THRESHOLD).select("_row.*")
