@@ -25,6 +25,10 @@ CONTINUOUS = {"processingTime": "0 seconds"}
 PRESENCE_STAGES = ("enriched", "split", "sessions", "games_played", "longest")
 ACHIEVEMENT_STAGES = ("known", "weekly")
 
+# A micro-batch takes a whole slice, and one key can have most of its rows.
+SLICE_ROWS = 500_000
+LEAST_SLICES = 3
+
 
 def prepare(spark: SparkSession, purpose: str = "stream") -> stages.Layout:
     """A fresh shared folder for the inputs, outputs and checkpoints of one run."""
@@ -83,14 +87,23 @@ def run_stage(spark: SparkSession, layout: stages.Layout, stage: str, friend_lis
             raise q.exception()
 
 
-def run(spark: SparkSession, base: str, layout: stages.Layout, friend_list: FriendList, stage_names, slices: int = 3,
-        interrupt_at: int | None = None, isolate_unknown: bool = False) -> None:
-    """Delivers the logs of ``base`` in ``slices`` slices and runs the stages after each.
+def slice_count(*messages: DataFrame) -> int:
+    """Slices that keep each slice of each log to about SLICE_ROWS messages."""
+    return max(LEAST_SLICES, *(-(-log.count() // SLICE_ROWS) for log in messages))
+
+
+def run(spark: SparkSession, base: str, layout: stages.Layout, friend_list: FriendList, stage_names,
+        slices: int | None = None, interrupt_at: int | None = None, isolate_unknown: bool = False) -> None:
+    """Delivers the logs of ``base`` in ``slices`` slices, by default as many as their size asks for, and
+    runs the stages after each.
 
     At slice ``interrupt_at`` (from 0) every stage is stopped midway and resumed.
     """
-    presence = replay.slices_by_time(logs.read_presence_log(spark, base), slices) if "enriched" in stage_names else None
-    scores = replay.slices_by_offset(logs.read_achievement_log(spark, base), slices) if "known" in stage_names else None
+    presence = logs.read_presence_log(spark, base) if "enriched" in stage_names else None
+    scores = logs.read_achievement_log(spark, base) if "known" in stage_names else None
+    slices = slices or slice_count(*(log for log in (presence, scores) if log is not None))
+    presence = replay.slices_by_time(presence, slices) if presence is not None else None
+    scores = replay.slices_by_offset(scores, slices) if scores is not None else None
     for i in range(slices):
         if presence:
             replay.deliver(presence[i], layout.presence_input)

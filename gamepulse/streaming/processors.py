@@ -21,6 +21,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from gamepulse.functions.titles import OFFLINE_STATES
 
 ARRIVAL = ["record_us", "kafka_partition", "kafka_offset"]
+PART_ROWS = 10_000
 
 
 def _gather(rows: Iterator[pd.DataFrame], key, names) -> pd.DataFrame:
@@ -103,6 +104,7 @@ _OUT_COLUMNS = [f.name for f in PAIRING_OUTPUT.fields]
 class SessionPairer(StatefulProcessor):
     """Per key: pairs start, switch and stop events into closed sessions, holding one open session.
 
+    Works through the key's rows in parts of PART_ROWS, each beginning where the one before ended.
     Emits a 'closed' row per session closed in this micro-batch and one 'open' row
     describing the key's open session afterwards (null fields when none).  State
     never expires: an open session waits for its closing event however long it takes.
@@ -126,13 +128,29 @@ class SessionPairer(StatefulProcessor):
             prev = None
         if df.empty:
             return
+        current = self.open.get() if self.open.exists() else None
+        for at in range(0, len(df), PART_ROWS):
+            closed, prev, current = self._pair(key, df.iloc[at:at + PART_ROWS], prev, current)
+            if closed:
+                yield self._rows(closed)
+        tail = df.iloc[-1]
+        self.last.update((prev, int(tail["record_us"]), int(tail["kafka_partition"]), int(tail["kafka_offset"])))
+        if current is None:
+            self.open.clear()
+            state_row = ["open", key[0]] + [None] * (len(_OUT_COLUMNS) - 2)
+        else:
+            self.open.update(current)
+            state_row = ["open", key[0], *current] + [None] * (len(_OUT_COLUMNS) - 2 - len(current))
+        yield self._rows([state_row])
+
+    def _pair(self, key, df: pd.DataFrame, prev, current) -> tuple[list, str | None, tuple | None]:
+        """Sessions closed by the sorted rows ``df``, then the last activity and the open session after them."""
         offline = df["state"].isin(self.offline_states).to_numpy()
         act = np.where(offline, None, df["titleid"].fillna("").to_numpy(dtype=object))
         prevs = np.empty(len(act), dtype=object)
         prevs[0] = prev
         prevs[1:] = act[:-1]
         change = np.array([a != b for a, b in zip(act, prevs)], dtype=bool)
-        current = self.open.get() if self.open.exists() else None
         closed = []
         for i in np.flatnonzero(change):
             row = df.iloc[i]
@@ -146,20 +164,16 @@ class SessionPairer(StatefulProcessor):
                 current = (int(row["event_us"]), row["gamertag"], row["real_name"], row["profile_pic_url"],
                            row["state"], act[i], row["titlename"], int(row["kafka_partition"]),
                            int(row["kafka_offset"]))
-        tail = df.iloc[-1]
-        self.last.update((act[-1], int(tail["record_us"]), int(tail["kafka_partition"]), int(tail["kafka_offset"])))
-        if current is None:
-            self.open.clear()
-            state_row = ["open", key[0]] + [None] * (len(_OUT_COLUMNS) - 2)
-        else:
-            self.open.update(current)
-            state_row = ["open", key[0], *current] + [None] * (len(_OUT_COLUMNS) - 2 - len(current))
-        out = pd.DataFrame(closed + [state_row], columns=_OUT_COLUMNS)
+        return closed, act[-1], current
+
+    @staticmethod
+    def _rows(rows: list) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=_OUT_COLUMNS)
         for c in ("start_us", "end_us", "duration_s", "open_offset", "close_offset", "close_record_us"):
             out[c] = pd.array(out[c], dtype="Int64")
         for c in ("open_partition", "close_partition"):
             out[c] = pd.array(out[c], dtype="Int32")
-        yield out
+        return out
 
     def close(self) -> None:
         pass
