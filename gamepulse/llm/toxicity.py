@@ -122,7 +122,7 @@ def with_features(docs: DataFrame, lexicon: dict[str, float], text_col: str, kee
 def learn_lexicon(texts: DataFrame) -> dict[str, float]:
     """Word beginnings that mark toxic texts, with their log odds, from columns ``text`` and ``toxic``.
 
-    Counts texts, not words, and each opening of a text once, so copies of one text don't vote together.
+    Counts texts, not words, and equal texts of one label once, so copies of one text don't vote together.
     """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[int, Counter] = {0: Counter(), 1: Counter()}
@@ -134,8 +134,9 @@ def learn_lexicon(texts: DataFrame) -> dict[str, float]:
             if stems:
                 yield pd.DataFrame({"stem": stems.keys(), "toxic": toxic, "n": stems.values()})
 
-    opening = F.xxhash64(F.slice(F.split(F.substring("text", 1, 400), r"\s+"), 4, 12))
-    texts = texts.where("text is not null").withColumn("opening", opening).dropDuplicates(["opening"])
+    # copies are equal in both columns, so it does not matter which of them stays
+    texts = (texts.where("text is not null").select("text", "toxic", F.sha2("text", 256).alias("print"))
+             .dropDuplicates(["print", "toxic"]))
     totals = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     stems = (texts.select("text", "toxic").mapInPandas(count, "stem string, toxic int, n long").groupBy("stem")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.llm import personal_data
 from gamepulse.llm.personal_data import KINDS, SpanModel, find_personal_data, fit_spans, redact, span_list
-from gamepulse.llm.toxicity import THRESHOLD, fit_toxicity
+from gamepulse.llm.toxicity import THRESHOLD, fit_toxicity, learn_lexicon
 
 # The rules as plain patterns, without what makes them fast.
 PLAIN = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -89,6 +89,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score < THRESHOLD for r in scored.where("doc_id >= 2000").collect())
 
 
+def test_lexicon_learns_from_texts_with_one_header_and_from_short_ones(spark):
+    # made-up comments: "zorgle" and "blimfark" stand for toxic words
+    header = " ".join(f"header{i}" for i in range(60))
+    rows = [(f"{header} note{i} {'zorgle' if i % 2 else 'fine'}", i % 2) for i in range(60)]
+    rows += [(f"blimfark n{i}", 1) for i in range(20)] + [("copied rarity", 1)] * 30
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {"zorgle", "blimfark"} <= lexicon.keys() and "rarity" not in lexicon
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
