@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import chunk_bpe, embedding_links, exact_dedup, jaccard_join, packing, personal_data, suffix_dedup, toxicity, warc
+from gamepulse.llm import chunk_bpe, embedding_links, exact_dedup, jaccard_join, language_id, packing, personal_data, \
+    suffix_dedup, toxicity, warc, whitening
 from gamepulse.llm.tokenizer import vocabulary_path
 from gamepulse.session import shared_dir
 
@@ -85,3 +86,42 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without the passages of 100 bytes or more that stand earlier."""
     left = suffix_dedup.drop_repeats(_table(spark, base, "documents"), 100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, which is first rounded down to 64ths.
+
+    The 64ths are counted from a million below zero.  ``deviation`` is the squared distance to the mean
+    times the square of the number of different vectors; null where a long can't hold it.
+    """
+    def steps(c):
+        return F.try_add(F.floor(c.cast("double") * 64), F.lit(1_000_000))
+
+    rows = (_table(spark, base, "embeddings").where(whitening.usable(F.col("embedding").cast("array<double>")))
+            .select("vec_id", F.transform("embedding", steps).alias("steps")))
+    fitted = whitening.fit_whitening(rows, "steps", 16)
+    if fitted is None:
+        return rows.select("vec_id", F.lit(1).alias("component"), *[F.lit(0).cast("long").alias(c) for c in ("n", "deviation")],
+                           *[F.lit(0.0).alias(c) for c in ("whitened", "explained", "identity_error")]).limit(0)
+
+    def square(x, centre):
+        apart = F.try_subtract(F.try_multiply(x - centre["near"], F.lit(fitted.count)), centre["sum"])
+        return F.try_multiply(apart, apart)
+
+    centre = F.array(*[F.struct(F.lit(int(near)).cast("long").alias("near"), F.lit(int(total)).cast("long").alias("sum"))
+                       for near, total in zip(fitted.centre, fitted.offsets)])
+    deviation = F.aggregate(F.zip_with("steps", centre, square), F.lit(0).cast("long"), F.try_add)
+    shares = F.array(*[F.lit(float(share)) for share in fitted.explained])
+    return (fitted.transform(rows, "steps").where("whitened is not null")
+            .select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation",
+                    "whitened", shares[F.col("at")].alias("explained"), F.lit(fitted.identity_error).alias("identity_error")))
+
+
+def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document, learned without a quarter of the ids."""
+    docs = _table(spark, base, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = language_id.fit_languages(docs.where(~held_out), "doc_id", "text", "lang")
+    return model.predict(docs.select("doc_id", "text", held_out.alias("held_out")), "text").select(
+        "doc_id", "held_out", "lang_pred", "score")
