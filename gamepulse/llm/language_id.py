@@ -213,9 +213,13 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                            F.col(lang_col).cast("string").alias("lang")).where("lang is not null")
     held, total = _document_frequencies(labelled.select(letters_only("text")))
     rarity = np.log((1 + total) / (1 + held)) + 1
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("size") / (1.1 * rows_per_language)
-    sample = stage(labelled.join(sizes, "lang").where(place < 1)
+    # the languages are few, as each has a row of weights; joining their sizes would move all texts
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not total:
+        return LanguageModel([], np.zeros((0, BUCKETS + 1)))
+    size = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("lang")]
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * size / (1.1 * rows_per_language)
+    sample = stage(labelled.where(place < 1)
                    .select("id", "lang", letters_only("text").alias("text"),
                            (F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(11)) > 0).alias("trains")).where("text != ''"), "languages")
     training = sample.where("trains")

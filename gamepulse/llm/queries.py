@@ -112,8 +112,9 @@ def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
                        for near, total in zip(fitted.centre, fitted.offsets)])
     deviation = F.aggregate(F.zip_with("steps", centre, square), F.lit(0).cast("long"), F.try_add)
     shares = F.array(*[F.lit(float(share)) for share in fitted.explained])
-    return (fitted.transform(rows, "steps").where("whitened is not null")
-            .select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    # a vector that is not whitened has no components to list
+    return (fitted.transform(rows, "steps").select("vec_id", deviation.alias("deviation"), "whitened")
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation",
                     "whitened", shares[F.col("at")].alias("explained"), F.lit(fitted.identity_error).alias("identity_error")))
 
