@@ -25,20 +25,26 @@ def with_week(df: DataFrame, ts: str = "record_ts") -> DataFrame:
             .withColumn("week_end", F.timestamp_micros((F.col("week_idx") + 1) * F.lit(US_PER_WEEK))))
 
 
-def mark_late(known: DataFrame) -> DataFrame:
+def first_offsets(known: DataFrame) -> DataFrame:
+    """The smallest offset of each week in each log partition."""
+    return with_week(known).groupBy("kafka_partition", "week_idx").agg(F.min("kafka_offset").alias("first_offset"))
+
+
+def mark_late(known: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Adds ``is_late``: some row at a lower offset of the same log partition already reached
     (or passed) the end of this row's week, so the week had closed when this row arrived.
 
     Equivalent form that needs no per-partition sort: a row of week w is late exactly
     when its offset exceeds the smallest offset of any row of a later week in its
     partition.  That cut-off table has one row per (partition, week), a size fixed by
-    the log's partition count and time span, not by its volume.
+    the log's partition count and time span, not by its volume.  ``firsts`` gives the
+    ``first_offsets`` of a log of which ``known`` is only a part.
     """
     df = with_week(known)
-    firsts = df.groupBy("kafka_partition", "week_idx").agg(F.min("kafka_offset").alias("_min_off"))
+    firsts = first_offsets(known) if firsts is None else firsts
     later = Window.partitionBy("kafka_partition").orderBy(F.col("week_idx").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    cutoffs = firsts.select("kafka_partition", "week_idx", F.min("_min_off").over(later).alias("_cutoff"))
+    cutoffs = firsts.select("kafka_partition", "week_idx", F.min("first_offset").over(later).alias("_cutoff"))
     marked = df.join(cutoffs, on=["kafka_partition", "week_idx"], how="left")
     return marked.withColumn("is_late", F.coalesce(F.col("kafka_offset") > F.col("_cutoff"), F.lit(False))) \
         .drop("_cutoff")

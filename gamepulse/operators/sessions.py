@@ -85,12 +85,21 @@ def pair_sessions(enriched: DataFrame, offline_states=OFFLINE_STATES,
     row; sessions never closed are not returned.  Adds ``title_type``, and with
     ``with_close_activity`` the closing row's activity (non-null when it switched title).
     """
+    return closed_sessions(mark_closings(enriched, offline_states, chunk_us), with_close_activity)
+
+
+def mark_closings(enriched: DataFrame, offline_states=OFFLINE_STATES, chunk_us: int | None = DEFAULT_CHUNK_US) -> DataFrame:
+    """``mark_changes`` with what a session takes from its closing row."""
     closer = F.struct(
         F.col("event_ts").alias("end_ts"), F.col("kafka_partition").alias("close_partition"),
         F.col("kafka_offset").alias("close_offset"), F.col("record_ts").alias("close_record_ts"),
         activity(F.col("state"), F.col("titleid"), offline_states).alias("close_activity"))
-    df = mark_changes(enriched, closer, offline_states, chunk_us)
-    opened = df.where(F.col("is_change") & F.col("activity").isNotNull() & F.col("closing").isNotNull())
+    return mark_changes(enriched, closer, offline_states, chunk_us)
+
+
+def closed_sessions(marked: DataFrame, with_close_activity: bool = False) -> DataFrame:
+    """The sessions that have both ends in the rows of ``mark_closings``."""
+    opened = marked.where(F.col("is_change") & F.col("activity").isNotNull() & F.col("closing").isNotNull())
     return opened.select(
         "key",
         F.col("event_ts").alias("start_ts"),

@@ -3,6 +3,8 @@ the needed stages to completion with checkpoints, and returns the published tabl
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from gamepulse.streaming import pipeline, stages
 
 
 def _run(spark: SparkSession, base: str, stage_names, purpose: str, interrupt_at: int | None = None,
-         isolate_unknown: bool = False):
-    layout = pipeline.prepare(spark, purpose)
+         isolate_unknown: bool = False, publish: bool = False):
+    layout = pipeline.prepare(spark, purpose, publish)
     friend_list = pipeline.FriendList(spark, base, layout)
     pipeline.run(spark, base, layout, friend_list, stage_names, interrupt_at=interrupt_at,
                  isolate_unknown=isolate_unknown)
@@ -43,12 +45,32 @@ def stream_sessions_isolated(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_games_played(spark: SparkSession, base: str) -> DataFrame:
     layout = _run(spark, base, ["enriched", "split", "games_played"], "stream-games")
-    return stages.latest_game_counts(spark, layout)
+    return stages.read_output(spark, layout, "game_counts")
+
+
+def stream_game_library(spark: SparkSession, base: str) -> DataFrame:
+    """Every title that each key has played, kept up to date from the stream."""
+    layout = _run(spark, base, ["enriched", "split", "games_played"], "stream-library")
+    return stages.game_libraries(spark, layout)
+
+
+def publish_all_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Runs all streaming jobs and returns what they published: every message of appended datasets, and the
+    last one of each key where messages are updates (of each gamertag and week for weekly scores)."""
+    layout = _run(spark, base, [*pipeline.PRESENCE_STAGES, *pipeline.ACHIEVEMENT_STAGES, "publishing"], "stream-topics", publish=True)
+
+    def messages(topic: str) -> DataFrame:
+        return spark.read.parquet(f"{layout.topics}/{topic}").withColumn("topic", F.lit(topic))
+
+    events = [messages(t) for t in ("enriched", "game_presence", "media_presence", "app_presence", "sessions", "known_achievements")]
+    updates = [messages(t).groupBy("topic", "message_key", "record_ts").agg(F.max_by("value", "batch_id").alias("value"))
+               for t in ("game_counts", "weekly_scores", "longest_sessions")]
+    return reduce(DataFrame.unionByName, [m.select("topic", "message_key", "value") for m in events + updates])
 
 
 def stream_longest_sessions(spark: SparkSession, base: str) -> DataFrame:
     layout = _run(spark, base, ["enriched", "sessions", "longest"], "stream-longest")
-    return stages.latest_longest(spark, layout)
+    return stages.read_output(spark, layout, "longest_sessions")
 
 
 def stream_known_achievements(spark: SparkSession, base: str) -> DataFrame:
@@ -57,9 +79,9 @@ def stream_known_achievements(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_weekly_gamerscore(spark: SparkSession, base: str) -> DataFrame:
-    """Weekly totals as the stream publishes them; late-row handling depends on micro-batch boundaries."""
+    """Weekly totals kept up to date from the stream, without rows that arrived after their week closed."""
     layout = _run(spark, base, ["known", "weekly"], "stream-weekly")
-    return stages.latest_weekly(spark, layout)
+    return stages.read_output(spark, layout, "weekly_scores")
 
 
 def stream_quarantine_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -70,7 +92,7 @@ def stream_quarantine_counts(spark: SparkSession, base: str) -> DataFrame:
 def live_players_by_title(spark: SparkSession, base: str) -> DataFrame:
     """Per title, keys whose session is still open after the stream has consumed all presence."""
     layout = _run(spark, base, ["enriched", "sessions"], "stream-live")
-    open_now = stages.latest_open_sessions(spark, layout)
+    open_now = stages.open_sessions(spark, layout)
     return open_now.groupBy("titleid").agg(F.count(F.lit(1)).alias("live_keys"))
 
 

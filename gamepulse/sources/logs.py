@@ -55,11 +55,16 @@ def read_friend_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_log(spark: SparkSession, path: str) -> DataFrame:
-    """The same log as a stream over a folder of Parquet files; a micro-batch takes all files that are new.
+    """The same log as a stream, from ``kafka://servers/topic`` or a folder of Parquet files.
+
+    A micro-batch takes all files that are new.
 
     A producer that adds each partition's messages in offset order, any number of files at a time between
     micro-batches, therefore has them delivered in that order.
     """
+    if path.startswith("kafka://"):
+        servers, _, topic = path.removeprefix("kafka://").rpartition("/")
+        return stream_kafka_log(spark, servers, topic)
     return spark.readStream.schema(LOG_SCHEMA).parquet(path)
 
 

@@ -1,37 +1,41 @@
-"""Writing events and tables: batch writes, append-only streams and upserted (changelog) tables."""
+"""Publishing messages to topics, and writing events and tables.
+
+A topic is a folder of (message_key, value, record_ts) rows, or one of Kafka when its root is ``kafka://servers``,
+which needs the spark-sql-kafka connector.  Folders get each message exactly once; after a failure Kafka may get
+the messages of the last micro-batch twice.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+KAFKA = "kafka://"
+
+
+def _messages(df: DataFrame) -> DataFrame:
+    time = F.col("record_ts") if "record_ts" in df.columns else F.lit(None)
+    return df.select(F.col("message_key").cast("string"), F.col("value").cast("binary").alias("value"), time.cast("timestamp").alias("record_ts"))
+
+
+def _kafka(df: DataFrame) -> DataFrame:
+    return df.select(F.col("message_key").alias("key"), "value")
+
+
+def publish_batch(df: DataFrame, root: str, topic: str, batch_id: int) -> None:
+    """Adds the messages of one micro-batch to a topic; in a folder they replace those of an earlier attempt."""
+    if root.startswith(KAFKA):
+        (_kafka(_messages(df)).write.format("kafka").option("kafka.bootstrap.servers", root.removeprefix(KAFKA))
+         .option("topic", topic).save())
+    else:
+        _messages(df).write.mode("overwrite").parquet(f"{root}/{topic}/batch_id={batch_id}")
 
 
-def write_events(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append",
-                 partition_by: list[str] | None = None, options: dict | None = None):
-    """Writes a batch DataFrame, or starts an append-only stream into ``path`` when ``df`` is streaming.
-
-    Streams need ``checkpointLocation`` in ``options``; the file sink's metadata log
-    makes the output exactly-once across restarts.
-    """
-    options = dict(options or {})
-    if df.isStreaming:
-        writer = df.writeStream.format(fmt).option("path", path).outputMode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        for k, v in options.items():
-            writer = writer.option(k, v)
-        return writer.start()
-    writer = df.write.format(fmt).mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    return writer.save(path)
-
-
-def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str | None = None):
-    """Publishes (message_key, value) rows to a Kafka topic; needs the spark-sql-kafka connector."""
-    out = df.selectExpr("CAST(message_key AS STRING) AS key", "value")
-    if df.isStreaming:
-        return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-                .option("topic", topic).option("checkpointLocation", checkpoint).start())
-    return out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
+def publish_stream(df: DataFrame, root: str, topic: str, checkpoint: str, trigger: dict):
+    """Starts a stream that adds its messages to a topic."""
+    if root.startswith(KAFKA):
+        writer = (_kafka(_messages(df)).writeStream.format("kafka").option("kafka.bootstrap.servers", root.removeprefix(KAFKA))
+                  .option("topic", topic))
+    else:
+        writer = _messages(df).writeStream.format("parquet").option("path", f"{root}/{topic}")
+    return writer.option("checkpointLocation", checkpoint).outputMode("append").queryName(f"topic-{topic}").trigger(**trigger).start()

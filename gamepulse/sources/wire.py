@@ -61,3 +61,10 @@ def encode_game_counts(counts: DataFrame) -> DataFrame:
 def encode_weekly_scores(weekly: DataFrame) -> DataFrame:
     value = F.to_json(F.struct(F.col("gamertag").alias("gamer"), F.col("score")), _COMPACT)
     return weekly.select(F.col("gamertag").alias("message_key"), "week_start", value.alias("value"))
+
+
+def encode_achievements(known: DataFrame) -> DataFrame:
+    """Achievements as they were received, less the fields that are unknown; the key is that of the message."""
+    fields = ["date", "gamertag", "gamername", "name", "description", "icon", "contentname", "contentimage", "platform",
+              "gamerscore", "rarityscore", "raritycategory"]
+    return known.select(F.col("record_key").alias("message_key"), F.to_json(F.struct(*fields), _COMPACT).alias("value"))

@@ -30,10 +30,10 @@ SLICE_ROWS = 500_000
 LEAST_SLICES = 3
 
 
-def prepare(spark: SparkSession, purpose: str = "stream") -> stages.Layout:
-    """A fresh shared folder for the inputs, outputs and checkpoints of one run."""
+def prepare(spark: SparkSession, purpose: str = "stream", publish: bool = False) -> stages.Layout:
+    """A fresh shared folder for the inputs, outputs and checkpoints of one run, and with ``publish`` its topics."""
     root = shared_dir(spark, purpose)
-    return stages.Layout(root, f"{root}/in/presence", f"{root}/in/achievements")
+    return stages.Layout(root, f"{root}/in/presence", f"{root}/in/achievements", f"{root}/topics" if publish else None)
 
 
 class FriendList:
@@ -63,6 +63,8 @@ def _start(spark: SparkSession, layout: stages.Layout, stage: str, friend_list:
         return stages.start_known(spark, layout, friend_list.tags, trigger)
     if stage == "weekly":
         return stages.start_weekly(spark, layout, trigger)
+    if stage == "publishing":
+        return stages.start_publishing(spark, layout, trigger)
     if stage == "quarantine_counts":
         return stages.start_quarantine_counts(spark, layout, trigger)
     raise ValueError(stage)
@@ -121,8 +123,8 @@ def dataset_counts(spark: SparkSession, layout: stages.Layout) -> DataFrame:
         "media_presence": stages.read_output(spark, layout, "media_presence").count(),
         "app_presence": stages.read_output(spark, layout, "app_presence").count(),
         "sessions": stages.read_output(spark, layout, "sessions").count(),
-        "game_counts": stages.latest_game_counts(spark, layout).count(),
+        "game_counts": stages.read_output(spark, layout, "game_counts").count(),
         "known_achievements": stages.read_output(spark, layout, "known_achievements").count(),
-        "longest_sessions": stages.latest_longest(spark, layout).count(),
+        "longest_sessions": stages.read_output(spark, layout, "longest_sessions").count(),
     }
     return spark.createDataFrame(sorted(sizes.items()), "dataset string, rows long")

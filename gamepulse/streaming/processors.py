@@ -1,10 +1,9 @@
-"""Stateful processors for the two order-dependent jobs: the stale test and session pairing.
+"""Stateful processors for what reaches the streams first: the stale test and the test for redelivery.
 
 Both run under ``transformWithStateInPandas``: Spark shuffles rows by key, keeps
 each key's state in the checkpointed (RocksDB) state store, and hands the
 processor all of a key's rows of one micro-batch as pandas frames.  The
-processor sorts them into arrival order and works on whole columns; only the
-few rows where a key changes activity are walked one by one.
+processor sorts them into arrival order and works on whole columns.
 
 Instants travel as epoch microseconds (``*_us`` columns) so no time zone is involved.
 """
@@ -18,10 +17,7 @@ import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from gamepulse.functions.titles import OFFLINE_STATES
-
 ARRIVAL = ["record_us", "kafka_partition", "kafka_offset"]
-PART_ROWS = 10_000
 
 
 def _gather(rows: Iterator[pd.DataFrame], key, names) -> pd.DataFrame:
@@ -84,101 +80,6 @@ class SequenceFilter(StatefulProcessor):
         pass
 
 
-PAIRING_INPUT = ["kafka_partition", "kafka_offset", "record_us", "event_us", "key", "gamertag", "real_name",
-                 "profile_pic_url", "state", "titleid", "titlename"]
-_OPEN_FIELDS = [StructField("start_us", LongType()), StructField("gamertag", StringType()),
-                StructField("real_name", StringType()), StructField("profile_pic_url", StringType()),
-                StructField("state", StringType()), StructField("titleid", StringType()),
-                StructField("titlename", StringType()), StructField("open_partition", IntegerType()),
-                StructField("open_offset", LongType())]
-PAIRING_OUTPUT = StructType([
-    StructField("kind", StringType()), StructField("key", StringType()),
-    *_OPEN_FIELDS,
-    StructField("end_us", LongType()), StructField("duration_s", LongType()),
-    StructField("close_partition", IntegerType()), StructField("close_offset", LongType()),
-    StructField("close_record_us", LongType()),
-])
-_OUT_COLUMNS = [f.name for f in PAIRING_OUTPUT.fields]
-
-
-class SessionPairer(StatefulProcessor):
-    """Per key: pairs start, switch and stop events into closed sessions, holding one open session.
-
-    Works through the key's rows in parts of PART_ROWS, each beginning where the one before ended.
-    Emits a 'closed' row per session closed in this micro-batch and one 'open' row
-    describing the key's open session afterwards (null fields when none).  State
-    never expires: an open session waits for its closing event however long it takes.
-    """
-
-    def __init__(self, offline_states=OFFLINE_STATES):
-        self.offline_states = tuple(offline_states)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", StructType([
-            StructField("activity", StringType()), StructField("record_us", LongType()),
-            StructField("kafka_partition", IntegerType()), StructField("kafka_offset", LongType())]))
-        self.open = handle.getValueState("open", StructType(_OPEN_FIELDS))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        df = _gather(rows, key, ["key"]).sort_values(ARRIVAL, kind="mergesort")
-        if self.last.exists():
-            # every event counts: a key's messages may come from several log partitions, whose clocks differ
-            prev = self.last.get()[0]
-        else:
-            prev = None
-        if df.empty:
-            return
-        current = self.open.get() if self.open.exists() else None
-        for at in range(0, len(df), PART_ROWS):
-            closed, prev, current = self._pair(key, df.iloc[at:at + PART_ROWS], prev, current)
-            if closed:
-                yield self._rows(closed)
-        tail = df.iloc[-1]
-        self.last.update((prev, int(tail["record_us"]), int(tail["kafka_partition"]), int(tail["kafka_offset"])))
-        if current is None:
-            self.open.clear()
-            state_row = ["open", key[0]] + [None] * (len(_OUT_COLUMNS) - 2)
-        else:
-            self.open.update(current)
-            state_row = ["open", key[0], *current] + [None] * (len(_OUT_COLUMNS) - 2 - len(current))
-        yield self._rows([state_row])
-
-    def _pair(self, key, df: pd.DataFrame, prev, current) -> tuple[list, str | None, tuple | None]:
-        """Sessions closed by the sorted rows ``df``, then the last activity and the open session after them."""
-        offline = df["state"].isin(self.offline_states).to_numpy()
-        act = np.where(offline, None, df["titleid"].fillna("").to_numpy(dtype=object))
-        prevs = np.empty(len(act), dtype=object)
-        prevs[0] = prev
-        prevs[1:] = act[:-1]
-        change = np.array([a != b for a, b in zip(act, prevs)], dtype=bool)
-        closed = []
-        for i in np.flatnonzero(change):
-            row = df.iloc[i]
-            if current is not None:
-                start_us = int(current[0])
-                end_us = int(row["event_us"])
-                closed.append(["closed", key[0], *current, end_us, (end_us - start_us) // 1_000_000,
-                               int(row["kafka_partition"]), int(row["kafka_offset"]), int(row["record_us"])])
-                current = None
-            if act[i] is not None:
-                current = (int(row["event_us"]), row["gamertag"], row["real_name"], row["profile_pic_url"],
-                           row["state"], act[i], row["titlename"], int(row["kafka_partition"]),
-                           int(row["kafka_offset"]))
-        return closed, act[-1], current
-
-    @staticmethod
-    def _rows(rows: list) -> pd.DataFrame:
-        out = pd.DataFrame(rows, columns=_OUT_COLUMNS)
-        for c in ("start_us", "end_us", "duration_s", "open_offset", "close_offset", "close_record_us"):
-            out[c] = pd.array(out[c], dtype="Int64")
-        for c in ("open_partition", "close_partition"):
-            out[c] = pd.array(out[c], dtype="Int32")
-        return out
-
-    def close(self) -> None:
-        pass
-
-
 class OffsetDedupe(StatefulProcessor):
     """Per (log partition, offset range): passes each offset once, dropping redeliveries.
 

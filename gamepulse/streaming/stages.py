@@ -2,20 +2,22 @@
 
 Stages connect through their output folders, as the jobs connect through topics:
 
-  presence log  -> enriched (+ presence quarantine)
-  enriched      -> game / media / app presence        (three file sinks)
-  enriched      -> sessions, implausible sessions, open-session state
-  game presence -> game counts (update-mode aggregate, published as a changelog)
-  sessions      -> longest sessions (update-mode aggregate, changelog)
+  presence log    -> enriched (+ presence quarantine)
+  enriched        -> game / media / app presence          (three file sinks)
+  enriched        -> sessions, implausible sessions, and the table of open sessions
+  game presence   -> the tables of game libraries and game counts
+  sessions        -> the table of longest sessions
   achievement log -> known achievements (+ achievement quarantine)
-  known achievements -> weekly scores (watermarked tumbling windows, changelog)
+  known           -> the table of weekly scores
   both quarantines -> quarantine counts
 
-Every query has its own checkpoint.  File sinks are exactly-once through their
-metadata log; ``foreachBatch`` sinks write each micro-batch to its own
-``batch_id=N`` folder in overwrite mode, so a batch replayed after a failure
-replaces its earlier attempt.  Changelog tables hold every published update;
-``latest`` views reduce them to the current value per key.
+Every query has its own checkpoint.  File sinks are exactly-once through their metadata log.  What grows
+by key is kept in tables that are updated in place (``tables``): each micro-batch is joined to the rows of
+its own keys and goes through the same operators as the batch jobs, so a key with most of the rows is
+spread over tasks there too.  Appended rows of such a stage go to a ``batch_id=N`` folder each, in overwrite
+mode, so a micro-batch that runs again replaces its earlier attempt.
+
+With ``Layout.topics`` set, every dataset is also published in wire form, changes of tables as they happen.
 """
 
 from __future__ import annotations
@@ -27,11 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamepulse.functions.timefns import micros
-from gamepulse.functions.titles import MAX_SESSION_SECONDS, title_type
-from gamepulse.operators import presence
-from gamepulse.sources import decode, logs
-from gamepulse.streaming.processors import PAIRING_INPUT, PAIRING_OUTPUT, SEQUENCE_INPUT, SEQUENCE_OUTPUT, \
-    OffsetDedupe, SequenceFilter, SessionPairer
+from gamepulse.functions.titles import OFFLINE_STATES
+from gamepulse.operators import games, presence, scores, sessions
+from gamepulse.session import scan_chunk_us
+from gamepulse.sources import decode, logs, sinks, wire
+from gamepulse.streaming.processors import SEQUENCE_INPUT, SEQUENCE_OUTPUT, OffsetDedupe, SequenceFilter
+from gamepulse.streaming.tables import BUCKETS, KeyedTable
 
 OFFSET_RANGE = 1 << 20
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,8 +59,8 @@ SESSION_SCHEMA = T.StructType([
 ])
 KNOWN_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
-    T.StructField("record_ts", T.TimestampType()), T.StructField("gamertag", T.StringType()),
-    T.StructField("gamerscore", T.IntegerType()),
+    T.StructField("record_ts", T.TimestampType()), T.StructField("record_key", T.StringType()),
+    T.StructField("gamertag", T.StringType()), T.StructField("gamerscore", T.IntegerType()),
     *[T.StructField(c, T.StringType()) for c in ("date", "gamername", "name", "description", "icon",
                                                    "contentname", "contentimage", "platform")],
     T.StructField("rarityscore", T.IntegerType()), T.StructField("raritycategory", T.StringType()),
@@ -69,13 +72,36 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
+_SESSION_DDL = ("key string, start_ts timestamp, end_ts timestamp, duration_s long, gamertag string, real_name string, "
+                "profile_pic_url string, state string, titleid string, titlename string, close_partition int, "
+                "close_offset long, close_record_ts timestamp")
+# Tables by name: columns, keys, and the columns whose rows lie together.
+TABLES = {
+    "open_sessions": ("key string, start_ts timestamp, titleid string, titlename string, state string, gamertag string, "
+                      "real_name string, profile_pic_url string, open_partition int, open_offset long, opened_ts timestamp",
+                      ["key"], []),
+    "game_titles": ("key string, titleid string, titlename string", ["key", "titleid"], ["key"]),
+    "game_players": ("key string, gamertag string, real_name string", ["key"], []),
+    "game_counts": ("key string, games_played long", ["key"], []),
+    "longest_sessions": (_SESSION_DDL, ["key"], []),
+    "first_offsets": ("kafka_partition int, week_idx long, first_offset long", ["kafka_partition", "week_idx"], []),
+    "weekly_scores": ("gamertag string, week_start timestamp, week_end timestamp, score long", ["gamertag", "week_start"], []),
+}
+
+
 @dataclass(frozen=True)
 class Layout:
-    """Where one deployment keeps its inputs, outputs and checkpoints."""
+    """Where one deployment keeps its inputs, outputs and checkpoints.
+
+    Inputs are folders of log files or ``kafka://servers/topic``.  ``topics``, if set, is where messages are
+    published: a folder, or ``kafka://servers``.  ``buckets`` is the number of parts of each table.
+    """
 
     root: str
     presence_input: str
     achievement_input: str
+    topics: str | None = None
+    buckets: int = BUCKETS
 
     def out(self, name: str) -> str:
         return f"{self.root}/out/{name}"
@@ -83,6 +109,10 @@ class Layout:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
+    def table(self, name: str) -> KeyedTable:
+        schema, keys, together = TABLES[name]
+        return KeyedTable(self.out(name), schema, keys, together, self.buckets)
+
 
 def _trigger(writer, trigger: dict):
     return writer.trigger(**trigger)
@@ -118,6 +148,11 @@ def _write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def _publish(layout: Layout, topic: str, messages: DataFrame, batch_id: int) -> None:
+    if layout.topics:
+        sinks.publish_batch(messages, layout.topics, topic, batch_id)
+
+
 # ---- presence ----------------------------------------------------------------------------------
 
 def start_enriched(spark: SparkSession, layout: Layout, profiles: DataFrame, trigger: dict,
@@ -159,71 +194,100 @@ def start_split(spark: SparkSession, layout: Layout, trigger: dict) -> list:
     return queries
 
 
+def continue_sessions(batch: DataFrame, open_now: DataFrame, chunk_us: int | None = sessions.DEFAULT_CHUNK_US
+                      ) -> tuple[DataFrame, DataFrame]:
+    """The sessions that a micro-batch of enriched presence closes, and what it changes in ``open_now``.
+
+    An open session takes part as the event that opened it, before all others, whatever the clock of its log
+    partition said.  The rows of one key are paired in time chunks side by side, as in the batch job.  A key
+    whose session is closed for good changes to a row without title.
+    """
+    first = F.timestamp_micros(F.lit(0))
+    reopened = open_now.where("titleid is not null").select(
+        F.col("open_partition").alias("kafka_partition"), F.col("open_offset").alias("kafka_offset"), first.alias("record_ts"),
+        F.col("start_ts").alias("event_ts"), "key", "gamertag", "real_name", "profile_pic_url", "state", "titleid", "titlename",
+        "opened_ts")
+    rows = batch.withColumn("opened_ts", F.col("record_ts")).select(*reopened.columns).unionByName(reopened)
+    marked = sessions.mark_closings(rows, OFFLINE_STATES, chunk_us).where("is_change and activity is not null").persist()
+    still_open = marked.where(F.col("closing").isNull())
+    changed = marked.where(F.col("closing").isNotNull() | (F.col("record_ts") != first)).select("key").distinct()
+    opened = still_open.select(
+        "key", F.col("event_ts").alias("start_ts"), F.col("activity").alias("titleid"), "titlename", "state", "gamertag", "real_name",
+        "profile_pic_url", F.col("kafka_partition").alias("open_partition"), F.col("kafka_offset").alias("open_offset"), "opened_ts")
+    return sessions.closed_sessions(marked), changed.join(opened, "key", "left")
+
+
 def start_sessions(spark: SparkSession, layout: Layout, trigger: dict) -> list:
-    """Enriched presence -> closed sessions (one open session per key held in state).
+    """Enriched presence -> plausible game sessions, implausible sessions, and each key's open session.
 
-    Each micro-batch writes plausible game sessions, the implausible side output
-    and the keys' open-session state.
+    A session without closing event stays open however long it takes.
     """
-    _use_state_store(spark)
-    rows = read_enriched_stream(spark, layout).select(
-        "kafka_partition", "kafka_offset", micros(F.col("record_ts")).alias("record_us"),
-        micros(F.col("event_ts")).alias("event_us"), "key", "gamertag", "real_name", "profile_pic_url", "state",
-        "titleid", "titlename")
-    paired = rows.select(*PAIRING_INPUT).groupBy("key").transformWithStateInPandas(
-        SessionPairer(), PAIRING_OUTPUT, "Append", "None")
+    table = layout.table("open_sessions")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if table.has(spark, batch_id):  # all else was written before
+            return table.settle(spark)
         batch = batch.persist()
-        closed = batch.where(F.col("kind") == "closed").select(
-            "key", _to_ts("start_us").alias("start_ts"), _to_ts("end_us").alias("end_ts"), "duration_s",
-            "gamertag", "real_name", "profile_pic_url", "state", "titleid", "titlename", "close_partition",
-            "close_offset", _to_ts("close_record_us").alias("close_record_ts"),
-            title_type(F.col("titleid")).alias("title_type"))
-        plausible = F.col("duration_s") < MAX_SESSION_SECONDS
-        _write_batch_folder(closed.where(plausible & (F.col("title_type") == "GAME")).drop("title_type"),
-                            layout.out("sessions"), batch_id)
-        _write_batch_folder(closed.where(~plausible), layout.out("implausible_sessions"), batch_id)
-        _write_batch_folder(batch.where(F.col("kind") == "open").select(
-            "key", _to_ts("start_us").alias("start_ts"), "titleid", "titlename", "state", "gamertag", "real_name",
-            "open_partition", "open_offset"), layout.out("open_state"), batch_id)
+        closed, changes = continue_sessions(batch, table.matching(batch), scan_chunk_us(spark))
+        published = sessions.plausible_game_sessions(closed)
+        _write_batch_folder(published, layout.out("sessions"), batch_id)
+        _write_batch_folder(sessions.implausible(closed), layout.out("implausible_sessions"), batch_id)
+        _publish(layout, "sessions", wire.encode_sessions(published), batch_id)
+        table.upsert(changes, batch_id)
         batch.unpersist()
 
-    return [_batch_sink(paired, layout, "sessions", trigger, write)]
+    return [_batch_sink(read_enriched_stream(spark, layout), layout, "sessions", trigger, write)]
 
 
-def start_games_played(spark: SparkSession, layout: Layout, trigger: dict) -> list:
-    """Game presence -> distinct-title count per key, kept in state and published on change."""
-    _use_state_store(spark)
-    game = spark.readStream.schema(SPLIT_SCHEMA).parquet(layout.out("game_presence"))
-    counts = game.groupBy("key").agg(
-        F.size(F.collect_set(F.coalesce(F.col("titleid"), F.lit("")))).cast("long").alias("games_played"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_folder(batch, layout.out("game_counts"), batch_id)
+def _differing(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` that ``old`` does not hold as they are."""
+    rest = [c for c in new.columns if c not in keys]
+    held = old.select(*keys, F.struct(*rest).alias("_held"))
+    return new.join(held, keys, "left").where(~F.struct(*[F.col(c) for c in rest]).eqNullSafe(F.col("_held"))).drop("_held")
 
-    return [_batch_sink(counts, layout, "game_counts", trigger, write, mode="update")]
 
+def start_games_played(spark: SparkSession, layout: Layout, trigger: dict) -> list:
+    """Game presence -> each key's library of titles and its number of titles.
 
-def _longest_rank() -> F.Column:
-    return F.struct(F.col("duration_s"), -micros(F.col("close_record_ts")), -F.col("close_partition"),
-                    -F.col("close_offset"))
+    Counts are taken from the library, so they are right after any stop.  Only changed counts are published.
+    """
+    titles, players, counts = layout.table("game_titles"), layout.table("game_players"), layout.table("game_counts")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        library = games.game_library(batch).persist()
+        found = library.select("key", "titleid", "titlename")
+        titles.upsert(found.join(titles.matching(found), ["key", "titleid"], "left_anti"), batch_id)
+        named = library.select("key", "gamertag", "real_name").distinct()
+        players.upsert(_differing(named, players.matching(named), ["key"]), batch_id)
+        counted = titles.matching(found).groupBy("key").agg(F.count(F.lit(1)).alias("games_played"))
+        changes = _differing(counted, counts.matching(counted), ["key"]).persist()
+        if not counts.has(batch.sparkSession, batch_id):
+            messages = changes.select(F.col("key").alias("message_key"), wire.int32_bytes(F.col("games_played")).alias("value"))
+            _publish(layout, "game_counts", messages, batch_id)
+        counts.upsert(changes, batch_id)
+        changes.unpersist()
+        library.unpersist()
 
-_SESSION_FIELDS = [f.name for f in SESSION_SCHEMA.fields if f.name not in ("key", "batch_id")]
+    game = spark.readStream.schema(SPLIT_SCHEMA).parquet(layout.out("game_presence"))
+    return [_batch_sink(game, layout, "game_counts", trigger, write)]
 
 
 def start_longest(spark: SparkSession, layout: Layout, trigger: dict) -> list:
-    """Sessions -> the longest session per key (first to close wins ties), kept in state."""
-    _use_state_store(spark)
-    sess = spark.readStream.schema(SESSION_SCHEMA).parquet(layout.out("sessions"))
-    best = sess.groupBy("key").agg(F.max_by(F.struct(*_SESSION_FIELDS), _longest_rank()).alias("s"))
+    """Sessions -> the longest session per key; the first to close wins ties."""
+    table = layout.table("longest_sessions")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_folder(batch.select("key", *[F.col(f"s.{c}").alias(c) for c in _SESSION_FIELDS]),
-                            layout.out("longest_sessions"), batch_id)
+        held = table.matching(batch)
+        best = sessions.longest_session(batch.select(*sessions.SESSION_COLUMNS).unionByName(held.select(*sessions.SESSION_COLUMNS)))
+        changes = _differing(best, held, ["key"]).persist()
+        if not table.has(batch.sparkSession, batch_id):
+            _publish(layout, "longest_sessions", wire.encode_longest(changes), batch_id)
+        table.upsert(changes, batch_id)
+        changes.unpersist()
 
-    return [_batch_sink(best, layout, "longest_sessions", trigger, write, mode="update")]
+    closed = spark.readStream.schema(SESSION_SCHEMA).parquet(layout.out("sessions"))
+    return [_batch_sink(closed, layout, "longest_sessions", trigger, write)]
 
 
 # ---- achievements ------------------------------------------------------------------------------
@@ -237,33 +301,41 @@ def start_known(spark: SparkSession, layout: Layout, listed_tags: DataFrame, tri
         raw = _dedupe_offsets(logs.stream_log(spark, layout.achievement_input))
         return decode.with_achievement_fields(raw)
 
-    good = fields().where(F.col("reason").isNull()).select(*decode.ACHIEVEMENT_COLUMNS)
+    good = fields().where(F.col("reason").isNull()).select("record_key", *decode.ACHIEVEMENT_COLUMNS)
     known = good.join(listed_tags.select("gamertag"), on="gamertag", how="left_semi").select(
-        *decode.ACHIEVEMENT_COLUMNS)
+        "record_key", *decode.ACHIEVEMENT_COLUMNS)
     bad = fields().where(F.col("reason").isNotNull()).select(*decode.QUARANTINE_COLUMNS)
     return [_file_sink(known, layout, "known_achievements", trigger),
             _file_sink(bad, layout, "achievement_quarantine", trigger)]
 
 
 def start_weekly(spark: SparkSession, layout: Layout, trigger: dict) -> list:
-    """Known achievements -> weekly totals per gamertag; a week closes once the stream's time passes its end.
+    """Known achievements -> weekly totals per gamertag; a week closes once its log partition has passed its end.
 
-    The watermark has no delay, so a row whose week already ended is dropped, as
-    in the batch job; but Spark advances it between micro-batches, so within one
-    batch a late row can still count.
+    Lateness goes by the first offset of each week in each log partition, which is kept from one micro-batch to
+    the next.  Each partition's messages must arrive in the order of their offsets.
     """
-    _use_state_store(spark)
-    known = spark.readStream.schema(KNOWN_SCHEMA).parquet(layout.out("known_achievements"))
-    weekly = (known.withWatermark("record_ts", "0 seconds")
-              .groupBy("gamertag", F.window("record_ts", "7 days"))
-              .agg(F.sum(F.col("gamerscore").cast("long")).alias("score"))
-              .select("gamertag", F.col("window.start").alias("week_start"), F.col("window.end").alias("week_end"),
-                      "score"))
+    firsts, totals = layout.table("first_offsets"), layout.table("weekly_scores")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_folder(batch, layout.out("weekly_scores"), batch_id)
+        spark = batch.sparkSession
+        if totals.has(spark, batch_id):
+            return totals.settle(spark)
+        batch = batch.persist()
+        new = scores.first_offsets(batch).unionByName(firsts.read(spark)).groupBy("kafka_partition", "week_idx").agg(
+            F.min("first_offset").alias("first_offset"))
+        firsts.upsert(_differing(new, firsts.read(spark), ["kafka_partition", "week_idx"]), batch_id)
+        counted = scores.weekly_totals(scores.mark_late(batch, firsts.read(spark)).where("not is_late"))
+        keys = ["gamertag", "week_start", "week_end"]
+        summed = counted.unionByName(totals.matching(counted)).groupBy(*keys).agg(F.sum("score").alias("score"))
+        changes = _differing(summed.join(counted.select(*keys), keys, "left_semi"), totals.matching(counted), keys).persist()
+        _publish(layout, "weekly_scores", wire.encode_weekly_scores(changes).withColumnRenamed("week_start", "record_ts"), batch_id)
+        totals.upsert(changes, batch_id)
+        changes.unpersist()
+        batch.unpersist()
 
-    return [_batch_sink(weekly, layout, "weekly_scores", trigger, write, mode="update")]
+    known = spark.readStream.schema(KNOWN_SCHEMA).parquet(layout.out("known_achievements"))
+    return [_batch_sink(known, layout, "weekly_scores", trigger, write)]
 
 
 def start_quarantine_counts(spark: SparkSession, layout: Layout, trigger: dict) -> list:
@@ -280,34 +352,33 @@ def start_quarantine_counts(spark: SparkSession, layout: Layout, trigger: dict)
     return [_batch_sink(counts, layout, "quarantine_counts", trigger, write, mode="complete")]
 
 
-# ---- reading the published tables ----------------------------------------------------------------
-
-def read_output(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    df = spark.read.parquet(layout.out(name))
-    return df.drop("batch_id") if "batch_id" in df.columns else df
+def start_publishing(spark: SparkSession, layout: Layout, trigger: dict) -> list:
+    """Each appended dataset but sessions -> its topic, one message per row in wire form."""
+    def rows(name: str, schema: T.StructType) -> DataFrame:
+        return spark.readStream.schema(schema).parquet(layout.out(name))
 
+    topics = {name: wire.encode_enriched(rows(name, SPLIT_SCHEMA)) for name in ("game_presence", "media_presence", "app_presence")}
+    topics |= {"enriched": wire.encode_enriched(read_enriched_stream(spark, layout)),
+               "known_achievements": wire.encode_achievements(rows("known_achievements", KNOWN_SCHEMA))}
+    return [sinks.publish_stream(messages, layout.topics, name, layout.checkpoint(f"topic-{name}"), trigger)
+            for name, messages in topics.items()]
 
-def latest_game_counts(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The counts table: counts never decrease, so the current value is the largest published."""
-    return read_output(spark, layout, "game_counts").groupBy("key").agg(F.max("games_played").alias("games_played"))
 
+# ---- reading the published tables ----------------------------------------------------------------
 
-def latest_longest(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The record table: the best record ever published per key."""
-    ch = read_output(spark, layout, "longest_sessions")
-    return ch.groupBy("key").agg(F.max_by(F.struct(*_SESSION_FIELDS), _longest_rank()).alias("s")).select(
-        "key", *[F.col(f"s.{c}").alias(c) for c in _SESSION_FIELDS])
+def read_output(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    """The current rows of a table, or all rows of an appended dataset."""
+    if name in TABLES:
+        return layout.table(name).read(spark)
+    df = spark.read.parquet(layout.out(name))
+    return df.drop("batch_id", "record_key") if name != "presence_quarantine" else df
 
 
-def latest_open_sessions(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The open-session table: each key's last published state, keys with no open session removed."""
-    ch = spark.read.parquet(layout.out("open_state"))
-    last = ch.groupBy("key").agg(F.max_by(F.struct(*[c for c in ch.columns if c not in ("key", "batch_id")]),
-                                          "batch_id").alias("s"))
-    return last.select("key", "s.*").where(F.col("titleid").isNotNull())
+def game_libraries(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Every title of each key with its first name, and the key's last profile."""
+    return read_output(spark, layout, "game_titles").join(read_output(spark, layout, "game_players"), "key")
 
 
-def latest_weekly(spark: SparkSession, layout: Layout) -> DataFrame:
-    ch = spark.read.parquet(layout.out("weekly_scores"))
-    return (ch.groupBy("gamertag", "week_start", "week_end")
-            .agg(F.max_by("score", "batch_id").alias("score")))
+def open_sessions(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The session that each key has open."""
+    return read_output(spark, layout, "open_sessions").where("titleid is not null").drop("opened_ts", "profile_pic_url")

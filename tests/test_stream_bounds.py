@@ -1,46 +1,61 @@
-"""Bounds on what one micro-batch and one step of a stateful processor hold."""
+"""Session pairing across micro-batches, and bounds on what one of them holds."""
 
-import pandas as pd
+import datetime as dt
 
-from gamepulse.streaming import pipeline, processors
+from pyspark.sql import functions as F
 
+from gamepulse.operators import sessions
+from gamepulse.streaming import pipeline, stages
+from gamepulse.streaming.tables import KeyedTable
 
-class Held:
-    """A value state in memory."""
+START = dt.datetime(2024, 5, 1)
 
-    value = None
 
-    def exists(self):
-        return self.value is not None
+def event(partition, offset, seconds, state, title="9", key="unknown"):
+    """Made-up enriched presence ``seconds`` after START."""
+    at = START + dt.timedelta(seconds=seconds)
+    return (partition, offset, at, at, key, "g", "r", "p", state, title, "t")
 
-    def get(self):
-        return self.value
 
-    def update(self, value):
-        self.value = value
+def batch_of(spark, events):
+    return spark.createDataFrame(events, stages.ENRICHED_SCHEMA)
 
-    def clear(self):
-        self.value = None
 
+def open_table(path):
+    schema, keys, _ = stages.TABLES["open_sessions"]
+    return KeyedTable(str(path), schema, keys, buckets=2)
 
-def paired(rows):
-    pairer = processors.SessionPairer()
-    pairer.last, pairer.open = Held(), Held()
-    return list(pairer.handleInputRows(("unknown",), iter([rows]), None))
 
+def test_event_of_a_slower_partition_closes_the_session(spark, tmp_path):
+    table = open_table(tmp_path / "open")
+    closed, changes = stages.continue_sessions(batch_of(spark, [event(1, 5, 2000, "Online")]), table.read(spark))
+    assert closed.count() == 0
+    table.upsert(changes, 0)
+    closed, changes = stages.continue_sessions(batch_of(spark, [event(2, 5, 1999, "Offline")]), table.read(spark))
+    assert [(r.close_partition, r.duration_s) for r in closed.collect()] == [(2, -1)]
+    table.upsert(changes, 1)
+    assert [r.titleid for r in table.read(spark).collect()] == [None]
 
-def test_long_keys_are_paired_in_parts(monkeypatch):
-    # made-up presence of one key that changes its title with every second event
-    n = 50
-    rows = pd.DataFrame({"kafka_partition": 0, "kafka_offset": range(n), "record_us": range(n), "event_us": range(n),
-                         "gamertag": "g", "real_name": "r", "profile_pic_url": "p", "state": "Online",
-                         "titleid": [str(i // 2) for i in range(n)], "titlename": "t"}).sample(frac=1, random_state=1)
-    whole = pd.concat(paired(rows), ignore_index=True)
-    monkeypatch.setattr(processors, "PART_ROWS", 7)
-    parts = paired(rows)
-    assert max(map(len, parts)) <= 7
-    assert len(whole) == n // 2
-    pd.testing.assert_frame_equal(pd.concat(parts, ignore_index=True), whole, check_dtype=False)
+
+def test_one_busy_key_is_paired_in_several_tasks(spark, tmp_path):
+    # one key that changes its title with every second event, delivered in three micro-batches
+    events = [event(i % 2, i, 600 * i, "Offline" if i % 11 == 0 else "Online", str(i // 2)) for i in range(120)]
+    whole = sessions.pair_sessions(batch_of(spark, events))
+    table, found = open_table(tmp_path / "open"), []
+    for n, at in enumerate((0, 50, 51)):
+        part = batch_of(spark, events[at:(50, 51, 120)[n]])
+        closed, changes = stages.continue_sessions(part, table.matching(part))
+        found += closed.collect()
+        table.upsert(changes, n)
+    assert sorted(found, key=str) == sorted(whole.collect(), key=str)
+    left = [r.asDict() for r in table.read(spark).where("titleid is not null").drop("opened_ts", "profile_pic_url").collect()]
+    assert left == [r.asDict() for r in sessions.open_sessions(batch_of(spark, events)).select(*left[0]).collect()]
+    # the rows of the key are dealt out by hour
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    marked = sessions.mark_closings(batch_of(spark, events)).select(F.spark_partition_id().alias("task"))
+    tasks = marked.distinct().count()
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert tasks > 3
 
 
 def test_slices_grow_in_number_and_not_in_size(spark, monkeypatch):

@@ -36,10 +36,16 @@ def test_streams_resume_to_batch_results(spark, data_dir):
     _same(stages.read_output(spark, layout, "sessions"), jobs.play_sessions_job(spark, base))
     implausible = jobs.implausible_sessions(spark, base)
     _same(stages.read_output(spark, layout, "implausible_sessions"), implausible)
-    _same(stages.latest_game_counts(spark, layout), jobs.games_played_job(spark, base))
-    _same(stages.latest_longest(spark, layout), jobs.longest_session_job(spark, base))
+    _same(stages.read_output(spark, layout, "game_counts"), jobs.games_played_job(spark, base))
+    _same(stages.read_output(spark, layout, "longest_sessions"), jobs.longest_session_job(spark, base))
     _same(stages.read_output(spark, layout, "known_achievements"), jobs.known_achievements_job(spark, base))
-    _same(stages.latest_open_sessions(spark, layout), jobs.open_sessions_at_end(spark, base))
+    _same(stages.game_libraries(spark, layout), jobs.game_library(spark, base))
+    _same(stages.read_output(spark, layout, "weekly_scores"), jobs.weekly_gamerscore_job(spark, base))
+    assert jobs.late_achievements(spark, base).count() > 0
+    for table, (_, keys, _) in stages.TABLES.items():
+        rows = stages.read_output(spark, layout, table)
+        assert rows.count() == rows.select(*keys).distinct().count() > 0
+    _same(stages.open_sessions(spark, layout), jobs.open_sessions_at_end(spark, base))
     batch_counts = (jobs.presence_quarantine(spark, base).select(F.lit("presence").alias("source"), "reason")
                     .unionByName(jobs.achievement_quarantine(spark, base).select(
                         F.lit("achievements").alias("source"), "reason"))
@@ -79,5 +85,5 @@ def test_stream_weekly_totals_equal_batch_without_late_rows(spark, tmp_path):
     layout = pipeline.prepare(spark, "test-weekly")
     friend_list = pipeline.FriendList(spark, base, layout)
     pipeline.run(spark, base, layout, friend_list, ["known", "weekly"], slices=4)
-    _same(stages.latest_weekly(spark, layout), jobs.weekly_gamerscore_job(spark, base))
+    _same(stages.read_output(spark, layout, "weekly_scores"), jobs.weekly_gamerscore_job(spark, base))
     assert jobs.late_achievements(spark, base).count() == 0

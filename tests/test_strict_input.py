@@ -8,7 +8,6 @@ from gamepulse.functions.timefns import utc_day
 from gamepulse.operators.graph import connected_components, pagerank
 from gamepulse.sources.decode import with_achievement_fields, with_presence_fields
 from gamepulse.sources.friends import load_friend_list
-from gamepulse.streaming.processors import SessionPairer
 
 LOG = "kafka_partition int, kafka_offset long, record_ts timestamp, record_key string, payload string"
 NOW = dt.datetime(2025, 2, 3)
@@ -57,36 +56,3 @@ def test_long_chain_is_one_component(spark):
     edges = spark.range(700).selectExpr("id as src", "id + 1 as dst")
     found = connected_components(spark.range(701), edges).select("component").distinct().collect()
     assert [r.component for r in found] == [0]
-
-
-class Held:
-    """State of one key, kept in memory."""
-
-    def __init__(self):
-        self.value = None
-
-    def exists(self):
-        return self.value is not None
-
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-    def clear(self):
-        self.value = None
-
-
-def test_event_of_a_slower_partition_closes_the_session():
-    pairer = SessionPairer()
-    pairer.last, pairer.open = Held(), Held()
-
-    def deliver(partition, record_us, state):
-        rows = pd.DataFrame([{
-            "kafka_partition": partition, "kafka_offset": 5, "record_us": record_us, "event_us": 1_000_000 * partition,
-            "state": state, "titleid": "9", "titlename": "t", "gamertag": None, "real_name": None, "profile_pic_url": None}])
-        return pd.concat(pairer.handleInputRows(("unknown",), iter([rows]), None))
-
-    assert deliver(1, 2_000, "Online").iloc[0, 0] == "open"
-    assert deliver(2, 1_999, "Offline").iloc[0, 0] == "closed"
