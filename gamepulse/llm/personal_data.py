@@ -3,8 +3,8 @@
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers.  Wide generators then
 propose spans that may overlap each other and that the patterns miss, such as numbers with other
 separators or disguised addresses.  Boosted trees score these by format and context, and a threshold
-for each kind, calibrated on held-out spans, selects the ones to add.  The trees learn from what the
-strict patterns accept and reject, and are turned into SQL expressions, so a text is read and
+for each kind, calibrated on held-out spans, selects the ones to add.  The trees learn from disguised
+forms of what the strict patterns accept and from what they reject, and are turned into SQL expressions, so a text is read and
 redacted in one pass without a shuffle.
 """
 
@@ -61,22 +61,51 @@ def _valid(kind: str, value: Column) -> Column:
             "phone": n.between(9, 15)}[kind]
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body reads it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _in_blocks(items: Column) -> Column:
+    """An array cut into about as many blocks as each of them has items."""
+    width = F.greatest(F.ceil(F.sqrt(F.size(items))), F.lit(1)).cast("int")
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), width)
+    return F.transform(firsts, lambda first: F.slice(items, first, width))
+
+
+def _running(values: Column, combine) -> Column:
+    """Running totals of an array of int under ``combine`` (a sum, a maximum).
+
+    Each step of a fold copies what it has found so far, so blocks are folded apart and then carried on.
+    """
+    def fold(block: Column) -> Column:
+        last = lambda found, x: F.coalesce(combine(F.try_element_at(found, F.lit(-1)), x), x)
+        return F.aggregate(block, F.array().cast("array<int>"), lambda found, x: F.array_append(found, last(found, x)))
+
+    def carried(blocks: Column) -> Column:
+        ends = fold(F.transform(blocks, lambda block: F.coalesce(F.try_element_at(block, F.lit(-1)), F.lit(0))))
+        return _let(ends, lambda ends: F.flatten(F.transform(blocks, lambda block, i: _let(
+            F.get(ends, i - 1), lambda before: F.transform(block, lambda x: F.coalesce(combine(x, before), x))))))
+
+    return _let(values, lambda values: _let(F.transform(_in_blocks(values), fold), carried))
+
+
 def _matches(text: Column, pattern: str, kind_no: Column | int, needs: str = "") -> Column:
     """All matches of ``pattern`` with their place in code points and the 30 signs before them."""
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0)
-    pairs = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPAN).alias("found"))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.coalesce(F.length(pair["value"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"),
+    def size(pair: Column) -> Column:
+        return F.length(pair["gap"]) + F.coalesce(F.length(pair["value"]), F.lit(0))
+
+    def span(pair: Column, end: Column) -> Column:
+        return F.struct((end - F.length(pair["value"])).alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"),
                         pair["value"].alias("value"), F.right(pair["gap"], F.lit(30)).alias("before"))
-        found = F.coalesce(state["found"], F.array().cast(SPAN))
-        return F.struct(end.alias("at"), F.when(pair["value"].isNull(), found)
-                        .otherwise(F.array_append(found, span)).cast(SPAN).alias("found"))
 
-    found = F.aggregate(pairs, start, step, lambda state: state["found"])
+    def spans(pairs: Column) -> Column:
+        placed = F.zip_with(pairs, _running(F.transform(pairs, size), lambda a, b: a + b), span)
+        return F.filter(placed, lambda s: s["value"].isNotNull()).cast(SPAN)
+
+    found = _let(F.arrays_zip(gaps.alias("gap"), values.alias("value")), spans)
     return F.when(F.contains(text, F.lit(needs)) & text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
 
 
@@ -117,8 +146,21 @@ def span_features(span: Column) -> list[Column]:
     return [F.coalesce(x.cast("double"), F.lit(0.0)) for x in found]
 
 
-def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``."""
+    def marked(items: Column, other: bool) -> Column:
+        return F.transform(items, lambda s: F.struct(s["start"].alias("start"), F.lit(other).alias("other"), s.alias("span")))
+
+    def chosen(both: Column) -> Column:
+        # in order of their starts, a span must begin after all others before it and end before the next other
+        ended = _running(F.transform(both, lambda s: F.when(s["other"], s["span"]["end"]).otherwise(0)), F.greatest)
+        begins = F.reverse(F.transform(both, lambda s: F.when(s["other"], -s["start"]).otherwise(-(1 << 31) + 1)))
+        free = F.zip_with(F.zip_with(both, ended, lambda s, end: F.struct(s.alias("s"), (end <= s["start"]).alias("free"))),
+                          F.reverse(_running(begins, F.greatest)),
+                          lambda s, begin: F.when(~s["s"]["other"] & s["free"] & (-begin >= s["s"]["span"]["end"]), s["s"]["span"]))
+        return F.filter(free, lambda s: s.isNotNull())
+
+    return F.when(F.size(others) == 0, spans).otherwise(_let(F.array_sort(F.concat(marked(spans, False), marked(others, True))), chosen))
 
 
 class SpanModel(NamedTuple):
@@ -155,27 +197,43 @@ class SpanModel(NamedTuple):
             least = F.lit(float("inf"))
             for kind, threshold in self.thresholds.items():
                 least = F.when(span["kind_no"] == kind, threshold).otherwise(least)
-            return ~_overlaps(span, strict) & (self.score(span_features(span)) >= least)
+            return self.score(span_features(span)) >= least
 
-        return F.array_sort(F.concat(strict, F.filter(proposed_spans(text), add)))
+        return F.array_sort(F.concat(strict, F.filter(_apart(proposed_spans(text), strict), add)))
+
+
+def _disguised(span: Column) -> Column:
+    """Spans that the wide generators find where a strict span is written in a form that the patterns miss."""
+    kind, value = span["kind_no"], span["value"]
+    mail = F.regexp_replace(F.regexp_replace(value, "@", " (at) "), r"\.", " (dot) ")
+    other = (F.when(kind == 0, mail).when(kind == 1, F.regexp_replace(value, r"\.", ". "))
+             .when(kind == 2, F.regexp_replace(value, r"[\x20-]", ".")).otherwise(F.regexp_replace(value, r"^\+", "00")))
+    found = F.filter(proposed_spans(F.concat(span["before"], other)), lambda s: s["end"] > F.length(span["before"]))
+    return F.when(other != value, found).otherwise(F.array().cast(SPAN))
 
 
 def fit_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = SAMPLE_DOCS) -> SpanModel:
     """Learns from the proposed spans of at most ``sample_docs`` texts, chosen by a hash of their id.
 
-    A span counts as personal data if it overlaps one that the strict patterns accept.  A third of
-    the texts calibrates: the threshold of a kind is the least score from which ``PRECISION`` of the
-    spans are personal data.  A kind with under ``MIN_ACCEPTED`` such spans gets none.
+    The examples of personal data are the spans that the strict patterns accept, rewritten in forms that they
+    miss; the others are proposed spans that overlap no accepted one.  A third of the texts calibrates: the
+    threshold of a kind is the least score from which ``PRECISION`` of the spans are personal data.  A kind
+    with under ``MIN_ACCEPTED`` such spans gets none.
     """
     ids = (docs.select(F.col(id_col).alias("_id")).where("_id is not null").distinct()
            .orderBy(F.xxhash64("_id"), "_id").limit(sample_docs))
     text = F.col("_text")
+
+    def labelled(spans: Column, label: int) -> Column:
+        return F.transform(spans, lambda s: F.struct(s.alias("span"), F.lit(label).alias("label")))
+
+    examples = F.concat(labelled(_apart(proposed_spans(text), F.col("_strict")), 0),
+                        labelled(F.flatten(F.transform("_strict", _disguised)), 1))
     rows = (docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
             .join(F.broadcast(ids), "_id").withColumn("_strict", strict_spans(text))
-            .select("_id", "_strict", F.explode(proposed_spans(text)).alias("span"))
-            .select((F.pmod(F.xxhash64(F.lit("part"), "_id"), F.lit(3)) == 0).alias("held"),
-                    F.col("span.kind_no").alias("kind"), _overlaps(F.col("span"), F.col("_strict")).cast("int").alias("label"),
-                    F.array(*span_features(F.col("span"))).alias("features")).repartition(4).cache())
+            .select((F.pmod(F.xxhash64(F.lit("part"), "_id"), F.lit(3)) == 0).alias("held"), F.explode(examples).alias("example"))
+            .select("held", F.col("example.span.kind_no").alias("kind"), F.col("example.label").alias("label"),
+                    F.array(*span_features(F.col("example.span"))).alias("features")).repartition(4).cache())
     if rows.where("not held").select("label").distinct().count() < 2:
         rows.unpersist()
         return SpanModel("", {})
@@ -212,16 +270,28 @@ def redact(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFra
     Overlapping spans become one, named for the first.  Other columns and a null text stay as they are.
     """
     spans, text = F.col("_found.spans"), F.col(text_col)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(state: Column, span: Column) -> Column:
-        label = F.concat(F.lit("["), F.element_at(F.array(*map(F.lit, KINDS)), span["kind_no"] + 1), F.lit("]"))
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < state["at"], state["out"])
-                        .otherwise(F.concat(state["out"], kept, label)).alias("out"))
+    def cut(span: Column, end: Column) -> Column:
+        return F.struct(span["start"].alias("start"), span["kind_no"].alias("kind_no"), end.alias("end"))
+
+    def replaced(block: Column, before: Column) -> Column:
+        """The text from ``before`` to the last span of a block, which is cut out first, as finding a place takes as long as it is far."""
+        piece = F.substring(text, before + 1, F.element_at(block, -1)["start"] - before)
+
+        def part(span: Column, i: Column, piece: Column) -> Column:
+            at = F.coalesce(F.get(block, i - 1)["end"], before)
+            label = F.concat(F.lit("["), F.element_at(F.array(*map(F.lit, KINDS)), span["kind_no"] + 1), F.lit("]"))
+            return F.when(span["start"] >= at, F.concat(F.substring(piece, at - before + 1, span["start"] - at), label)).otherwise("")
+
+        return _let(piece, lambda piece: F.array_join(F.transform(block, lambda span, i: part(span, i, piece)), ""))
+
+    def joined(blocks: Column) -> Column:
+        parts = F.transform(blocks, lambda block, i: replaced(block, F.coalesce(F.element_at(F.get(blocks, i - 1), -1)["end"], F.lit(0))))
+        rest = F.element_at(F.element_at(blocks, -1), -1)["end"]
+        return F.concat(F.array_join(parts, ""), F.substring(text, rest + 1, F.length(text)))
 
-    clean = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    ends = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    clean = _let(F.zip_with(spans, ends, cut), lambda cuts: _let(_in_blocks(cuts), joined))
     strict = F.col("_found.strict")
     found = docs.withColumn("_found", F.struct(strict_spans(F.coalesce(text, F.lit(""))).alias("strict")))
     found = found.withColumn("_found", F.struct(model.spans(F.coalesce(text, F.lit("")), strict).alias("spans")))

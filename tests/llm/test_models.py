@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,26 @@ def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.score for r in fit_toxicity(docs, labels).score(docs).collect()] == [0.0]
+
+
+def test_disguised_contact_data_is_found_and_numbers_are_left(spark, spans):
+    rng = random.Random(9)  # invented contact data in forms that the patterns miss, and invented order lines
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    hidden = [rng.choice([f"text ann{digits(2)} (at) mail (dot) example (dot) com", f"text and 001 ({digits(3)}) 555-{digits(4)} or"])
+              for _ in range(200)]
+    plain = [f"order {digits(9)} of 2024-{digits(2)}-{digits(2)}" for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(hidden + plain)), "doc_id long, text string")
+    found = {r.doc_id for r in find_personal_data(docs, spans).where(F.size("spans") > F.size("strict_spans")).collect()}
+    assert len(found & set(range(200))) >= 190  # recall
+    assert len(found - set(range(200))) <= 4  # precision
+
+
+def test_long_texts_with_many_spans(spark, spans):
+    # an invented server log of 1 MB
+    text = "".join(f"10.{i // 65536}.{i // 256 % 256}.{i % 256} GET /é\n" for i in range(60_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    found = find_personal_data(docs, spans).select(F.size("strict_spans").alias("n"), F.col("strict_spans")[59_999].alias("last")).first()
+    assert found.n == 60_000 and text[found.last.start:found.last.end] == "10.0.234.95"
+    assert redact(docs, spans).first().text == "[ip] GET /é\n" * 60_000
+    assert time.monotonic() - started < 60
