@@ -28,9 +28,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group that shares three quarters of its word shingles."""
-    groups = jaccard_join.join_similar(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares three quarters of its word shingles.
+
+    Documents are told apart by id and text, so those that share an id are judged one by one.
+    """
+    rows = docs.select(F.struct("*").alias("_doc"), F.xxhash64("doc_id", "text").alias("_id"), F.col("text").alias("_text"))
+    groups = jaccard_join.join_similar(rows, id_col="_id", text_col="_text")
+    return rows.join(groups.where("_id != component_id").select("_id"), "_id", "left_anti").select("_doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
