@@ -37,13 +37,15 @@ def with_json_object(df: DataFrame, text: str) -> DataFrame:
     or null for any other text.
 
     The parser ignores what follows the first value, so the text is wrapped in an array
-    with an end mark, which only parses to the mark when nothing else follows.  Of a
-    repeated field name the last value counts; the parser takes that from the session.
+    with an end mark, which only parses to the mark when nothing else follows.  The mark is
+    the text's own digest, as no text can hold that.  Of a repeated field name the last value
+    counts; the parser takes that from the session.
     """
+    mark = F.sha2(F.col(text), 256)
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"~end~"]')))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"'), mark, F.lit('"]')))
     starts = F.regexp_replace(F.col(text), _LEADING_SPACE, "").startswith("{")
-    whole = (F.expr("try_variant_get(_v, '$[1]', 'string') = '~end~'")
+    whole = ((F.expr("try_variant_get(_v, '$[1]', 'string')") == mark)
              & F.expr("variant_get(_v, '$[2]') is null") & starts)
     return df.withColumn("_v", wrapped).withColumn("_v", F.when(whole, F.col("_v")))
 

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pandas as pd
-
 from gamepulse.functions.timefns import utc_day
 from gamepulse.operators.graph import connected_components, pagerank
 from gamepulse.sources.decode import with_achievement_fields, with_presence_fields
@@ -20,7 +18,7 @@ def reasons(spark, add_fields, payloads):
 
 def test_only_whole_objects_are_messages(spark):
     good = '{"date":"2025-02-03T00:00:00Z","userid":"1"}'
-    bad = [good + " junk", good + good, good + "," + good, f"[{good}]", good + ',"~end~"', good[:-1], '"a"', "{}],[{}"]
+    bad = [good + " junk", good + good, good + "," + good, f"[{good}]", good + ',"~end~"', good + ',"~end~"] junk', good + "] junk", good[:-1], '"a"', "{}],[{}"]
     assert {r.reason for r in reasons(spark, with_presence_fields, bad)} == {"malformed_json"}
     fine = [good, f" \n{good}\t", good[:-1] + ',"x":1,"x":2}', good[:-1] + ',"userid":"2"}']
     rows = reasons(spark, with_presence_fields, fine)
