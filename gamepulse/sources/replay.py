@@ -26,13 +26,18 @@ def slices_by_time(log: DataFrame, count: int) -> list[DataFrame]:
 
 
 def slices_by_offset(log: DataFrame, count: int) -> list[DataFrame]:
-    """``log`` cut into ``count`` slices by how far a message lies through its partition's offsets, for logs
-    whose timestamps are set by producers and can go backwards."""
-    ends = log.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("_lo"), F.max("kafka_offset").alias("_hi"))
-    share = (F.col("kafka_offset") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + 1)
-    placed = log.join(ends, "kafka_partition", "left").withColumn(
-        "_slice", F.coalesce(F.floor(share * count), F.lit(0)))
-    return [placed.where(F.col("_slice") == i).select(*log.columns) for i in range(count)]
+    """``log`` cut into ``count`` slices of equal shares of each partition's offsets, for logs whose timestamps are
+    set by producers and can go backwards.  The cuts are plain comparisons too, one for each log partition."""
+    ends = log.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high")).collect()
+
+    def part(i: int) -> DataFrame:
+        inside = F.lit(False)
+        for r in ends:
+            first, last = (r.low + (r.high - r.low + 1) * k // count for k in (i, i + 1))
+            inside |= F.col("kafka_partition").eqNullSafe(r.kafka_partition) & (F.col("kafka_offset") >= first) & (F.col("kafka_offset") < last)
+        return log.where(inside)
+
+    return [part(i) for i in range(count)]
 
 
 def deliver(messages: DataFrame, folder: str) -> None:

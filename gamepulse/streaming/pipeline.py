@@ -25,8 +25,9 @@ CONTINUOUS = {"processingTime": "0 seconds"}
 PRESENCE_STAGES = ("enriched", "split", "sessions", "games_played", "longest")
 ACHIEVEMENT_STAGES = ("known", "weekly")
 
-# A micro-batch takes a whole slice, and one key can have most of its rows.
+# Messages of a micro-batch for each core of the cluster, unless the session setting says otherwise.
 SLICE_ROWS = 500_000
+SLICE_ROWS_CONF = "gamepulse.stream.rowsPerCore"
 LEAST_SLICES = 3
 
 
@@ -90,8 +91,10 @@ def run_stage(spark: SparkSession, layout: stages.Layout, stage: str, friend_lis
 
 
 def slice_count(*messages: DataFrame) -> int:
-    """Slices that keep each slice of each log to about SLICE_ROWS messages."""
-    return max(LEAST_SLICES, *(-(-log.count() // SLICE_ROWS) for log in messages))
+    """Slices of each log that give every core about SLICE_ROWS messages, so a larger cluster takes fewer steps."""
+    spark = messages[0].sparkSession
+    rows = int(spark.conf.get(SLICE_ROWS_CONF, str(SLICE_ROWS))) * spark.sparkContext.defaultParallelism
+    return max(LEAST_SLICES, *(-(-log.count() // rows) for log in messages))
 
 
 def run(spark: SparkSession, base: str, layout: stages.Layout, friend_list: FriendList, stage_names,

@@ -92,6 +92,18 @@ def test_end_to_end_run_resumes_in_its_folder(spark, data_dir, tmp_path, monkeyp
                 "presence_quarantine")
 
 
+def test_audit_accounts_for_every_row(spark, data_dir):
+    base = f"{data_dir}/odd"
+    found = {(r.stage, r.outcome): r.rows for r in end_to_end.audit_end_to_end(spark, base).collect()}
+    assert len(found) == 18
+    quality = reports.presence_quality_by_partition(spark, base).groupBy().sum("redelivered", "invalid", "stale", "incomplete", "enriched")
+    assert [found["presence", o] for o in ("redelivered", "invalid", "stale", "incomplete", "enriched")] == list(quality.first())
+    assert found["sessions", "published"] == jobs.play_sessions_job(spark, base).count()
+    assert found["sessions", "implausible"] == jobs.implausible_sessions(spark, base).count()
+    assert found["achievements", "invalid"] == jobs.achievement_quarantine(spark, base).count()
+    assert found["weekly", "late"] == jobs.late_achievements(spark, base).count()
+
+
 CHUNKED = [
     (jobs.enrich_presence_job, jobs_sql.ENRICHED_PRESENCE_SQL),
     (jobs.stale_presence, jobs_sql.STALE_PRESENCE_SQL),

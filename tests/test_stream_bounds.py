@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gamepulse.operators import sessions
+from gamepulse.sources import replay
 from gamepulse.streaming import pipeline, stages
 from gamepulse.streaming.tables import KeyedTable
 
@@ -59,6 +60,18 @@ def test_one_busy_key_is_paired_in_several_tasks(spark, tmp_path):
 
 
 def test_slices_grow_in_number_and_not_in_size(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
     monkeypatch.setattr(pipeline, "SLICE_ROWS", 100)
     assert pipeline.slice_count(spark.range(50)) == 3
-    assert pipeline.slice_count(spark.range(50), spark.range(1001)) == 11
+    assert pipeline.slice_count(spark.range(50), spark.range(1000 * cores + 1)) == 11
+    spark.conf.set(pipeline.SLICE_ROWS_CONF, "200")
+    assert pipeline.slice_count(spark.range(1000 * cores)) == 5
+    spark.conf.unset(pipeline.SLICE_ROWS_CONF)
+
+
+def test_slices_by_offset_hold_every_message_once_and_in_order(spark):
+    log = spark.createDataFrame([(p, o) for p in (0, 3, 7) for o in range(5, 5 + 9 * p + 1)] * 2, "kafka_partition int, kafka_offset long")
+    slices = [[tuple(r) for r in part.collect()] for part in replay.slices_by_offset(log, 4)]
+    assert sorted(sum(slices, [])) == sorted(tuple(r) for r in log.collect())
+    for early, late in zip(slices, slices[1:]):
+        assert all(a[1] < b[1] for a in early for b in late if a[0] == b[0])
