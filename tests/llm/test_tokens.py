@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from gamepulse.llm.chunk_bpe import decode_documents, encode_documents
-from gamepulse.llm.edit_counts import CountTree, recount_edited
+from gamepulse.llm.edit_counts import SEGMENTS, CountTree, count_trees, edit_trees, recount_edited
 from gamepulse.llm.packing import pack_documents, plan_sequences
 from gamepulse.llm.tokenizer import load_bpe, vocabulary_path
 
@@ -79,18 +79,44 @@ def test_plan_places_every_piece_and_wastes_little():
     assert plan_sequences({}, 1024) == []
 
 
-def test_counts_after_edits_equal_a_full_encoding():
+def some_edits(rng, text):
+    """Made-up edits of a text, and the text after them."""
+    edits, new, at = [], "", 0
+    for _ in range(rng.randint(0, 4)):
+        start = rng.randint(at, len(text))
+        end = rng.randint(start, min(len(text), start + rng.choice([0, 40, 900])))
+        edits.append((start, end, "".join(rng.choice(PARTS) for _ in range(rng.choice([0, 1, 200])))))
+        new, at = new + text[at:start] + edits[-1][2], end
+    return edits, new + text[at:]
+
+
+def test_counts_after_rounds_of_edits_equal_a_full_encoding():
     rng, bpe = random.Random(8), load_bpe(vocabulary_path())
-    for _ in range(150):
-        text = "".join(rng.choice(PARTS) for _ in range(rng.choice([0, 4, 300])))
-        tree, edits, new, at = CountTree(text, bpe), [], "", 0
-        for _ in range(rng.randint(0, 4)):
-            start = rng.randint(at, len(text))
-            end = rng.randint(start, min(len(text), start + 40))
-            edits.append((start, end, rng.choice(PARTS)))
-            new, at = new + text[at:start] + edits[-1][2], end
-        tree.edit(edits)
-        assert tree.sums[1] == len(bpe.encode(new + text[at:]))
+    for _ in range(100):
+        text = "".join(rng.choice([*PARTS, "漢字。漢字，x", "か！'s"]) for _ in range(rng.choice([0, 4, 300])))
+        tree = CountTree.of(text, bpe)
+        for _ in range(4):
+            edits, text = some_edits(rng, text)
+            tree.edit(edits)
+            assert "".join(tree.segments) == text
+            assert tree.sums[1] == sum(tree.counts) == len(bpe.encode(text))
+
+
+def test_kept_trees_take_further_rounds(spark):
+    rng, bpe = random.Random(3), load_bpe(vocabulary_path())
+    texts = {1: "some plain words " * 2000, 2: None, 3: "", 4: "漢字仮名。交文，" * 3000}
+    trees = count_trees(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), vocabulary_path())
+    for _ in range(2):
+        edits = {}
+        for i, text in texts.items():
+            edits[i], texts[i] = some_edits(rng, text or "")
+        changes = spark.createDataFrame(list(edits.items()), "doc_id long, edits array<struct<start:int,end:int,text:string>>")
+        rows = edit_trees(trees.join(changes, "doc_id"), vocabulary_path()).collect()
+        assert {r.doc_id: r.n_tokens for r in rows} == {i: len(bpe.encode(t)) for i, t in texts.items()}
+        trees = spark.createDataFrame([(r.doc_id, r.segments) for r in rows], f"doc_id long, segments {SEGMENTS.simpleString()}")
+    one = spark.createDataFrame([(4, [(9000, 9002, "新")])], "doc_id long, edits array<struct<start:int,end:int,text:string>>")
+    again = edit_trees(trees.join(one, "doc_id"), vocabulary_path()).first()
+    assert 0 < again.n_chars_encoded_again < 2000 < again.n_chars
 
 
 def test_edits_encode_little_again(spark):
