@@ -199,6 +199,15 @@ WEEKLY_LEAGUE_TABLE_SQL = BASE_CTES + """
 SELECT week_start, gamertag, score, rank() OVER (PARTITION BY week_start ORDER BY score DESC) AS position
 FROM weekly WHERE score IS NOT NULL"""
 
+# Weeks that every partition of the achievement log has passed with a known player's achievement.
+FINAL_LEAGUE_SQL = BASE_CTES + """,
+reached AS (SELECT min(last) AS ts FROM (
+  SELECT max(k.record_ts) AS last FROM (SELECT DISTINCT kafka_partition FROM achievement_log) p
+  LEFT JOIN known k USING (kafka_partition) GROUP BY kafka_partition)),
+all_reached AS (SELECT count(DISTINCT kafka_partition) = (SELECT count(DISTINCT kafka_partition) FROM known) AS ok FROM achievement_log)
+SELECT week_start, gamertag, score, rank() OVER (PARTITION BY week_start ORDER BY score DESC) AS position
+FROM weekly, reached, all_reached WHERE score IS NOT NULL AND ok AND reached.ts >= week_start + INTERVAL 7 DAY"""
+
 LEAGUE_POSITION_CHANGES_SQL = BASE_CTES + """,
 lt AS (SELECT week_start, gamertag, score, rank() OVER (PARTITION BY week_start ORDER BY score DESC) AS position
        FROM weekly WHERE score IS NOT NULL)

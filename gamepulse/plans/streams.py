@@ -84,6 +84,12 @@ def stream_weekly_gamerscore(spark: SparkSession, base: str) -> DataFrame:
     return stages.read_output(spark, layout, "weekly_scores")
 
 
+def stream_final_league(spark: SparkSession, base: str) -> DataFrame:
+    """The league table of each week that no late achievement can change any more."""
+    layout = _run(spark, base, ["known", "weekly"], "stream-league")
+    return stages.read_output(spark, layout, "final_league")
+
+
 def stream_quarantine_counts(spark: SparkSession, base: str) -> DataFrame:
     layout = _run(spark, base, ["enriched", "known", "quarantine_counts"], "stream-quarantine")
     return stages.read_output(spark, layout, "quarantine_counts")

@@ -63,7 +63,7 @@ def _start(spark: SparkSession, layout: stages.Layout, stage: str, friend_list:
     if stage == "known":
         return stages.start_known(spark, layout, friend_list.tags, trigger)
     if stage == "weekly":
-        return stages.start_weekly(spark, layout, trigger)
+        return stages.start_weekly(spark, layout, trigger, spark.read.parquet(layout.out("log_partitions")))
     if stage == "publishing":
         return stages.start_publishing(spark, layout, trigger)
     if stage == "quarantine_counts":
@@ -106,6 +106,8 @@ def run(spark: SparkSession, base: str, layout: stages.Layout, friend_list: Frie
     """
     presence = logs.read_presence_log(spark, base) if "enriched" in stage_names else None
     scores = logs.read_achievement_log(spark, base) if "known" in stage_names else None
+    if "weekly" in stage_names:
+        scores.select("kafka_partition").distinct().write.parquet(layout.out("log_partitions"))
     slices = slices or slice_count(*(log for log in (presence, scores) if log is not None))
     presence = replay.slices_by_time(presence, slices) if presence is not None else None
     scores = replay.slices_by_offset(scores, slices) if scores is not None else None

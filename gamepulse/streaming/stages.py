@@ -8,7 +8,7 @@ Stages connect through their output folders, as the jobs connect through topics:
   game presence   -> the tables of game libraries and game counts
   sessions        -> the table of longest sessions
   achievement log -> known achievements (+ achievement quarantine)
-  known           -> the table of weekly scores
+  known           -> the tables of weekly scores and of final league tables
   both quarantines -> quarantine counts
 
 Every query has its own checkpoint.  File sinks are exactly-once through their metadata log.  What grows
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from gamepulse.functions.timefns import micros
 from gamepulse.functions.titles import OFFLINE_STATES
-from gamepulse.operators import games, presence, scores, sessions
+from gamepulse.operators import games, presence, ranking, scores, sessions
 from gamepulse.session import scan_chunk_us
 from gamepulse.sources import decode, logs, sinks, wire
 from gamepulse.streaming.processors import SEQUENCE_INPUT, SEQUENCE_OUTPUT, OffsetDedupe, SequenceFilter
@@ -86,6 +86,7 @@ TABLES = {
     "longest_sessions": (_SESSION_DDL, ["key"], []),
     "first_offsets": ("kafka_partition int, week_idx long, first_offset long", ["kafka_partition", "week_idx"], []),
     "weekly_scores": ("gamertag string, week_start timestamp, week_end timestamp, score long", ["gamertag", "week_start"], []),
+    "final_league": ("week_start timestamp, gamertag string, score long, position long", ["week_start", "gamertag"], []),
 }
 
 
@@ -309,18 +310,32 @@ def start_known(spark: SparkSession, layout: Layout, listed_tags: DataFrame, tri
             _file_sink(bad, layout, "achievement_quarantine", trigger)]
 
 
-def start_weekly(spark: SparkSession, layout: Layout, trigger: dict) -> list:
-    """Known achievements -> weekly totals per gamertag; a week closes once its log partition has passed its end.
+def start_weekly(spark: SparkSession, layout: Layout, trigger: dict, partitions: DataFrame) -> list:
+    """Known achievements -> weekly totals per gamertag, and the league table of each week that is over.
 
-    Lateness goes by the first offset of each week in each log partition, which is kept from one micro-batch to
-    the next.  Each partition's messages must arrive in the order of their offsets.
+    A week closes for a log partition once that has passed its end.  This goes by the first offset of each week in
+    each partition, which is kept from one micro-batch to the next.  Each partition's messages must arrive in the
+    order of their offsets.  A week that is closed in all ``partitions`` (``kafka_partition``) of the log can't change
+    any more; its league table is then added once and whole.
     """
-    firsts, totals = layout.table("first_offsets"), layout.table("weekly_scores")
+    firsts, totals, league = (layout.table(name) for name in ("first_offsets", "weekly_scores", "final_league"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if totals.has(batch.sparkSession, batch_id):
+            totals.settle(batch.sparkSession)
+        else:
+            add(batch, batch_id)
+        spark = batch.sparkSession
+        reached = firsts.read(spark).groupBy("kafka_partition").agg(F.max("week_idx").alias("week"))
+        slowest = F.when(F.count("week") == F.count(F.lit(1)), F.min("week"))
+        over = partitions.join(reached, "kafka_partition", "left").agg(slowest.alias("week")).first().week
+        # no week is over (a null comparison) while a partition has no row yet
+        final = scores.with_week(totals.read(spark), "week_start").where(F.col("score").isNotNull() & (F.col("week_idx") < F.lit(over)))
+        fresh = final.join(league.read(spark).select("week_start").distinct(), "week_start", "left_anti")
+        league.upsert(ranking.competition_rank(fresh, "week_start", "score").select("week_start", "gamertag", "score", "position"), batch_id)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if totals.has(spark, batch_id):
-            return totals.settle(spark)
         batch = batch.persist()
         new = scores.first_offsets(batch).unionByName(firsts.read(spark)).groupBy("kafka_partition", "week_idx").agg(
             F.min("first_offset").alias("first_offset"))

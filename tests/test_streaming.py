@@ -4,10 +4,10 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from gamepulse.plans import jobs
+from gamepulse.plans import jobs, reports_sql
 from gamepulse.sources import decode
 from gamepulse.streaming import pipeline, stages
-from tests.compare import normalized
+from tests.compare import assert_same, normalized
 
 
 def _same(a, b):
@@ -87,3 +87,14 @@ def test_stream_weekly_totals_equal_batch_without_late_rows(spark, tmp_path):
     pipeline.run(spark, base, layout, friend_list, ["known", "weekly"], slices=4)
     _same(stages.read_output(spark, layout, "weekly_scores"), jobs.weekly_gamerscore_job(spark, base))
     assert jobs.late_achievements(spark, base).count() == 0
+
+
+def test_final_league_and_streamed_totals(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    layout = pipeline.prepare(spark, "test-league")
+    friend_list = pipeline.FriendList(spark, base, layout)
+    pipeline.run(spark, base, layout, friend_list, ["known", "weekly"], slices=5, interrupt_at=3)
+    league = stages.read_output(spark, layout, "final_league")
+    assert league.select("week_start").distinct().count() > 1
+    assert_same(league, base, reports_sql.FINAL_LEAGUE_SQL, "final league")
+    _same(stages.read_output(spark, layout, "weekly_scores"), jobs.weekly_gamerscore_job(spark, base))
