@@ -48,12 +48,13 @@ def game_library(game_presence: DataFrame) -> DataFrame:
 
 
 def first_sightings(game_presence: DataFrame) -> DataFrame:
-    """The arrival position of the first row of each (key, title), for adoption and changelogs."""
+    """The arrival position, time and title name of the first row of each (key, title)."""
     return (_title(game_presence).groupBy("key", "_title")
-            .agg(F.min(F.struct("record_ts", "kafka_partition", "kafka_offset", "event_ts")).alias("_f"))
+            .agg(F.min(F.struct("record_ts", "kafka_partition", "kafka_offset", "event_ts", "titlename")).alias("_f"))
             .select("key", F.col("_title").alias("titleid"),
                     F.col("_f.record_ts").alias("record_ts"), F.col("_f.kafka_partition").alias("kafka_partition"),
-                    F.col("_f.kafka_offset").alias("kafka_offset"), F.col("_f.event_ts").alias("event_ts")))
+                    F.col("_f.kafka_offset").alias("kafka_offset"), F.col("_f.event_ts").alias("event_ts"),
+                    F.col("_f.titlename").alias("titlename")))
 
 
 def games_played_history(game_presence: DataFrame, chunk_us: int | None = US_PER_HOUR) -> DataFrame:

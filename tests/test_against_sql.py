@@ -2,7 +2,7 @@
 
 import pytest
 
-from gamepulse.plans import end_to_end, jobs, jobs_sql, reports, reports_sql
+from gamepulse.plans import end_to_end, jobs, jobs_sql, players, players_sql, reports, reports_sql, titles, titles_sql
 from tests.compare import assert_same
 
 CASES = [
@@ -64,6 +64,14 @@ CASES = [
     (reports.weekly_league_table, reports_sql.WEEKLY_LEAGUE_TABLE_SQL),
     (reports.league_position_changes, reports_sql.LEAGUE_POSITION_CHANGES_SQL),
     (reports.unknown_achievement_tags, reports_sql.UNKNOWN_ACHIEVEMENT_TAGS_SQL),
+    (players.player_feed, players_sql.PLAYER_FEED_SQL),
+    (players.profile_history, players_sql.PROFILE_HISTORY_SQL),
+    (players.score_across_renames, players_sql.SCORE_ACROSS_RENAMES_SQL),
+    (players.last_seven_days_league, players_sql.LAST_SEVEN_DAYS_LEAGUE_SQL),
+    (titles.similar_titles, titles_sql.SIMILAR_TITLES_SQL),
+    (titles.title_cohort_retention, titles_sql.TITLE_COHORT_RETENTION_SQL),
+    (titles.hourly_play_load, titles_sql.HOURLY_PLAY_LOAD_SQL),
+    (titles.title_scorecard, titles_sql.TITLE_SCORECARD_SQL),
 ]
 
 
