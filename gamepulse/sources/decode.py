@@ -137,6 +137,32 @@ def with_achievement_fields(log: DataFrame) -> DataFrame:
     return _drop_work(out)
 
 
+def _repaired(log: DataFrame, fields, repairs: dict[str, Column]) -> DataFrame:
+    """The log with each payload that is a JSON object written anew from ``fields``, with ``repairs`` in place of some."""
+    parsed = _parsed(log, fields)
+    values = [repairs[f].alias(f) if f in repairs else F.col(f"_{f}").alias(f) for f in fields]
+    payload = F.when(F.col("_obj"), F.to_json(F.struct(*values))).otherwise(F.col("payload"))
+    return _drop_work(parsed.withColumn("payload", payload))
+
+
+def _or_record_key(name: str, lacking: Column) -> Column:
+    """The field as it is, or the message's record key if the field is ``lacking`` and the key says something."""
+    return F.when(lacking & (F.col("record_key") != ""), F.col("record_key").cast("variant")).otherwise(F.col(f"_{name}"))
+
+
+def repair_presence(log: DataFrame) -> DataFrame:
+    """Presence messages with a missing user id taken from the record key and a date without zone read as UTC."""
+    zoned = F.concat(_string("date"), F.lit("Z"))
+    date = F.when(zoned.rlike(ISO_INSTANT_Z), zoned.cast("variant")).otherwise(F.col("_date"))
+    user = _or_record_key("userid", _absent_or_null("userid") | F.coalesce(_string("userid") == "", F.lit(False)))
+    return _repaired(log, PRESENCE_FIELDS, {"date": date, "userid": user})
+
+
+def repair_achievements(log: DataFrame) -> DataFrame:
+    """Achievement messages with a missing gamertag taken from the record key."""
+    return _repaired(log, ACHIEVEMENT_FIELDS, {"gamertag": _or_record_key("gamertag", _absent_or_null("gamertag"))})
+
+
 def decode_presence(log: DataFrame) -> DataFrame:
     """Valid presence messages as typed rows (copies of a message are kept; see distinct_messages)."""
     return with_presence_fields(log).where(F.col("reason").isNull()).select(*PRESENCE_COLUMNS)

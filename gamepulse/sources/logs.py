@@ -38,8 +38,8 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_log(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Batch read of a message log table from the earliest offset."""
-    return spark.read.schema(LOG_SCHEMA).parquet(table_path(base, name))
+    """Batch read of a message log table, or of its archive by day, from the earliest offset."""
+    return spark.read.schema(LOG_SCHEMA).parquet(table_path(base, name)).select(*LOG_SCHEMA.names)
 
 
 def read_presence_log(spark: SparkSession, base: str) -> DataFrame:

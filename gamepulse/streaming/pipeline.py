@@ -33,7 +33,10 @@ LEAST_SLICES = 3
 
 def prepare(spark: SparkSession, purpose: str = "stream", publish: bool = False) -> stages.Layout:
     """A fresh shared folder for the inputs, outputs and checkpoints of one run, and with ``publish`` its topics."""
-    root = shared_dir(spark, purpose)
+    return layout_at(shared_dir(spark, purpose), publish)
+
+
+def layout_at(root: str, publish: bool = False) -> stages.Layout:
     return stages.Layout(root, f"{root}/in/presence", f"{root}/in/achievements", f"{root}/topics" if publish else None)
 
 
