@@ -268,6 +268,12 @@ GAME_COUNTS_HEX_SQL = BASE_CTES + (
 LIVE_PLAYERS_BY_TITLE_SQL = BASE_CTES + """
 SELECT coalesce(titleid, '') AS titleid, count(*) AS live_keys
 FROM paired WHERE activity IS NOT NULL AND close_offset IS NULL GROUP BY 1"""
+OVERDUE_SESSIONS_SQL = BASE_CTES + """
+SELECT kafka_partition AS open_partition, kafka_offset AS open_offset, key, record_ts AS opened_ts,
+  record_ts + INTERVAL 9 HOUR AS deadline_ts, activity AS titleid, titlename
+FROM paired
+WHERE activity IS NOT NULL AND record_ts + INTERVAL 9 HOUR <= (SELECT max(record_ts) FROM plog)
+  AND (close_record_ts IS NULL OR close_record_ts >= record_ts + INTERVAL 9 HOUR)"""
 QUARANTINE_COUNTS_SQL = BASE_CTES + """
 SELECT 'presence' AS source, reason, count(*) AS messages FROM pdec WHERE reason IS NOT NULL GROUP BY reason
 UNION ALL

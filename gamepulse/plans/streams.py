@@ -36,6 +36,12 @@ def stream_play_sessions(spark: SparkSession, base: str) -> DataFrame:
     return stages.read_output(spark, layout, "sessions")
 
 
+def stream_overdue_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions that were still open nine hours after they began, each reported once, as soon as the log was that far."""
+    layout = _run(spark, base, ["enriched", "sessions", "overdue"], "stream-overdue")
+    return stages.read_output(spark, layout, "overdue_sessions")
+
+
 def stream_sessions_isolated(spark: SparkSession, base: str) -> DataFrame:
     """Play sessions from the stream with each unlisted player keyed 'unknown:<userid>', so the
     session state of unlisted players is spread over many keys instead of one."""

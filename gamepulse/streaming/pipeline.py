@@ -59,6 +59,8 @@ def _start(spark: SparkSession, layout: stages.Layout, stage: str, friend_list:
         return stages.start_split(spark, layout, trigger)
     if stage == "sessions":
         return stages.start_sessions(spark, layout, trigger)
+    if stage == "overdue":
+        return stages.start_overdue(spark, layout, trigger)
     if stage == "games_played":
         return stages.start_games_played(spark, layout, trigger)
     if stage == "longest":
@@ -93,11 +95,11 @@ def run_stage(spark: SparkSession, layout: stages.Layout, stage: str, friend_lis
             raise q.exception()
 
 
-def slice_count(*messages: DataFrame) -> int:
+def slice_count(*messages: DataFrame, least: int = LEAST_SLICES) -> int:
     """Slices of each log that give every core about SLICE_ROWS messages, so a larger cluster takes fewer steps."""
     spark = messages[0].sparkSession
     rows = int(spark.conf.get(SLICE_ROWS_CONF, str(SLICE_ROWS))) * spark.sparkContext.defaultParallelism
-    return max(LEAST_SLICES, *(-(-log.count() // rows) for log in messages))
+    return max(least, *(-(-log.count() // rows) for log in messages))
 
 
 def run(spark: SparkSession, base: str, layout: stages.Layout, friend_list: FriendList, stage_names,

@@ -5,6 +5,7 @@ Stages connect through their output folders, as the jobs connect through topics:
   presence log    -> enriched (+ presence quarantine)
   enriched        -> game / media / app presence          (three file sinks)
   enriched        -> sessions, implausible sessions, and the table of open sessions
+  presence log and open sessions -> alerts for sessions that are open for too long
   game presence   -> the tables of game libraries and game counts
   sessions        -> the table of longest sessions
   achievement log -> known achievements (+ achievement quarantine)
@@ -24,12 +25,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamepulse.functions.timefns import micros
-from gamepulse.functions.titles import OFFLINE_STATES
+from gamepulse.functions.timefns import US_PER_SECOND, micros
+from gamepulse.functions.titles import MAX_SESSION_SECONDS, OFFLINE_STATES
 from gamepulse.operators import games, presence, ranking, scores, sessions
 from gamepulse.session import scan_chunk_us
 from gamepulse.sources import decode, logs, sinks, wire
@@ -75,11 +77,15 @@ QUARANTINE_SCHEMA = T.StructType([
 _SESSION_DDL = ("key string, start_ts timestamp, end_ts timestamp, duration_s long, gamertag string, real_name string, "
                 "profile_pic_url string, state string, titleid string, titlename string, close_partition int, "
                 "close_offset long, close_record_ts timestamp")
+_OVERDUE_DDL = ("open_partition int, open_offset long, key string, opened_ts timestamp, deadline_ts timestamp, titleid string, "
+                "titlename string")
 # Tables by name: columns, keys, and the columns whose rows lie together.
 TABLES = {
     "open_sessions": ("key string, start_ts timestamp, titleid string, titlename string, state string, gamertag string, "
                       "real_name string, profile_pic_url string, open_partition int, open_offset long, opened_ts timestamp",
                       ["key"], []),
+    "log_clock": ("log string, record_ts timestamp", ["log"], []),
+    "overdue_sessions": (_OVERDUE_DDL, ["open_partition", "open_offset"], []),
     "game_titles": ("key string, titleid string, titlename string", ["key", "titleid"], ["key"]),
     "game_players": ("key string, gamertag string, real_name string", ["key"], []),
     "game_counts": ("key string, games_played long", ["key"], []),
@@ -197,7 +203,14 @@ def start_split(spark: SparkSession, layout: Layout, trigger: dict) -> list:
 
 def continue_sessions(batch: DataFrame, open_now: DataFrame, chunk_us: int | None = sessions.DEFAULT_CHUNK_US
                       ) -> tuple[DataFrame, DataFrame]:
-    """The sessions that a micro-batch of enriched presence closes, and what it changes in ``open_now``.
+    """The sessions that a micro-batch of enriched presence closes, and what it changes in ``open_now``."""
+    marked, changes = mark_sessions(batch, open_now, chunk_us)
+    return sessions.closed_sessions(marked), changes
+
+
+def mark_sessions(batch: DataFrame, open_now: DataFrame, chunk_us: int | None) -> tuple[DataFrame, DataFrame]:
+    """The events that open a session, with ``opened_ts`` and the closing event if it is there, and what a
+    micro-batch changes in ``open_now``.
 
     An open session takes part as the event that opened it, before all others, whatever the clock of its log
     partition said.  The rows of one key are paired in time chunks side by side, as in the batch job.  A key
@@ -215,7 +228,14 @@ def continue_sessions(batch: DataFrame, open_now: DataFrame, chunk_us: int | Non
     opened = still_open.select(
         "key", F.col("event_ts").alias("start_ts"), F.col("activity").alias("titleid"), "titlename", "state", "gamertag", "real_name",
         "profile_pic_url", F.col("kafka_partition").alias("open_partition"), F.col("kafka_offset").alias("open_offset"), "opened_ts")
-    return sessions.closed_sessions(marked), changed.join(opened, "key", "left")
+    return marked, changed.join(opened, "key", "left")
+
+
+def _overdue(rows: DataFrame, partition: str, offset: str, title: str) -> DataFrame:
+    """Sessions with the time by which they should have ended."""
+    deadline = F.timestamp_micros(micros(F.col("opened_ts")) + MAX_SESSION_SECONDS * US_PER_SECOND)
+    return rows.select(F.col(partition).alias("open_partition"), F.col(offset).alias("open_offset"), "key", "opened_ts",
+                       deadline.alias("deadline_ts"), F.col(title).alias("titleid"), "titlename")
 
 
 def start_sessions(spark: SparkSession, layout: Layout, trigger: dict) -> list:
@@ -230,10 +250,14 @@ def start_sessions(spark: SparkSession, layout: Layout, trigger: dict) -> list:
         if table.has(spark, batch_id):  # all else was written before
             return table.settle(spark)
         batch = batch.persist()
-        closed, changes = continue_sessions(batch, table.matching(batch), scan_chunk_us(spark))
+        marked, changes = mark_sessions(batch, table.matching(batch), scan_chunk_us(spark))
+        closed = sessions.closed_sessions(marked)
         published = sessions.plausible_game_sessions(closed)
         _write_batch_folder(published, layout.out("sessions"), batch_id)
         _write_batch_folder(sessions.implausible(closed), layout.out("implausible_sessions"), batch_id)
+        too_long = micros(F.col("closing.close_record_ts")) - micros(F.col("opened_ts")) >= MAX_SESSION_SECONDS * US_PER_SECOND
+        late = _overdue(marked.where(too_long), "kafka_partition", "kafka_offset", "activity")
+        _write_batch_folder(late, layout.out("late_closings"), batch_id)
         _publish(layout, "sessions", wire.encode_sessions(published), batch_id)
         table.upsert(changes, batch_id)
         batch.unpersist()
@@ -241,6 +265,32 @@ def start_sessions(spark: SparkSession, layout: Layout, trigger: dict) -> list:
     return [_batch_sink(read_enriched_stream(spark, layout), layout, "sessions", trigger, write)]
 
 
+def start_overdue(spark: SparkSession, layout: Layout, trigger: dict) -> list:
+    """Presence log -> one alert for each session still open when the log passes its deadline.
+
+    Any message moves the clock, even one that can't be decoded.  Sessions that the same slice of the log opens, leaves
+    open past their deadline and closes are reported by the session stage, which must have taken the slice before.
+    """
+    clock, alerts, open_now = (layout.table(name) for name in ("log_clock", "overdue_sessions", "open_sessions"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if alerts.has(spark, batch_id):
+            return alerts.settle(spark)
+        times = batch.select("record_ts").unionByName(clock.read(spark).select("record_ts"))
+        clock.upsert(times.agg(F.lit("presence").alias("log"), F.max("record_ts").alias("record_ts")), batch_id)
+        now = clock.read(spark).first().record_ts
+        running = _overdue(open_now.read(spark).where("titleid is not null"), "open_partition", "open_offset", "titleid")
+        found = running.where(F.col("deadline_ts") <= F.lit(now))
+        try:
+            found = found.unionByName(spark.read.schema(_OVERDUE_DDL).parquet(layout.out("late_closings")).drop("batch_id"))
+        except AnalysisException:  # no session has ended yet
+            pass
+        alerts.upsert(found.join(alerts.read(spark), ["open_partition", "open_offset"], "left_anti"), batch_id)
+
+    return [_batch_sink(logs.stream_log(spark, layout.presence_input).select("record_ts"), layout, "overdue_sessions", trigger, write)]
+
+
 def _differing(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``new`` that ``old`` does not hold as they are."""
     rest = [c for c in new.columns if c not in keys]

@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from gamepulse.plans import jobs, reports_sql
+from gamepulse.plans import jobs, jobs_sql, reports_sql
 from gamepulse.sources import decode
 from gamepulse.streaming import pipeline, stages
 from tests.compare import assert_same, normalized
@@ -22,7 +22,7 @@ def test_streams_resume_to_batch_results(spark, data_dir):
     base = f"{data_dir}/odd"
     layout = pipeline.prepare(spark, "test-stream")
     friend_list = pipeline.FriendList(spark, base, layout)
-    stage_names = list(pipeline.PRESENCE_STAGES) + list(pipeline.ACHIEVEMENT_STAGES) + ["quarantine_counts"]
+    stage_names = list(pipeline.PRESENCE_STAGES) + list(pipeline.ACHIEVEMENT_STAGES) + ["quarantine_counts", "overdue"]
     pipeline.run(spark, base, layout, friend_list, stage_names, slices=3, interrupt_at=1)
     for name in ("enriched", "game_presence", "sessions", "game_counts", "longest_sessions", "weekly_scores"):
         # three slices, so a third micro-batch was still to come when the stage was stopped in its second
@@ -46,6 +46,7 @@ def test_streams_resume_to_batch_results(spark, data_dir):
         rows = stages.read_output(spark, layout, table)
         assert rows.count() == rows.select(*keys).distinct().count() > 0
     _same(stages.open_sessions(spark, layout), jobs.open_sessions_at_end(spark, base))
+    assert_same(stages.read_output(spark, layout, "overdue_sessions"), base, jobs_sql.OVERDUE_SESSIONS_SQL, "overdue sessions")
     batch_counts = (jobs.presence_quarantine(spark, base).select(F.lit("presence").alias("source"), "reason")
                     .unionByName(jobs.achievement_quarantine(spark, base).select(
                         F.lit("achievements").alias("source"), "reason"))
@@ -98,3 +99,10 @@ def test_final_league_and_streamed_totals(spark, data_dir):
     assert league.select("week_start").distinct().count() > 1
     assert_same(league, base, reports_sql.FINAL_LEAGUE_SQL, "final league")
     _same(stages.read_output(spark, layout, "weekly_scores"), jobs.weekly_gamerscore_job(spark, base))
+
+
+def test_overdue_sessions_are_reported_once(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    layout = pipeline.prepare(spark, "test-overdue")
+    pipeline.run(spark, base, layout, pipeline.FriendList(spark, base, layout), ["enriched", "sessions", "overdue"], slices=4, interrupt_at=2)
+    assert_same(stages.read_output(spark, layout, "overdue_sessions"), base, jobs_sql.OVERDUE_SESSIONS_SQL, "overdue sessions")
