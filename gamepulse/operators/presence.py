@@ -70,7 +70,22 @@ def enrich(presence: DataFrame, profiles: DataFrame, isolate_unknown: bool = Fal
     the profile table's measured size (broadcast when small, sort-merge otherwise).
     """
     prof = profiles.select("userid", "gamertag", "real_name", "profile_pic_url")
-    joined = presence.join(prof, on="userid", how="left")
+    return _keyed(presence.join(prof, on="userid", how="left"), isolate_unknown)
+
+
+def enrich_as_recorded(presence: DataFrame, versions: DataFrame, isolate_unknown: bool = False) -> DataFrame:
+    """As ``enrich``, with the profile that was current when a message was recorded.
+
+    ``versions`` has disjoint periods ``valid_from`` (inclusive) to ``valid_to`` (exclusive, null for ever) per user,
+    so here too no row is added or lost.
+    """
+    prof = versions.select(F.col("userid").alias("_userid"), "valid_from", "valid_to", "gamertag", "real_name", "profile_pic_url")
+    ended = F.coalesce(F.col("record_ts") >= F.col("valid_to"), F.lit(False))
+    current = (F.col("userid") == F.col("_userid")) & (F.col("record_ts") >= F.col("valid_from")) & ~ended
+    return _keyed(presence.join(prof, current, "left").drop("_userid", "valid_from", "valid_to"), isolate_unknown)
+
+
+def _keyed(joined: DataFrame, isolate_unknown: bool) -> DataFrame:
     fallback = (F.concat(F.lit(UNKNOWN_KEY + ":"), F.col("userid")) if isolate_unknown
                 else F.lit(UNKNOWN_KEY))
     return joined.withColumn("key", F.coalesce(F.col("gamertag"), fallback))

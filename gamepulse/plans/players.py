@@ -5,7 +5,7 @@ Every function takes (spark, base folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.functions.timefns import US_PER_DAY, chunk_of, utc_day
@@ -58,14 +58,7 @@ def profile_history(spark: SparkSession, base: str) -> DataFrame:
 
     Of one fetch the last listing of a user counts, so the windows see one row per user and fetch.
     """
-    fields = ["display_name", "gamertag", "real_name", "profile_pic_url"]
-    listed = (jobs.friend_list(spark, base).where(F.col("userid").isNotNull()).groupBy("userid", "fetched_at")
-              .agg(F.max_by(F.struct(*fields), F.struct("page_id", "position")).alias("_profile")))
-    fetches = Window.partitionBy("userid").orderBy("fetched_at")
-    versions = (listed.withColumn("_before", F.lag("_profile").over(fetches))
-                .where(~F.col("_profile").eqNullSafe(F.col("_before"))))
-    return versions.select("userid", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(fetches).alias("valid_to"),
-                           *[F.col(f"_profile.{f}").alias(f) for f in fields])
+    return friends.with_periods(friends.changed_profiles(friends.last_of_each_fetch(jobs.friend_list(spark, base))))
 
 
 def score_across_renames(spark: SparkSession, base: str) -> DataFrame:

@@ -3,12 +3,14 @@ the needed stages to completion with checkpoints, and returns the published tabl
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.streaming import pipeline, stages
+from gamepulse.sources import logs
+from gamepulse.streaming import backfill, pipeline, stages
 
 
 def _run(spark: SparkSession, base: str, stage_names, purpose: str, interrupt_at: int | None = None,
@@ -113,3 +115,38 @@ def resume_after_stop(spark: SparkSession, base: str) -> DataFrame:
     layout = _run(spark, base, list(pipeline.PRESENCE_STAGES) + list(pipeline.ACHIEVEMENT_STAGES),
                   "stream-resume", interrupt_at=1)
     return pipeline.dataset_counts(spark, layout)
+
+
+def backfill_then_stream(spark: SparkSession, base: str) -> DataFrame:
+    """What each phase wrote when all days but the last come from one batch job and the last day from the streams.
+
+    The streams are stopped midway and resumed.
+    """
+    return backfill.phase_sizes(spark, backfilled_streams(spark, base))
+
+
+def backfilled_streams(spark: SparkSession, base: str, slices: int | None = None) -> stages.Layout:
+    """Runs both phases over the presence log; ``backfill.whole_dataset`` reads what they wrote together."""
+    layout = replace(pipeline.prepare(spark, "stream-backfill"), backfilled=True)
+    friend_list = pipeline.FriendList(spark, base, layout)
+    log = logs.read_presence_log(spark, base)
+    handover = backfill.start_of_last_day(log)
+    backfill.backfill(spark, layout, log.where(F.col("record_ts") < F.lit(handover)), friend_list.profiles)
+    pipeline.run(spark, base, layout, friend_list, pipeline.PRESENCE_STAGES, slices, interrupt_at=1, since=handover)
+    return layout
+
+
+def stream_refreshed_friends(spark: SparkSession, base: str) -> DataFrame:
+    """Enriched presence and known achievements, each by the friend list as it was when the message was recorded.
+
+    New pages of the list arrive while the streams run, which take them up without a restart.
+    """
+    layout = pipeline.prepare(spark, "stream-refreshed")
+    pipeline.run(spark, base, layout, None, ["friend_list", "enriched", "known"], interrupt_at=1)
+    place = ["kafka_partition", "kafka_offset"]
+    seen = stages.read_output(spark, layout, "enriched").select(
+        F.lit("presence").alias("source"), *place, "key", "real_name", "profile_pic_url")
+    none = F.lit(None).cast("string")
+    earned = stages.read_output(spark, layout, "known_achievements").select(
+        F.lit("achievement").alias("source"), *place, F.col("gamertag").alias("key"), none.alias("real_name"), none.alias("profile_pic_url"))
+    return seen.unionByName(earned)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.sources.decode import with_json_object
@@ -44,6 +44,27 @@ def latest_user_profiles(friends: DataFrame) -> DataFrame:
             .select("userid", *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS[1:]]))
 
 
+def last_of_each_fetch(friends: DataFrame) -> DataFrame:
+    """The last listing of each user in each fetch, by (page_id, position)."""
+    rest = [c for c in FRIEND_COLUMNS if c not in ("userid", "fetched_at")]
+    last = F.max_by(F.struct(*rest), F.struct("page_id", "position"))
+    return (friends.where(F.col("userid").isNotNull()).groupBy("userid", "fetched_at").agg(last.alias("_l"))
+            .select(*[F.col(c) if c not in rest else F.col(f"_l.{c}").alias(c) for c in FRIEND_COLUMNS]))
+
+
+def changed_profiles(listed: DataFrame) -> DataFrame:
+    """Rows of ``last_of_each_fetch`` whose profile is not that of the user's fetch before."""
+    profile = F.struct(*PROFILE_COLUMNS[1:])
+    before = F.lag(profile).over(Window.partitionBy("userid").orderBy("fetched_at"))
+    return listed.withColumn("_before", before).where(~profile.eqNullSafe(F.col("_before"))).drop("_before")
+
+
+def with_periods(versions: DataFrame) -> DataFrame:
+    """Profile versions with the time from which (``valid_from``) and up to which (``valid_to``) each was current."""
+    after = F.lead("fetched_at").over(Window.partitionBy("userid").orderBy("fetched_at"))
+    return versions.select("userid", F.col("fetched_at").alias("valid_from"), after.alias("valid_to"), *PROFILE_COLUMNS[1:])
+
+
 def listed_gamertags(friends: DataFrame) -> DataFrame:
     """Every distinct non-null gamertag listed on any page, from any fetch."""
     return friends.where(F.col("gamertag").isNotNull()).select("gamertag").distinct()

@@ -5,14 +5,17 @@ that its input gained in one micro-batch and stops; the next slice resumes it
 from its checkpoints.  Stages run one after another, so a stage reads only
 committed output of the stage before it and never half a micro-batch.  The
 friend list is loaded once per run and shared by the enrichment and the
-known-player filter.
+known-player filter, or it arrives page by page like the logs and both take up
+what is new.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gamepulse.plans import jobs
 from gamepulse.session import shared_dir
@@ -37,7 +40,8 @@ def prepare(spark: SparkSession, purpose: str = "stream", publish: bool = False)
 
 
 def layout_at(root: str, publish: bool = False) -> stages.Layout:
-    return stages.Layout(root, f"{root}/in/presence", f"{root}/in/achievements", f"{root}/topics" if publish else None)
+    return stages.Layout(root, f"{root}/in/presence", f"{root}/in/achievements", f"{root}/topics" if publish else None,
+                         friend_input=f"{root}/in/friend_pages")
 
 
 class FriendList:
@@ -51,10 +55,12 @@ class FriendList:
         self.tags = friends.listed_gamertags(self.entries)
 
 
-def _start(spark: SparkSession, layout: stages.Layout, stage: str, friend_list: FriendList, trigger: dict,
+def _start(spark: SparkSession, layout: stages.Layout, stage: str, friend_list: FriendList | None, trigger: dict,
            isolate_unknown: bool = False):
+    if stage == "friend_list":
+        return stages.start_friend_list(spark, layout, trigger)
     if stage == "enriched":
-        return stages.start_enriched(spark, layout, friend_list.profiles, trigger, isolate_unknown)
+        return stages.start_enriched(spark, layout, friend_list.profiles if friend_list else None, trigger, isolate_unknown)
     if stage == "split":
         return stages.start_split(spark, layout, trigger)
     if stage == "sessions":
@@ -66,7 +72,7 @@ def _start(spark: SparkSession, layout: stages.Layout, stage: str, friend_list:
     if stage == "longest":
         return stages.start_longest(spark, layout, trigger)
     if stage == "known":
-        return stages.start_known(spark, layout, friend_list.tags, trigger)
+        return stages.start_known(spark, layout, friend_list.tags if friend_list else None, trigger)
     if stage == "weekly":
         return stages.start_weekly(spark, layout, trigger, spark.read.parquet(layout.out("log_partitions")))
     if stage == "publishing":
@@ -84,7 +90,7 @@ def _interrupt(queries) -> None:
         q.stop()
 
 
-def run_stage(spark: SparkSession, layout: stages.Layout, stage: str, friend_list: FriendList,
+def run_stage(spark: SparkSession, layout: stages.Layout, stage: str, friend_list: FriendList | None,
               interrupt: bool = False, isolate_unknown: bool = False) -> None:
     """Runs one stage on all input it has not seen yet; with ``interrupt`` it is first stopped midway."""
     if interrupt:
@@ -102,21 +108,33 @@ def slice_count(*messages: DataFrame, least: int = LEAST_SLICES) -> int:
     return max(least, *(-(-log.count() // rows) for log in messages))
 
 
-def run(spark: SparkSession, base: str, layout: stages.Layout, friend_list: FriendList, stage_names,
-        slices: int | None = None, interrupt_at: int | None = None, isolate_unknown: bool = False) -> None:
+def run(spark: SparkSession, base: str, layout: stages.Layout, friend_list: FriendList | None, stage_names,
+        slices: int | None = None, interrupt_at: int | None = None, isolate_unknown: bool = False,
+        since: dt.datetime | None = None) -> None:
     """Delivers the logs of ``base`` in ``slices`` slices, by default as many as their size asks for, and
     runs the stages after each.
 
-    At slice ``interrupt_at`` (from 0) every stage is stopped midway and resumed.
+    At slice ``interrupt_at`` (from 0) every stage is stopped midway and resumed.  With ``since`` only messages
+    recorded from then on are delivered.  Where "friend_list" is among the stages, each slice brings the friend-list
+    pages that had been fetched by its last message.
     """
-    presence = logs.read_presence_log(spark, base) if "enriched" in stage_names else None
-    scores = logs.read_achievement_log(spark, base) if "known" in stage_names else None
+    def recorded(log: DataFrame) -> DataFrame:
+        return log.where(F.col("record_ts") >= F.lit(since)) if since else log
+
+    presence = recorded(logs.read_presence_log(spark, base)) if "enriched" in stage_names else None
+    scores = recorded(logs.read_achievement_log(spark, base)) if "known" in stage_names else None
+    pages = logs.read_friend_pages(spark, base) if "friend_list" in stage_names else None
     if "weekly" in stage_names:
         scores.select("kafka_partition").distinct().write.parquet(layout.out("log_partitions"))
     slices = slices or slice_count(*(log for log in (presence, scores) if log is not None))
     presence = replay.slices_by_time(presence, slices) if presence is not None else None
     scores = replay.slices_by_offset(scores, slices) if scores is not None else None
     for i in range(slices):
+        if pages:
+            ends = [part[i].agg(F.max("record_ts").alias("end")).first().end for part in (presence, scores) if part]
+            fetched = F.col("fetched_at") <= F.lit(max((end for end in ends if end), default=None))
+            replay.deliver(pages.where(fetched), layout.friend_input)
+            pages = pages.where(~F.coalesce(fetched, F.lit(False)))
         if presence:
             replay.deliver(presence[i], layout.presence_input)
         if scores:

@@ -51,6 +51,15 @@ class SequenceFilter(StatefulProcessor):
         self.seen = handle.getMapState("seen", StructType([StructField("partition", IntegerType())]),
                                        StructType([StructField("offset", LongType())]))
 
+    def handleInitialState(self, key, marks: pd.DataFrame, timerValues) -> None:
+        """Takes over what was read before the stream began: a mark and a last offset for each log partition."""
+        high = int(marks["high_water_us"].max())
+        if self.mark.exists():
+            high = max(high, self.mark.get()[0])
+        self.mark.update((high,))
+        for p, last in zip(marks["kafka_partition"], marks["last_offset"]):
+            self.seen.updateValue((int(p),), (int(last),))
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         df = _gather(rows, key, ["userid"]).sort_values(ARRIVAL, kind="mergesort")
         df = df.drop_duplicates(["kafka_partition", "kafka_offset"])

@@ -11,6 +11,7 @@ Stages connect through their output folders, as the jobs connect through topics:
   achievement log -> known achievements (+ achievement quarantine)
   known           -> the tables of weekly scores and of final league tables
   both quarantines -> quarantine counts
+  friend-list pages -> the tables of profile versions and listed gamertags, for streams that follow new fetches
 
 Every query has its own checkpoint.  File sinks are exactly-once through their metadata log.  What grows
 by key is kept in tables that are updated in place (``tables``): each micro-batch is joined to the rows of
@@ -34,7 +35,7 @@ from gamepulse.functions.timefns import US_PER_SECOND, micros
 from gamepulse.functions.titles import MAX_SESSION_SECONDS, OFFLINE_STATES
 from gamepulse.operators import games, presence, ranking, scores, sessions
 from gamepulse.session import scan_chunk_us
-from gamepulse.sources import decode, logs, sinks, wire
+from gamepulse.sources import decode, friends, logs, sinks, wire
 from gamepulse.streaming.processors import SEQUENCE_INPUT, SEQUENCE_OUTPUT, OffsetDedupe, SequenceFilter
 from gamepulse.streaming.tables import BUCKETS, KeyedTable
 
@@ -81,6 +82,9 @@ _OVERDUE_DDL = ("open_partition int, open_offset long, key string, opened_ts tim
                 "titlename string")
 # Tables by name: columns, keys, and the columns whose rows lie together.
 TABLES = {
+    "profile_versions": ("page_id long, position int, fetched_at timestamp, userid string, display_name string, real_name string, "
+                         "profile_pic_url string, gamertag string", ["userid", "fetched_at"], ["userid"]),
+    "tag_listings": ("gamertag string, listed_from timestamp", ["gamertag"], []),
     "open_sessions": ("key string, start_ts timestamp, titleid string, titlename string, state string, gamertag string, "
                       "real_name string, profile_pic_url string, open_partition int, open_offset long, opened_ts timestamp",
                       ["key"], []),
@@ -102,6 +106,8 @@ class Layout:
 
     Inputs are folders of log files or ``kafka://servers/topic``.  ``topics``, if set, is where messages are
     published: a folder, or ``kafka://servers``.  ``buckets`` is the number of parts of each table.
+    ``friend_input`` is a folder of fetched friend-list pages, for streams that take up new ones as they run.
+    With ``backfilled`` the streams continue from the state that ``backfill`` left under ``root``.
     """
 
     root: str
@@ -109,10 +115,15 @@ class Layout:
     achievement_input: str
     topics: str | None = None
     buckets: int = BUCKETS
+    friend_input: str | None = None
+    backfilled: bool = False
 
     def out(self, name: str) -> str:
         return f"{self.root}/out/{name}"
 
+    def history(self, name: str) -> str:
+        return f"{self.root}/history/{name}"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
@@ -160,13 +171,40 @@ def _publish(layout: Layout, topic: str, messages: DataFrame, batch_id: int) ->
         sinks.publish_batch(messages, layout.topics, topic, batch_id)
 
 
+# ---- friend list -------------------------------------------------------------------------------
+
+def start_friend_list(spark: SparkSession, layout: Layout, trigger: dict) -> list:
+    """Fetched friend-list pages -> every version of each user's profile, and the first listing of each gamertag.
+
+    Pages arrive in the order in which they were fetched, and before the messages recorded after them.
+    """
+    versions, tags = layout.table("profile_versions"), layout.table("tag_listings")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        listed = friends.load_friend_list(batch).persist()
+        users = listed.where("userid is not null")
+        held = versions.matching(users)
+        latest = friends.last_of_each_fetch(users.unionByName(held))
+        # a held version is written again even if it no longer differs from the one before
+        again = latest.join(held.select(*versions.keys), versions.keys, "left_semi")
+        changes = friends.changed_profiles(latest).unionByName(again).distinct()
+        versions.upsert(differing(changes, held, versions.keys), batch_id)
+        first = listed.where("gamertag is not null").groupBy("gamertag").agg(F.min("fetched_at").alias("listed_from"))
+        tags.upsert(first.join(tags.matching(first), "gamertag", "left_anti"), batch_id)
+        listed.unpersist()
+
+    pages = spark.readStream.schema(logs.FRIEND_PAGES_SCHEMA).parquet(layout.friend_input)
+    return [_batch_sink(pages, layout, "friend_list", trigger, write)]
+
+
 # ---- presence ----------------------------------------------------------------------------------
 
-def start_enriched(spark: SparkSession, layout: Layout, profiles: DataFrame, trigger: dict,
+def start_enriched(spark: SparkSession, layout: Layout, profiles: DataFrame | None, trigger: dict,
                    isolate_unknown: bool = False) -> list:
     """Presence log -> enriched presence (stale test in per-user state) and the quarantine.
 
-    With ``isolate_unknown`` each player missing from the friend list is keyed
+    Without ``profiles`` each message gets the profile that was current when it was recorded, from the table that
+    ``start_friend_list`` keeps.  With ``isolate_unknown`` each player missing from the friend list is keyed
     'unknown:<userid>', so downstream per-key state is not one shared hot key.
     """
     _use_state_store(spark)
@@ -176,15 +214,26 @@ def start_enriched(spark: SparkSession, layout: Layout, profiles: DataFrame, tri
     valid = fields.where(F.col("reason").isNull()).select(
         "kafka_partition", "kafka_offset", micros(F.col("record_ts")).alias("record_us"), "record_key",
         micros(F.col("event_ts")).alias("event_us"), "userid", "state", "titleid", "titlename")
+    before = spark.read.parquet(layout.history("sequence_marks")).groupBy("userid") if layout.backfilled else None
     marked = valid.select(*SEQUENCE_INPUT).groupBy("userid").transformWithStateInPandas(
-        SequenceFilter(), SEQUENCE_OUTPUT, "Append", "None")
+        SequenceFilter(), SEQUENCE_OUTPUT, "Append", "None", before)
     kept = (marked.where(~F.col("is_stale"))
             .select("kafka_partition", "kafka_offset", _to_ts("record_us").alias("record_ts"),
                     _to_ts("event_us").alias("event_ts"), "userid", "state", "titleid", "titlename"))
-    enriched = presence.enrich(presence.drop_incomplete(kept), profiles, isolate_unknown).select(
-        *presence.ENRICHED_COLUMNS)
-    return [_file_sink(enriched, layout, "enriched", trigger),
-            _file_sink(bad, layout, "presence_quarantine", trigger)]
+    complete = presence.drop_incomplete(kept)
+    quarantine = _file_sink(bad, layout, "presence_quarantine", trigger)
+    if profiles is not None:
+        enriched = presence.enrich(complete, profiles, isolate_unknown).select(*presence.ENRICHED_COLUMNS)
+        return [_file_sink(enriched, layout, "enriched", trigger), quarantine]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        versions = friends.with_periods(layout.table("profile_versions").matching(batch))
+        enriched = presence.enrich_as_recorded(batch, versions, isolate_unknown).select(*presence.ENRICHED_COLUMNS)
+        _write_batch_folder(enriched, layout.out("enriched"), batch_id)
+        batch.unpersist()
+
+    return [_batch_sink(complete, layout, "enriched", trigger, write), quarantine]
 
 
 def read_enriched_stream(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -291,7 +340,7 @@ def start_overdue(spark: SparkSession, layout: Layout, trigger: dict) -> list:
     return [_batch_sink(logs.stream_log(spark, layout.presence_input).select("record_ts"), layout, "overdue_sessions", trigger, write)]
 
 
-def _differing(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
+def differing(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``new`` that ``old`` does not hold as they are."""
     rest = [c for c in new.columns if c not in keys]
     held = old.select(*keys, F.struct(*rest).alias("_held"))
@@ -310,9 +359,9 @@ def start_games_played(spark: SparkSession, layout: Layout, trigger: dict) -> li
         found = library.select("key", "titleid", "titlename")
         titles.upsert(found.join(titles.matching(found), ["key", "titleid"], "left_anti"), batch_id)
         named = library.select("key", "gamertag", "real_name").distinct()
-        players.upsert(_differing(named, players.matching(named), ["key"]), batch_id)
+        players.upsert(differing(named, players.matching(named), ["key"]), batch_id)
         counted = titles.matching(found).groupBy("key").agg(F.count(F.lit(1)).alias("games_played"))
-        changes = _differing(counted, counts.matching(counted), ["key"]).persist()
+        changes = differing(counted, counts.matching(counted), ["key"]).persist()
         if not counts.has(batch.sparkSession, batch_id):
             messages = changes.select(F.col("key").alias("message_key"), wire.int32_bytes(F.col("games_played")).alias("value"))
             _publish(layout, "game_counts", messages, batch_id)
@@ -331,7 +380,7 @@ def start_longest(spark: SparkSession, layout: Layout, trigger: dict) -> list:
     def write(batch: DataFrame, batch_id: int) -> None:
         held = table.matching(batch)
         best = sessions.longest_session(batch.select(*sessions.SESSION_COLUMNS).unionByName(held.select(*sessions.SESSION_COLUMNS)))
-        changes = _differing(best, held, ["key"]).persist()
+        changes = differing(best, held, ["key"]).persist()
         if not table.has(batch.sparkSession, batch_id):
             _publish(layout, "longest_sessions", wire.encode_longest(changes), batch_id)
         table.upsert(changes, batch_id)
@@ -343,8 +392,12 @@ def start_longest(spark: SparkSession, layout: Layout, trigger: dict) -> list:
 
 # ---- achievements ------------------------------------------------------------------------------
 
-def start_known(spark: SparkSession, layout: Layout, listed_tags: DataFrame, trigger: dict) -> list:
-    """Achievement log -> known-player achievements against the static friend list, and the quarantine."""
+def start_known(spark: SparkSession, layout: Layout, listed_tags: DataFrame | None, trigger: dict) -> list:
+    """Achievement log -> achievements of listed players, and the quarantine.
+
+    Without ``listed_tags`` a message counts if its player had been listed when it was recorded, by the table that
+    ``start_friend_list`` keeps.
+    """
     _use_state_store(spark)
 
     def fields() -> DataFrame:
@@ -353,11 +406,20 @@ def start_known(spark: SparkSession, layout: Layout, listed_tags: DataFrame, tri
         return decode.with_achievement_fields(raw)
 
     good = fields().where(F.col("reason").isNull()).select("record_key", *decode.ACHIEVEMENT_COLUMNS)
-    known = good.join(listed_tags.select("gamertag"), on="gamertag", how="left_semi").select(
-        "record_key", *decode.ACHIEVEMENT_COLUMNS)
     bad = fields().where(F.col("reason").isNotNull()).select(*decode.QUARANTINE_COLUMNS)
-    return [_file_sink(known, layout, "known_achievements", trigger),
-            _file_sink(bad, layout, "achievement_quarantine", trigger)]
+    quarantine = _file_sink(bad, layout, "achievement_quarantine", trigger)
+    if listed_tags is not None:
+        known = good.join(listed_tags.select("gamertag"), on="gamertag", how="left_semi").select(
+            "record_key", *decode.ACHIEVEMENT_COLUMNS)
+        return [_file_sink(known, layout, "known_achievements", trigger), quarantine]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        listed = batch.join(layout.table("tag_listings").matching(batch), "gamertag").where("record_ts >= listed_from")
+        _write_batch_folder(listed.select(*batch.columns), layout.out("known_achievements"), batch_id)
+        batch.unpersist()
+
+    return [_batch_sink(good, layout, "known_achievements", trigger, write), quarantine]
 
 
 def start_weekly(spark: SparkSession, layout: Layout, trigger: dict, partitions: DataFrame) -> list:
@@ -389,11 +451,11 @@ def start_weekly(spark: SparkSession, layout: Layout, trigger: dict, partitions:
         batch = batch.persist()
         new = scores.first_offsets(batch).unionByName(firsts.read(spark)).groupBy("kafka_partition", "week_idx").agg(
             F.min("first_offset").alias("first_offset"))
-        firsts.upsert(_differing(new, firsts.read(spark), ["kafka_partition", "week_idx"]), batch_id)
+        firsts.upsert(differing(new, firsts.read(spark), ["kafka_partition", "week_idx"]), batch_id)
         counted = scores.weekly_totals(scores.mark_late(batch, firsts.read(spark)).where("not is_late"))
         keys = ["gamertag", "week_start", "week_end"]
         summed = counted.unionByName(totals.matching(counted)).groupBy(*keys).agg(F.sum("score").alias("score"))
-        changes = _differing(summed.join(counted.select(*keys), keys, "left_semi"), totals.matching(counted), keys).persist()
+        changes = differing(summed.join(counted.select(*keys), keys, "left_semi"), totals.matching(counted), keys).persist()
         _publish(layout, "weekly_scores", wire.encode_weekly_scores(changes).withColumnRenamed("week_start", "record_ts"), batch_id)
         totals.upsert(changes, batch_id)
         changes.unpersist()
@@ -432,7 +494,7 @@ def start_publishing(spark: SparkSession, layout: Layout, trigger: dict) -> list
 # ---- reading the published tables ----------------------------------------------------------------
 
 def read_output(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    """The current rows of a table, or all rows of an appended dataset."""
+    """The current rows of a table, or all rows that the streams appended to a dataset."""
     if name in TABLES:
         return layout.table(name).read(spark)
     df = spark.read.parquet(layout.out(name))
