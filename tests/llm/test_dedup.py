@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from gamepulse.llm import jaccard_join
+from gamepulse.llm import exact_dedup
 from gamepulse.llm.exact_dedup import drop_copies, mark_copies
 from gamepulse.llm.jaccard_join import BANDS, _families, join_similar
 from gamepulse.llm.suffix_dedup import SuffixLevels, drop_repeats
@@ -58,12 +59,14 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, kept string, score double, id long").repartition(3)
 
 
-def test_copies_are_those_of_brute_force(docs, texts):
+def test_copies_are_those_of_brute_force(docs, texts, monkeypatch):
     prints = {i: hashlib.sha256(re.sub(r"[ \t-\r]+", " ", t or "").encode()).hexdigest() for i, t in texts.items()}
     groups = defaultdict(list)
     for i, p in prints.items():
         groups[p].append(i)
-    for most in (1 << 29, 1 << 15):  # also with a filter too small for the rows
+    # also with a filter too small for the rows, and with texts that are not frequent
+    for most, frequent in ((1 << 29, 1000), (100, 20), (1 << 15, 1)):
+        monkeypatch.setattr(exact_dedup, "FREQUENT", frequent)
         found = mark_copies(docs, max_filter_bits=most).collect()
         assert {(r.doc_id, r.keep_id, r.group_size, r.kept, r.text_sha256) for r in found} == {
             (i, min(groups[p]), len(groups[p]), i == min(groups[p]), p) for i, p in prints.items()}
