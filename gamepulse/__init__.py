@@ -20,8 +20,8 @@ from pyspark import cloudpickle
 
 from gamepulse.session import build_session, shared_dir
 
-# Python code this package sends to executors (stateful processors, foreachBatch
-# functions, pandas functions) is pickled by value, so workers need PySpark but
+# Python code this package sends to executors (foreachBatch functions,
+# pandas functions) is pickled by value, so workers need PySpark but
 # not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

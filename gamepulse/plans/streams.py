@@ -3,7 +3,6 @@ the needed stages to completion with checkpoints, and returns the published tabl
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,7 +126,7 @@ def backfill_then_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def backfilled_streams(spark: SparkSession, base: str, slices: int | None = None) -> stages.Layout:
     """Runs both phases over the presence log; ``backfill.whole_dataset`` reads what they wrote together."""
-    layout = replace(pipeline.prepare(spark, "stream-backfill"), backfilled=True)
+    layout = pipeline.prepare(spark, "stream-backfill")
     friend_list = pipeline.FriendList(spark, base, layout)
     log = logs.read_presence_log(spark, base)
     handover = backfill.start_of_last_day(log)

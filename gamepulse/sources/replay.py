@@ -41,5 +41,10 @@ def slices_by_offset(log: DataFrame, count: int) -> list[DataFrame]:
 
 
 def deliver(messages: DataFrame, folder: str) -> None:
-    """Adds one slice to the folder that a stream reads."""
-    messages.write.mode("append").parquet(folder)
+    """Adds one slice to the folder that a stream reads, in files of equal size so that every core gets a share.
+
+    The log's own files may hold very unequal parts of a slice.
+    """
+    columns = [c for c in ("kafka_partition", "kafka_offset", "page_id") if c in messages.columns]
+    files = messages.sparkSession.sparkContext.defaultParallelism
+    messages.repartition(files, *columns).write.mode("append").parquet(folder)

@@ -1 +1 @@
-"""Structured Streaming forms of the jobs: stateful processors and checkpointed stream stages."""
+"""Structured Streaming forms of the jobs: checkpointed stream stages and the tables that hold their state."""

@@ -3,8 +3,7 @@
 A log of years would keep the streams busy for long before they reach the present.  The batch job reads that
 part at once, with the same operators.  It leaves what the streams need to continue as if they had read it
 all: each user's largest event time and last offsets, and per key the open session, the titles seen and the
-longest session.  The former becomes the initial state of the stale test; the rest are the tables that the
-streams keep up to date anyway.
+longest session.  They go to the tables that the streams keep up to date anyway.
 """
 
 from __future__ import annotations
@@ -44,8 +43,6 @@ def backfill(spark: SparkSession, layout: stages.Layout, log: DataFrame, profile
         return spark.read.parquet(layout.history(name))
 
     valid = stage(decode.decode_presence(log), "valid-presence")
-    written("sequence_marks", valid.groupBy("userid", "kafka_partition").agg(
-        F.max(micros(F.col("event_ts"))).alias("high_water_us"), F.max("kafka_offset").alias("last_offset")))
     chunk_us = scan_chunk_us(spark)
     enriched = written("enriched", presence.enriched_presence(valid, profiles, chunk_us=chunk_us))
     split = presence.activity_outputs(presence.split_activity(enriched))
@@ -55,6 +52,7 @@ def backfill(spark: SparkSession, layout: stages.Layout, log: DataFrame, profile
     closed = written("sessions", sessions.plausible_game_sessions(sessions.closed_sessions(marked)))
     library = stage(games.game_library(game), "library")
     tables = {
+        "sequence_marks": stages.sequence_marks(valid),
         "open_sessions": still_open,
         "game_titles": library.select("key", "titleid", "titlename"),
         "game_players": library.select("key", "gamertag", "real_name").distinct(),

@@ -31,16 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamepulse.functions.timefns import US_PER_SECOND, micros
+from gamepulse.functions.timefns import US_PER_SECOND, floor_div, micros
 from gamepulse.functions.titles import MAX_SESSION_SECONDS, OFFLINE_STATES
 from gamepulse.operators import games, presence, ranking, scores, sessions
 from gamepulse.session import scan_chunk_us
 from gamepulse.sources import decode, friends, logs, sinks, wire
-from gamepulse.streaming.processors import SEQUENCE_INPUT, SEQUENCE_OUTPUT, OffsetDedupe, SequenceFilter
 from gamepulse.streaming.tables import BUCKETS, KeyedTable
 
 OFFSET_RANGE = 1 << 20
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 ENRICHED_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
@@ -80,8 +78,13 @@ _SESSION_DDL = ("key string, start_ts timestamp, end_ts timestamp, duration_s lo
                 "close_offset long, close_record_ts timestamp")
 _OVERDUE_DDL = ("open_partition int, open_offset long, key string, opened_ts timestamp, deadline_ts timestamp, titleid string, "
                 "titlename string")
+_OFFSETS_DDL = "kafka_partition int, offset_range long, last_offset long"
 # Tables by name: columns, keys, and the columns whose rows lie together.
 TABLES = {
+    "sequence_marks": ("userid string, kafka_partition int, high_water_ts timestamp, last_offset long", ["userid", "kafka_partition"],
+                       ["userid"]),
+    "rejected_offsets": (_OFFSETS_DDL, ["kafka_partition", "offset_range"], []),
+    "achievement_offsets": (_OFFSETS_DDL, ["kafka_partition", "offset_range"], []),
     "profile_versions": ("page_id long, position int, fetched_at timestamp, userid string, display_name string, real_name string, "
                          "profile_pic_url string, gamertag string", ["userid", "fetched_at"], ["userid"]),
     "tag_listings": ("gamertag string, listed_from timestamp", ["gamertag"], []),
@@ -107,7 +110,6 @@ class Layout:
     Inputs are folders of log files or ``kafka://servers/topic``.  ``topics``, if set, is where messages are
     published: a folder, or ``kafka://servers``.  ``buckets`` is the number of parts of each table.
     ``friend_input`` is a folder of fetched friend-list pages, for streams that take up new ones as they run.
-    With ``backfilled`` the streams continue from the state that ``backfill`` left under ``root``.
     """
 
     root: str
@@ -116,7 +118,6 @@ class Layout:
     topics: str | None = None
     buckets: int = BUCKETS
     friend_input: str | None = None
-    backfilled: bool = False
 
     def out(self, name: str) -> str:
         return f"{self.root}/out/{name}"
@@ -136,18 +137,17 @@ def _trigger(writer, trigger: dict):
     return writer.trigger(**trigger)
 
 
-def _use_state_store(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+def new_messages(rows: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages of a micro-batch that are no redeliveries, each once, and what they change in ``seen``.
 
-
-def _to_ts(col: str) -> F.Column:
-    return F.timestamp_micros(F.col(col))
-
-
-def _dedupe_offsets(df: DataFrame) -> DataFrame:
-    ranged = df.withColumn("_range", F.floor(F.col("kafka_offset") / F.lit(OFFSET_RANGE)).cast("long"))
-    return ranged.groupBy("kafka_partition", "_range").transformWithStateInPandas(
-        OffsetDedupe(df.columns), df.schema, "Append", "None")
+    ``seen`` has the last offset of each range of offsets, so it grows by a row per range and not per message.  Each
+    partition's messages must arrive in the order of their offsets.
+    """
+    place = ["kafka_partition", "offset_range"]
+    ranged = rows.withColumn("offset_range", floor_div(F.col("kafka_offset"), OFFSET_RANGE)).join(F.broadcast(seen), place, "left")
+    new = ranged.where(F.col("last_offset").isNull() | (F.col("kafka_offset") > F.col("last_offset")))
+    changes = new.groupBy(*place).agg(F.max("kafka_offset").alias("last_offset"))
+    return logs.distinct_messages(new.select(*rows.columns)), changes
 
 
 def _file_sink(df: DataFrame, layout: Layout, name: str, trigger: dict):
@@ -199,41 +199,71 @@ def start_friend_list(spark: SparkSession, layout: Layout, trigger: dict) -> lis
 
 # ---- presence ----------------------------------------------------------------------------------
 
+def continue_sequence(valid: DataFrame, marks: DataFrame, chunk_us: int | None = presence.DEFAULT_CHUNK_US
+                      ) -> tuple[DataFrame, DataFrame]:
+    """The valid messages of a micro-batch that are neither redelivered nor stale, and what they change in ``marks``.
+
+    ``marks`` has each user's largest event time and last offset by log partition, from earlier micro-batches.  The rows
+    of one user are scanned in time chunks side by side, as in the batch job.
+    """
+    before = marks.groupBy("userid").agg(
+        F.max("high_water_ts").alias("_high"),
+        F.map_from_entries(F.collect_list(F.struct("kafka_partition", "last_offset"))).alias("_seen"))
+    last = F.col("_seen")[F.col("kafka_partition")]
+    new = valid.join(before, "userid", "left").where(last.isNull() | (F.col("kafka_offset") > last)).drop("_seen")
+    kept = presence.in_sequence(new, chunk_us).where(F.col("_high").isNull() | (F.col("event_ts") >= F.col("_high"))).drop("_high")
+    return kept, sequence_marks(new, marks)
+
+
+def sequence_marks(valid: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Each user's largest event time and last offset by log partition, those of ``before`` included."""
+    rows = valid.select("userid", "kafka_partition", F.col("event_ts").alias("high_water_ts"), F.col("kafka_offset").alias("last_offset"))
+    return (rows.unionByName(before) if before is not None else rows).groupBy("userid", "kafka_partition").agg(
+        F.max("high_water_ts").alias("high_water_ts"), F.max("last_offset").alias("last_offset"))
+
+
 def start_enriched(spark: SparkSession, layout: Layout, profiles: DataFrame | None, trigger: dict,
                    isolate_unknown: bool = False) -> list:
-    """Presence log -> enriched presence (stale test in per-user state) and the quarantine.
+    """Presence log -> enriched presence (stale test against each user's mark) and the quarantine.
 
     Without ``profiles`` each message gets the profile that was current when it was recorded, from the table that
     ``start_friend_list`` keeps.  With ``isolate_unknown`` each player missing from the friend list is keyed
     'unknown:<userid>', so downstream per-key state is not one shared hot key.
     """
-    _use_state_store(spark)
-    raw = logs.stream_log(spark, layout.presence_input)
-    fields = decode.with_presence_fields(raw)
-    bad = _dedupe_offsets(fields.where(F.col("reason").isNotNull()).select(*decode.QUARANTINE_COLUMNS))
-    valid = fields.where(F.col("reason").isNull()).select(
-        "kafka_partition", "kafka_offset", micros(F.col("record_ts")).alias("record_us"), "record_key",
-        micros(F.col("event_ts")).alias("event_us"), "userid", "state", "titleid", "titlename")
-    before = spark.read.parquet(layout.history("sequence_marks")).groupBy("userid") if layout.backfilled else None
-    marked = valid.select(*SEQUENCE_INPUT).groupBy("userid").transformWithStateInPandas(
-        SequenceFilter(), SEQUENCE_OUTPUT, "Append", "None", before)
-    kept = (marked.where(~F.col("is_stale"))
-            .select("kafka_partition", "kafka_offset", _to_ts("record_us").alias("record_ts"),
-                    _to_ts("event_us").alias("event_ts"), "userid", "state", "titleid", "titlename"))
-    complete = presence.drop_incomplete(kept)
-    quarantine = _file_sink(bad, layout, "presence_quarantine", trigger)
-    if profiles is not None:
-        enriched = presence.enrich(complete, profiles, isolate_unknown).select(*presence.ENRICHED_COLUMNS)
-        return [_file_sink(enriched, layout, "enriched", trigger), quarantine]
+    marks, rejected = layout.table("sequence_marks"), layout.table("rejected_offsets")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        versions = friends.with_periods(layout.table("profile_versions").matching(batch))
-        enriched = presence.enrich_as_recorded(batch, versions, isolate_unknown).select(*presence.ENRICHED_COLUMNS)
-        _write_batch_folder(enriched, layout.out("enriched"), batch_id)
-        batch.unpersist()
+        spark = batch.sparkSession
+        if marks.has(spark, batch_id):  # all else was written before
+            return marks.settle(spark)
+        payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+        fields = decode.with_presence_fields(batch).select(*decode.PRESENCE_COLUMNS, payload, "reason").persist()
+        _write_rejected(fields, rejected, layout.out("presence_quarantine"), batch_id)
+        valid = fields.where("reason is null").select(*decode.PRESENCE_COLUMNS)
+        held = marks.matching(valid).persist()
+        kept, changes = continue_sequence(valid, held, scan_chunk_us(spark))
+        complete = presence.drop_incomplete(kept)
+        if profiles is not None:
+            enriched = presence.enrich(complete, profiles, isolate_unknown)
+        else:
+            versions = friends.with_periods(layout.table("profile_versions").matching(valid))
+            enriched = presence.enrich_as_recorded(complete, versions, isolate_unknown)
+        _write_batch_folder(enriched.select(*presence.ENRICHED_COLUMNS), layout.out("enriched"), batch_id)
+        marks.upsert(changes, batch_id)
+        held.unpersist()
+        fields.unpersist()
 
-    return [_batch_sink(complete, layout, "enriched", trigger, write), quarantine]
+    return [_batch_sink(logs.stream_log(spark, layout.presence_input), layout, "enriched", trigger, write)]
+
+
+def _write_rejected(fields: DataFrame, seen: KeyedTable, path: str, batch_id: int) -> None:
+    """Adds the messages with a ``reason`` to a quarantine, each once."""
+    spark = fields.sparkSession
+    if seen.has(spark, batch_id):
+        return seen.settle(spark)
+    bad, changes = new_messages(fields.where("reason is not null").select(*decode.QUARANTINE_COLUMNS), seen.read(spark))
+    _write_batch_folder(bad, path, batch_id)
+    seen.upsert(changes, batch_id)
 
 
 def read_enriched_stream(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -398,28 +428,25 @@ def start_known(spark: SparkSession, layout: Layout, listed_tags: DataFrame | No
     Without ``listed_tags`` a message counts if its player had been listed when it was recorded, by the table that
     ``start_friend_list`` keeps.
     """
-    _use_state_store(spark)
-
-    def fields() -> DataFrame:
-        # Each query gets its own plan (and its own processor instance).
-        raw = _dedupe_offsets(logs.stream_log(spark, layout.achievement_input))
-        return decode.with_achievement_fields(raw)
-
-    good = fields().where(F.col("reason").isNull()).select("record_key", *decode.ACHIEVEMENT_COLUMNS)
-    bad = fields().where(F.col("reason").isNotNull()).select(*decode.QUARANTINE_COLUMNS)
-    quarantine = _file_sink(bad, layout, "achievement_quarantine", trigger)
-    if listed_tags is not None:
-        known = good.join(listed_tags.select("gamertag"), on="gamertag", how="left_semi").select(
-            "record_key", *decode.ACHIEVEMENT_COLUMNS)
-        return [_file_sink(known, layout, "known_achievements", trigger), quarantine]
+    seen = layout.table("achievement_offsets")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        listed = batch.join(layout.table("tag_listings").matching(batch), "gamertag").where("record_ts >= listed_from")
-        _write_batch_folder(listed.select(*batch.columns), layout.out("known_achievements"), batch_id)
-        batch.unpersist()
+        spark = batch.sparkSession
+        if seen.has(spark, batch_id):  # all else was written before
+            return seen.settle(spark)
+        new, changes = new_messages(batch, seen.read(spark))
+        fields = decode.with_achievement_fields(new).persist()
+        _write_batch_folder(fields.where("reason is not null").select(*decode.QUARANTINE_COLUMNS), layout.out("achievement_quarantine"), batch_id)
+        good = fields.where("reason is null").select("record_key", *decode.ACHIEVEMENT_COLUMNS)
+        if listed_tags is not None:
+            known = good.join(listed_tags.select("gamertag"), "gamertag", "left_semi")
+        else:
+            known = good.join(layout.table("tag_listings").matching(good), "gamertag").where("record_ts >= listed_from")
+        _write_batch_folder(known.select(*good.columns), layout.out("known_achievements"), batch_id)
+        seen.upsert(changes, batch_id)
+        fields.unpersist()
 
-    return [_batch_sink(good, layout, "known_achievements", trigger, write), quarantine]
+    return [_batch_sink(logs.stream_log(spark, layout.achievement_input), layout, "known_achievements", trigger, write)]
 
 
 def start_weekly(spark: SparkSession, layout: Layout, trigger: dict, partitions: DataFrame) -> list:
@@ -497,8 +524,7 @@ def read_output(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     """The current rows of a table, or all rows that the streams appended to a dataset."""
     if name in TABLES:
         return layout.table(name).read(spark)
-    df = spark.read.parquet(layout.out(name))
-    return df.drop("batch_id", "record_key") if name != "presence_quarantine" else df
+    return spark.read.parquet(layout.out(name)).drop("batch_id", "record_key")
 
 
 def game_libraries(spark: SparkSession, layout: Layout) -> DataFrame:

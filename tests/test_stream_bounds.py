@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from gamepulse.operators import sessions
+from gamepulse.operators import presence, sessions
 from gamepulse.sources import replay
 from gamepulse.streaming import pipeline, stages
 from gamepulse.streaming.tables import KeyedTable
@@ -59,6 +59,38 @@ def test_one_busy_key_is_paired_in_several_tasks(spark, tmp_path):
     assert tasks > 3
 
 
+def test_marks_of_one_busy_user_carry_over_and_its_rows_are_scanned_in_several_tasks(spark):
+    # made-up valid presence of one user on two log partitions; every seventh event is older than those before
+    def seen(i):
+        return (i % 2, i, START + dt.timedelta(minutes=10 * i), "u", START + dt.timedelta(minutes=10 * i - (35 if i % 7 == 0 else 0)),
+                "u", "Online", "9", "t")
+
+    schema = ("kafka_partition int, kafka_offset long, record_ts timestamp, record_key string, event_ts timestamp, userid string, "
+              "state string, titleid string, titlename string")
+    events = [seen(i) for i in range(120)]
+    whole = presence.in_sequence(spark.createDataFrame(events, schema))
+    marks, found = stages.sequence_marks(whole.limit(0)), []
+    for start, end in ((0, 50), (40, 77), (77, 120)):  # ten messages come twice
+        kept, marks = stages.continue_sequence(spark.createDataFrame(events[start:end], schema), marks)
+        found += [r.kafka_offset for r in kept.collect()]
+        marks = spark.createDataFrame(marks.collect(), marks.schema)
+    assert sorted(found) == sorted(r.kafka_offset for r in whole.collect())
+    assert len(found) < 120
+    assert sorted(r.last_offset for r in marks.collect()) == [118, 119]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    kept, _ = stages.continue_sequence(spark.createDataFrame(events, schema), marks.limit(0))
+    tasks = kept.select(F.spark_partition_id().alias("task")).distinct().count()
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert tasks > 3
+
+
+def test_slices_are_delivered_in_equal_files(spark, tmp_path):
+    log = spark.range(0, 8000, 1, 8).selectExpr("0 as kafka_partition", "id as kafka_offset")
+    replay.deliver(log.where("kafka_offset < 1000"), str(tmp_path / "in"))  # all from one of the log's parts
+    sizes = [r["count"] for r in spark.read.parquet(str(tmp_path / "in")).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == spark.sparkContext.defaultParallelism
+
+
 def test_slices_grow_in_number_and_not_in_size(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     monkeypatch.setattr(pipeline, "SLICE_ROWS", 100)

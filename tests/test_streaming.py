@@ -23,6 +23,7 @@ def test_streams_resume_to_batch_results(spark, data_dir):
     layout = pipeline.prepare(spark, "test-stream")
     friend_list = pipeline.FriendList(spark, base, layout)
     stage_names = list(pipeline.PRESENCE_STAGES) + list(pipeline.ACHIEVEMENT_STAGES) + ["quarantine_counts", "overdue"]
+    stage_names = ["friend_list", *stage_names]  # its tables are checked too
     pipeline.run(spark, base, layout, friend_list, stage_names, slices=3, interrupt_at=1)
     for name in ("enriched", "game_presence", "sessions", "game_counts", "longest_sessions", "weekly_scores"):
         # three slices, so a third micro-batch was still to come when the stage was stopped in its second
