@@ -328,7 +328,6 @@ def start_sessions(spark: SparkSession, layout: Layout, trigger: dict) -> list:
         spark = batch.sparkSession
         if table.has(spark, batch_id):  # all else was written before
             return table.settle(spark)
-        batch = batch.persist()
         marked, changes = mark_sessions(batch, table.matching(batch), scan_chunk_us(spark))
         closed = sessions.closed_sessions(marked)
         published = sessions.plausible_game_sessions(closed)
@@ -339,7 +338,6 @@ def start_sessions(spark: SparkSession, layout: Layout, trigger: dict) -> list:
         _write_batch_folder(late, layout.out("late_closings"), batch_id)
         _publish(layout, "sessions", wire.encode_sessions(published), batch_id)
         table.upsert(changes, batch_id)
-        batch.unpersist()
 
     return [_batch_sink(read_enriched_stream(spark, layout), layout, "sessions", trigger, write)]
 

@@ -84,6 +84,16 @@ def test_marks_of_one_busy_user_carry_over_and_its_rows_are_scanned_in_several_t
     assert tasks > 3
 
 
+def test_sessions_read_a_micro_batch_from_its_files_and_not_from_a_copy(spark, tmp_path, monkeypatch):
+    layout, frame, copied = stages.Layout(str(tmp_path), "", "", buckets=2), type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: copied.append(df.columns) or persist(df, *level))
+    batch_of(spark, [event(0, 1, 0, "Online"), event(0, 2, 60, "Offline")]).write.parquet(layout.out("enriched"))
+    pipeline.run_stage(spark, layout, "sessions", None)
+    assert [r.duration_s for r in stages.read_output(spark, layout, "sessions").collect()] == [60]
+    assert copied and stages.ENRICHED_SCHEMA.names not in copied
+
+
 def test_slices_are_delivered_in_equal_files(spark, tmp_path):
     log = spark.range(0, 8000, 1, 8).selectExpr("0 as kafka_partition", "id as kafka_offset")
     replay.deliver(log.where("kafka_offset < 1000"), str(tmp_path / "in"))  # all from one of the log's parts
