@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gamepulse.operators import presence, sessions
+from gamepulse.operators.scan import scan_by_load
 from gamepulse.sources import replay
 from gamepulse.streaming import pipeline, stages
 from gamepulse.streaming.tables import KeyedTable
@@ -117,3 +118,28 @@ def test_slices_by_offset_hold_every_message_once_and_in_order(spark):
     assert sorted(sum(slices, [])) == sorted(tuple(r) for r in log.collect())
     for early, late in zip(slices, slices[1:]):
         assert all(a[1] < b[1] for a in early for b in late if a[0] == b[0])
+
+
+def test_only_busy_keys_are_cut_into_chunks(spark):
+    # one key with most of the events among many with two each
+    events = [event(0, i, 60 * i, "Online", str(i), "busy") for i in range(400)]
+    events += [event(1, i, 60 * i, "Online", str(i), f"k{i % 200}") for i in range(400)]
+    rows, calls = batch_of(spark, events), []
+
+    def mark(part, chunk_us):
+        calls.append((chunk_us, part.select("key").distinct().count()))
+        return sessions.mark_closings(part, chunk_us=chunk_us)
+
+    found = scan_by_load(rows, "key", sessions.DEFAULT_CHUNK_US, mark)
+    assert calls == [(None, 200), (sessions.DEFAULT_CHUNK_US, 1)]
+    whole = sessions.mark_closings(rows, chunk_us=None)
+    assert sorted(found.select(whole.columns).collect(), key=str) == sorted(whole.collect(), key=str)
+
+
+def test_session_stage_leaves_nothing_cached(spark, tmp_path):
+    layout = pipeline.layout_at(str(tmp_path))
+    batch_of(spark, [event(0, 1, 0, "Online"), event(0, 2, 60, "Offline")]).write.parquet(f"{layout.out('enriched')}/batch_id=0")
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    pipeline.run_stage(spark, layout, "sessions", None)
+    assert stages.read_output(spark, layout, "sessions").count() == 1
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
