@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from gamepulse.operators import graph, intervals, ranking, scan, sketches
+from gamepulse.operators import graph, intervals, ranking, scan, sketches, sessions
 from gamepulse.plans import jobs
 from gamepulse.sources import wire
 
@@ -281,3 +281,14 @@ def test_title_switch_rank_solves_the_rank_equation(spark, data_dir):
     rhs = 0.15 / n + 0.85 * (flow + r[out == 0].sum() / n)
     assert abs(r.sum() - 1) < 1e-9
     assert np.max(np.abs(rhs - r)) < 1e-9
+
+
+def test_sessions_of_small_keys_need_no_summaries(spark):
+    # made-up presence of 100 keys with two events each, an hour apart
+    rows = spark.range(200).selectExpr(
+        "0 as kafka_partition", "id as kafka_offset", "timestamp_seconds(id * 36) as record_ts", "timestamp_seconds(id * 36) as event_ts",
+        "string(id % 100) as key", "'g' as gamertag", "'r' as real_name", "'p' as profile_pic_url", "'Online' as state",
+        "string(id) as titleid", "'t' as titlename")
+    closed = sessions.pair_sessions(rows)
+    assert closed.count() == 100
+    assert "Join" not in closed._jdf.queryExecution().optimizedPlan().toString()
