@@ -159,6 +159,19 @@ def test_pagerank_matches_dense_solution(spark):
         assert abs(got[v] - r[idx[v]]) < 1e-9
 
 
+def test_pagerank_computes_its_edges_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(node):
+        computed.add(1)
+        return node
+
+    edges = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("c", "a", 1)], "src string, dst string, weight long")
+    assert graph.pagerank(edges.withColumn("src", counted("src"))).count() == 3
+    assert computed.value == 3
+
+
 def test_wire_values_round_trip(spark, data_dir):
     base = f"{data_dir}/odd"
     sess = jobs.play_sessions_job(spark, base)
